@@ -30,12 +30,8 @@ CONVERGED_RAD = 1e-10
 _P = "__geo_"
 
 
-def _c(name: str) -> Column:
-    return F.col(_P + name)
-
-
-def _stage(df: DataFrame, **cols: Column) -> DataFrame:
-    return df.withColumns({_P + k: v for k, v in cols.items()})
+def _num(x: float) -> str:
+    return f"CAST({x!r} AS DOUBLE)"
 
 
 def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
@@ -44,41 +40,61 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
 
     Null when any coordinate is null, or when the iteration does not settle
     (nearly antipodal points).  Callers keep latitudes within [-90, 90].
+    Each stage is handed to Spark as one SQL expression, so building the
+    plan costs a handful of calls however large the expressions are.
     """
     f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
-    lon_delta = F.radians(F.col(lon2) - F.col(lon1))
-    d = _stage(df,
-               u1=F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat1)))),
-               u2=F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat2)))),
-               L=F.atan2(F.sin(lon_delta), F.cos(lon_delta)))
-    d = _stage(d, su1=F.sin(_c("u1")), cu1=F.cos(_c("u1")), su2=F.sin(_c("u2")),
-               cu2=F.cos(_c("u2")), lam=_c("L"))
-    su1, cu1, su2, cu2, big_l = _c("su1"), _c("cu1"), _c("su2"), _c("cu2"), _c("L")
+    one_minus_f = _num(1 - f)
+
+    def q(name: str) -> str:
+        return f"`{name}`"
+
+    def stage(frame: DataFrame, exprs: dict[str, str]) -> DataFrame:
+        keep = [q(c) for c in frame.columns if c not in {_P + k for k in exprs}]
+        return frame.selectExpr(*keep, *[f"{e} AS `{_P}{k}`" for k, e in exprs.items()])
+
+    def v(name: str) -> str:
+        return f"`{_P}{name}`"
+
+    dlon = f"RADIANS({q(lon2)} - {q(lon1)})"
+    d = stage(df, {
+        "u1": f"ATAN({one_minus_f} * TAN(RADIANS({q(lat1)})))",
+        "u2": f"ATAN({one_minus_f} * TAN(RADIANS({q(lat2)})))",
+        "L": f"ATAN2(SIN({dlon}), COS({dlon}))",
+    })
+    d = stage(d, {"su1": f"SIN({v('u1')})", "cu1": f"COS({v('u1')})", "su2": f"SIN({v('u2')})",
+                  "cu2": f"COS({v('u2')})", "lam": v("L")})
+    su1, cu1, su2, cu2, big_l = v("su1"), v("cu1"), v("su2"), v("cu2"), v("L")
     for _ in range(iterations):
-        # One projection per iteration; repeated terms are shared by the
-        # generated code's common-subexpression elimination.
-        lam = _c("lam")
-        sl, cl = F.sin(lam), F.cos(lam)
-        ss = F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
-        cs = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(ss, cs)
-        sa = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / ss)
-        c2a = F.lit(1.0) - sa * sa
-        c2sm = F.when(c2a == 0, F.lit(0.0)).otherwise(cs - F.lit(2.0) * su1 * su2 / c2a)
-        big_c = F.lit(f / 16) * c2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * c2a))
-        lam_next = big_l + (F.lit(1.0) - big_c) * F.lit(f) * sa * (
-            sigma + big_c * ss * (c2sm + big_c * cs * (F.lit(-1.0) + F.lit(2.0) * c2sm * c2sm)))
-        d = _stage(d, lam=lam_next, prev=lam, ss=ss, cs=cs, sigma=sigma, c2a=c2a, c2sm=c2sm)
-    d = _stage(d, usq=_c("c2a") * F.lit((a * a - b * b) / (b * b)))
-    d = _stage(d,
-               A=F.lit(1.0) + _c("usq") / 16384 * (4096 + _c("usq") * (-768 + _c("usq") * (320 - 175 * _c("usq")))),
-               B=_c("usq") / 1024 * (256 + _c("usq") * (-128 + _c("usq") * (74 - 47 * _c("usq")))))
-    d = _stage(d, dsig=_c("B") * _c("ss") * (_c("c2sm") + _c("B") / 4 * (
-        _c("cs") * (-1 + 2 * _c("c2sm") * _c("c2sm"))
-        - _c("B") / 6 * _c("c2sm") * (-3 + 4 * _c("ss") * _c("ss")) * (-3 + 4 * _c("c2sm") * _c("c2sm")))))
-    settled = F.abs(_c("lam") - _c("prev")) <= F.lit(CONVERGED_RAD)
-    d = d.withColumn(out, F.when(settled, F.lit(b) * _c("A") * (_c("sigma") - _c("dsig"))))
-    return d.drop(*[c for c in d.columns if c.startswith(_P)])
+        # Two projections per iteration: the first binds the spherical terms,
+        # the second the series terms and the next longitude difference.
+        # Within each, repeated terms are computed once by the generated
+        # code's common-subexpression elimination.
+        lam = v("lam")
+        sl, cl = f"SIN({lam})", f"COS({lam})"
+        ss = f"SQRT(POW({cu2} * {sl}, 2) + POW({cu1} * {su2} - {su1} * {cu2} * {cl}, 2))"
+        d = stage(d, {"prev": lam, "sl": sl,
+                      "ss": ss, "cs": f"({su1} * {su2} + {cu1} * {cu2} * {cl})"})
+        ss, cs, sl = v("ss"), v("cs"), v("sl")
+        sa = f"(CASE WHEN {ss} = 0 THEN 0D ELSE {cu1} * {cu2} * {sl} / {ss} END)"
+        c2a = f"(1D - POW({sa}, 2))"
+        c2sm = f"(CASE WHEN {c2a} = 0 THEN 0D ELSE {cs} - 2D * {su1} * {su2} / {c2a} END)"
+        big_c = f"({_num(f / 16)} * {c2a} * (4D + {_num(f)} * (4D - 3D * {c2a})))"
+        sigma = f"ATAN2({ss}, {cs})"
+        lam_next = (f"{big_l} + (1D - {big_c}) * {_num(f)} * {sa} * ({sigma} + {big_c} * {ss} * "
+                    f"({c2sm} + {big_c} * {cs} * (-1D + 2D * POW({c2sm}, 2))))")
+        d = stage(d, {"lam": lam_next, "sigma": sigma, "c2a": c2a, "c2sm": c2sm})
+    d = stage(d, {"usq": f"{v('c2a')} * {_num((a * a - b * b) / (b * b))}"})
+    u = v("usq")
+    d = stage(d, {"A": f"1D + {u} / 16384D * (4096D + {u} * (-768D + {u} * (320D - 175D * {u})))",
+                  "B": f"{u} / 1024D * (256D + {u} * (-128D + {u} * (74D - 47D * {u})))"})
+    ss, cs, c2sm, bb = v("ss"), v("cs"), v("c2sm"), v("B")
+    d = stage(d, {"dsig": f"{bb} * {ss} * ({c2sm} + {bb} / 4D * ({cs} * (-1D + 2D * {c2sm} * {c2sm}) - "
+                          f"{bb} / 6D * {c2sm} * (-3D + 4D * {ss} * {ss}) * (-3D + 4D * {c2sm} * {c2sm})))"})
+    km = (f"CASE WHEN ABS({v('lam')} - {v('prev')}) <= {_num(CONVERGED_RAD)} "
+          f"THEN {_num(b)} * {v('A')} * ({v('sigma')} - {v('dsig')}) END")
+    d = d.selectExpr(*[q(c) for c in d.columns if not c.startswith(_P) and c != out], f"{km} AS {q(out)}")
+    return d
 
 
 def valid_position(lat: Column | str, lon: Column | str, check_lon: bool = True) -> Column:
@@ -91,3 +107,4 @@ def valid_position(lat: Column | str, lon: Column | str, check_lon: bool = True)
     else:
         ok = ok & (F.abs(lo) < F.lit(math.inf))
     return F.coalesce(ok, F.lit(False))
+

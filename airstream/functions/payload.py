@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstream.schemas import JSON_OBJECT_CHECK, READING
@@ -36,6 +36,16 @@ def parse_reading(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(text), F.from_json(text, READING))
 
 
+def with_reading(df: DataFrame, value: str = "value", name: str = "reading") -> DataFrame:
+    """Append the parsed reading as column ``name``; the parse runs once per row.
+
+    The parse is the input of a one-row generator, so a later filter on the
+    reading's fields cannot be pushed beneath it and evaluate it a second time.
+    """
+    one = F.array(F.struct(parse_reading(value).alias(name)))
+    return df.select("*", F.inline(one))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text holds one complete JSON object (NaN allowed)."""
     text = _col(text)

@@ -24,8 +24,11 @@ def to_json_bare_non_finite(struct: Column, numeric_keys: list[str]) -> Column:
     """
     js = F.to_json(struct)
     keys = "|".join(k.replace("-", r"\-") for k in numeric_keys)
-    js = F.regexp_replace(js, rf'("(?:{keys})"):{_QUOTED_NON_FINITE}', r"$1:$2")
-    return F.regexp_replace(js, rf'(?<=[\[,]){_QUOTED_NON_FINITE}(?=[,\]])', r"$1")
+    fixed = F.regexp_replace(js, rf'("(?:{keys})"):{_QUOTED_NON_FINITE}', r"$1:$2")
+    fixed = F.regexp_replace(fixed, rf'(?<=[\[,]){_QUOTED_NON_FINITE}(?=[,\]])', r"$1")
+    # The regular expressions run only on the rare texts holding such a token.
+    has_token = F.contains(js, F.lit('NaN"')) | F.contains(js, F.lit('Infinity"'))
+    return F.when(has_token, fixed).otherwise(js)
 
 
 READING_NUMERIC_KEYS = ["pollution_level", "distance_to_city_km"]

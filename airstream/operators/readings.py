@@ -24,14 +24,21 @@ def topic_rows(log: DataFrame, topic: str | None = TOPIC_READINGS) -> DataFrame:
     return log if topic is None else log.where(F.col("topic") == F.lit(topic))
 
 
-def one_per_record(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Keep one row per record; copies of a record are equal in every column."""
-    return df.dropDuplicates(key or RECORD_KEY)
+def one_per_record(df: DataFrame, key: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Keep one row per record; copies of a record are equal in every column.
+
+    With ``partitions`` the rows are first hash-partitioned by the key into
+    that many partitions, which the de-duplication reuses (no second shuffle).
+    """
+    key = key or RECORD_KEY
+    if partitions:
+        df = df.repartition(partitions, *key)
+    return df.dropDuplicates(key)
 
 
 def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: bool = True,
                   extra: dict[str, Column] | None = None,
-                  derived: dict[str, Column] | None = None) -> DataFrame:
+                  derived: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
     """Parse envelopes into flat readings.
 
     Columns: partition, offset, ts (envelope time), location, lat, lon, mq7,
@@ -39,14 +46,15 @@ def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: boo
     computed from the envelope before de-duplication, and ``derived`` columns
     computed from the flat fields and the raw ``value``.  With ``dedup`` there
     is one row per (partition, offset) of the topic; otherwise every row stays.
+    ``partitions`` fixes the number of partitions of the de-duplicating
+    shuffle (see ``one_per_record``).
     """
     extra = extra or {}
     derived = derived or {}
     rows = topic_rows(log, topic)
     keep_value = ["value"] if derived else []
-    parsed = rows.select("partition", "offset", F.col("timestamp").alias("ts"), *keep_value,
-                         P.parse_reading("value").alias("reading"),
-                         *[c.alias(n) for n, c in extra.items()])
+    parsed = P.with_reading(rows.select("partition", "offset", F.col("timestamp").alias("ts"), "value",
+                                        *[c.alias(n) for n, c in extra.items()]))
     fields = P.reading_fields("reading")
     flat = parsed.select("partition", "offset", "ts", *keep_value,
                          *[fields[n].alias(n) for n in FLAT_FIELDS],
@@ -54,7 +62,7 @@ def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: boo
     flat = flat.withColumn("dangerous", dangerous("mq7", "mq135"))
     if derived:
         flat = flat.withColumns(derived).drop("value")
-    return one_per_record(flat) if dedup else flat
+    return one_per_record(flat, partitions=partitions) if dedup else flat
 
 
 def located(readings: DataFrame) -> DataFrame:

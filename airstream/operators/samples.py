@@ -10,8 +10,14 @@ from airstream.functions.geodesic import valid_position
 SAMPLE_REASONS = ("null_coordinate", "bad_coordinate", "missing_level", "nan_level")
 
 
-def one_per_sample(samples: DataFrame) -> DataFrame:
-    """One row per sample_id; rows sharing an id are verbatim copies."""
+def one_per_sample(samples: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per sample_id; rows sharing an id are verbatim copies.
+
+    With ``partitions`` the samples are hash-partitioned by sample_id into that
+    many partitions first, and later work keyed by sample_id reuses them.
+    """
+    if partitions:
+        samples = samples.repartition(partitions, "sample_id")
     return samples.dropDuplicates(["sample_id"])
 
 

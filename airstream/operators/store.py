@@ -68,7 +68,7 @@ def hourly_inserts(store: DataFrame) -> DataFrame:
 def stored_dangerous(store: DataFrame) -> DataFrame:
     """Dangerous readings parsed back out of stored documents."""
     from airstream.functions.levels import dangerous
-    parsed = store.select("doc_id", "timestamp", P.parse_reading("mensaje").alias("reading"))
+    parsed = P.with_reading(store.select("doc_id", "timestamp", "mensaje"), "mensaje")
     f = P.reading_fields("reading")
     flat = parsed.select("doc_id", f["lat"].alias("lat"), f["lon"].alias("lon"), f["mq7"].alias("mq7"),
                          f["mq135"].alias("mq135"), f["nearest_city"].alias("nearest_city"), "timestamp")

@@ -206,7 +206,7 @@ def dangerous_messages(log: DataFrame) -> DataFrame:
     """Every dangerous message (repeats kept) as ``key, value``: location text and reading JSON."""
     from airstream.functions.levels import dangerous
     from airstream.operators.publish import keyed_by_location
-    parsed = log.select(P.parse_reading("value").alias("reading"))
+    parsed = P.with_reading(log.select("value"))
     hot = parsed.where(dangerous(F.col("reading")["MQ-7"]["pollution_level"],
                                  F.col("reading")["MQ-135"]["pollution_level"]))
     return keyed_by_location(hot)

@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Compile whole-stage code only while the JVM's JIT still compiles it
+    # (HotSpot skips methods above 8000 bytes of bytecode); larger stages run
+    # as separately generated operators.  The geodesic needs this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -34,6 +38,20 @@ def build_session(master: str | None = None, app_name: str = "airstream",
     return builder.getOrCreate()
 
 
+JIT_METHOD_LIMIT = "8000"
+
+
+def prefer_jit_sized_code(spark: SparkSession) -> None:
+    """Use per-operator generated code for stages too large for the JIT.
+
+    Leaves an explicit setting alone; only the default (65535, the largest
+    valid method) is lowered to HotSpot's compile limit.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, "65535") == "65535":
+        spark.conf.set(key, JIT_METHOD_LIMIT)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
