@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstream.schemas import JSON_OBJECT_CHECK, READING
+from airstream.schemas import JSON_OBJECT_CHECK, READING_CHECKED
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
@@ -33,7 +33,12 @@ def parse_reading(value: Column | str = "value") -> Column:
     unknown fields are ignored.
     """
     text = _col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, READING))
+    checked = F.from_json(text, READING_CHECKED, _CORRUPT)
+    # A flagged text is either incomplete (all fields null) or complete with a
+    # wrongly typed field (the other fields stand); only flagged texts, which
+    # are rare, are parsed a second time to tell the two apart.
+    keep = checked["_corrupt"].isNull() | is_json_object(text)
+    return F.when(F.is_valid_utf8(text) & keep, checked.dropFields("_corrupt"))
 
 
 def with_reading(df: DataFrame, value: str = "value", name: str = "reading") -> DataFrame:

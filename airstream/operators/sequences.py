@@ -55,3 +55,17 @@ def with_prior_max(df: DataFrame, keys: list[str], order: str, bucket: Column, c
     j = d.join(prior, on=[*keys, _B], how="left")
     j = j.withColumn(out, F.greatest(F.col(out), F.col("__prior")))
     return j.drop(_B, "__prior")
+
+
+def with_running_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column, col: str,
+                     out: str) -> DataFrame:
+    """Add ``out``: the greatest ``col`` among rows of the key up to and including this one."""
+    d = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn(out, F.max(col).over(w))
+    per_bucket = d.groupBy(*keys, _B).agg(F.max(col).alias("__bmax"))
+    prior = per_bucket.select(*keys, _B, F.max("__bmax").over(
+        Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)).alias("__prior"))
+    j = d.join(prior, on=[*keys, _B], how="left")
+    j = j.withColumn(out, F.greatest(F.col(out), F.col("__prior")))
+    return j.drop(_B, "__prior")

@@ -14,6 +14,10 @@ READING = T.StructType([
     T.StructField("distance_to_city_km", T.DoubleType(), True),
 ])
 
+# The reading plus the parser's corrupt-record column, set when a text is not
+# one complete JSON object or a field has the wrong type.
+READING_CHECKED = T.StructType(READING.fields + [T.StructField("_corrupt", T.StringType(), True)])
+
 # A schema with nothing but the corrupt-record column: parsing with it tells
 # whether a text is one complete JSON object, independent of field types.
 JSON_OBJECT_CHECK = T.StructType([T.StructField("_corrupt", T.StringType(), True)])
