@@ -11,12 +11,12 @@ def norm(v, places=6):
         if math.isnan(v):
             return "nan"
         return round(v, places)
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if hasattr(v, "to_pydatetime"):
-        return norm(v.to_pydatetime(), places)
     if isinstance(v, list):
         return tuple(norm(x, places) for x in v)
     return v

@@ -20,6 +20,12 @@ def table(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def records(folder: str, name: str) -> list[dict]:
+    """Rows as dicts, keeping null (None) apart from NaN."""
+    import pyarrow.parquet as pq
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
+
 def _num(x):
     if isinstance(x, bool) or x is None:
         return None
@@ -144,6 +150,4 @@ def nearest(lat, lon, cities):
 
 
 def cities(folder: str) -> list[dict]:
-    g = table(folder, "gazetteer")
-    return [r for r in g.to_dict("records") if r["city_lat"] is not None and r["city_lon"] is not None
-            and not pd.isna(r["city_lat"]) and not pd.isna(r["city_lon"])]
+    return [r for r in records(folder, "gazetteer") if r["city_lat"] is not None and r["city_lon"] is not None]
