@@ -93,8 +93,11 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                           f"{bb} / 6D * {c2sm} * (-3D + 4D * {ss} * {ss}) * (-3D + 4D * {c2sm} * {c2sm})))"})
     km = (f"CASE WHEN ABS({v('lam')} - {v('prev')}) <= {_num(CONVERGED_RAD)} "
           f"THEN {_num(b)} * {v('A')} * ({v('sigma')} - {v('dsig')}) END")
-    d = d.selectExpr(*[q(c) for c in d.columns if not c.startswith(_P) and c != out], f"{km} AS {q(out)}")
-    return d
+    # The distance leaves through a one-row generator: a later filter on it
+    # must not be pushed down through the iteration, where substituting each
+    # stage's aliases would multiply the expression at every level.
+    keep = [q(c) for c in d.columns if not c.startswith(_P) and c != out]
+    return d.selectExpr(*keep, f"inline(array(named_struct('{out}', {km})))")
 
 
 def valid_position(lat: Column | str, lon: Column | str, check_lon: bool = True) -> Column:

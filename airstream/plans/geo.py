@@ -117,3 +117,12 @@ def enrich_and_publish_samples(spark: SparkSession, tables_dir: str) -> DataFram
     written = spark.read.parquet(table)
     publish(written.select("value"), TOPIC_READINGS, {"format": "json", "path": f"{folder}/topic"})
     return written
+
+
+def danger_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dangerous locations grouped into hotspots of neighbours within one kilometre."""
+    from airstream.operators.hotspots import hotspots
+    prefer_jit_sized_code(spark)
+    rows = R.filter_dangerous(R.flat_readings(read_log(spark, tables_dir), topic=None, dedup=False))
+    locs = rows.where(valid_position("lat", "lon", check_lon=True)).select("lat", "lon").distinct()
+    return hotspots(locs, 1.0)

@@ -25,3 +25,17 @@ def station_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dangerous_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of at least three consecutive dangerous readings at one location."""
     return ST.dangerous_runs(R.flat_readings(read_log(spark, tables_dir)), MIN_STREAK)
+
+
+TRAINING_SHARE = 0.75
+
+
+def level_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings in the last quarter of the log's time span that fall outside their
+    location's normal levels, learned from the first three quarters."""
+    from airstream.operators.anomaly import anomalies, split_time
+    readings = R.flat_readings(read_log(spark, tables_dir))
+    cutoff = split_time(readings, TRAINING_SHARE)
+    if cutoff is None:
+        return anomalies(readings, "1970-01-01").limit(0)
+    return anomalies(readings, cutoff)

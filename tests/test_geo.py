@@ -198,3 +198,35 @@ def test_sample_enrichment(spark, small_tables):
          [(e[0], norm(e[1], 5), *[norm(x, 5) for x in e[2:]]) for e in exp])
     got_ids = {r["sample_id"] for r in GP.sample_baseline_deviations(spark, small_tables).collect()}
     assert got_ids == {e[0] for e in exp}
+
+
+def test_hotspots_match_all_pairs_union_find(spark, small_tables):
+    rows = ref.readings(small_tables, dedup=False)
+    locs = sorted({(r["lat"], r["lon"]) for r in rows if r["dangerous"] and r["lat"] is not None and r["lon"] is not None
+                   and math.isfinite(r["lat"]) and math.isfinite(r["lon"]) and -90 <= r["lat"] <= 90 and -180 <= r["lon"] <= 180})
+    parent = {p: p for p in locs}
+
+    def find(p):
+        while parent[p] != p:
+            parent[p] = parent[parent[p]]
+            p = parent[p]
+        return p
+    for i, a in enumerate(locs):
+        for b in locs[i + 1:]:
+            if abs(a[0] - b[0]) < 0.02 and abs(a[1] - b[1]) < 0.05 and ref.vincenty_km(*a, *b) <= 1.0:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    comps = ref.group(locs, find)
+    exp = [(norm(p[0]), norm(p[1]), norm(min(c)[0]), norm(min(c)[1]), len(c)) for c in comps.values() for p in c]
+    same(rows_of(GP.danger_hotspot_clusters(spark, small_tables)), exp)
+
+
+def test_hotspot_chains_link_through_neighbours(spark):
+    from airstream.operators.hotspots import hotspots
+    # Made-up points: a chain of five 0.8 km steps (ends 3.2 km apart), plus one lone point.
+    step = 0.8 / 110.574
+    pts = [(10.0 + i * step, -72.0) for i in range(5)] + [(10.5, -72.5)]
+    got = {(r["lat"], r["lon"]): (r["hotspot_lat"], r["hotspot_size"])
+           for r in hotspots(spark.createDataFrame(pts, "lat double, lon double")).collect()}
+    assert all(got[p] == (10.0, 5) for p in pts[:5])
+    assert got[pts[5]] == (10.5, 1)

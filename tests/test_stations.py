@@ -52,3 +52,26 @@ def test_silences_and_streaks(spark, tables, series):
             run = []
     same(rows_of(SP.station_silence_gaps(spark, tables)), gaps)
     same(rows_of(SP.dangerous_streaks(spark, tables)), streaks)
+
+
+def test_anomaly_model_flags_held_out_outliers(spark):
+    import datetime as dt
+    import random
+    from airstream.operators.anomaly import anomalies
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 2)
+    rows, planted = [], set()
+    # Made-up readings: three stations with steady levels; a few later readings are pushed far off.
+    for s, (lat, lon) in enumerate([(10.0, -72.0), (11.0, -73.0), (9.5, -71.5)]):
+        for i in range(200):
+            mq7, mq135 = 100 + rnd.gauss(0, 2), 200 + rnd.gauss(0, 2)
+            if i >= 150 and i % 17 == 0:
+                mq7 = 160.0
+                planted.add((s, i))
+            if i == 190 and s == 2:
+                mq135 = float("nan")
+                planted.add((s, i))
+            rows.append((s, i, base + dt.timedelta(hours=i), lat, lon, mq7, mq135))
+    df = spark.createDataFrame(rows, "partition int, offset long, ts timestamp, lat double, lon double, mq7 double, mq135 double")
+    flagged = {(r["partition"], r["offset"]) for r in anomalies(df, base + dt.timedelta(hours=150)).collect()}
+    assert flagged == planted
