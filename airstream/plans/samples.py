@@ -27,3 +27,20 @@ def sample_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "sample_quarantine")
     quarantined_samples(read_samples(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating each job's output over the raw table.
+
+DEDUPLICATED_SAMPLES_SQL = """
+SELECT DISTINCT sample_id, lat, lon, mq7, mq135 FROM sensor_samples
+"""
+
+SAMPLE_QUARANTINE_SQL = """
+WITH s AS (SELECT DISTINCT sample_id, lat, lon, mq7, mq135 FROM sensor_samples)
+SELECT sample_id, CASE
+    WHEN lat IS NULL OR lon IS NULL THEN 'null_coordinate'
+    WHEN isnan(lat) OR isnan(lon) OR lat < -90 OR lat > 90 OR lon < -180 OR lon > 180 THEN 'bad_coordinate'
+    WHEN mq7 IS NULL OR mq135 IS NULL THEN 'missing_level'
+    WHEN isnan(mq7) OR isnan(mq135) THEN 'nan_level' END AS reason
+FROM s WHERE reason IS NOT NULL
+"""

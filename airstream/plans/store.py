@@ -34,3 +34,42 @@ def store_ingestion_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_dangerous_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dangerous readings read back out of the store as flat rows."""
     return ST.stored_dangerous(read_store(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating each report over the raw tables.
+
+_LOG_TEXTS_SQL = """
+WITH rec AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts, value FROM air_quality_log
+             WHERE topic = 'air_quality' AND value IS NOT NULL),
+t AS (SELECT "partition", "offset", ts, try(decode(value)) AS text FROM rec),
+texts AS (SELECT * FROM t WHERE text IS NOT NULL)
+"""
+
+STORE_ARCHIVE_RECONCILIATION_SQL = _LOG_TEXTS_SQL + """,
+lg AS (SELECT text, count(*) AS n FROM texts GROUP BY text),
+st AS (SELECT mensaje AS text, count(*) AS m FROM stored_readings WHERE mensaje IS NOT NULL GROUP BY mensaje)
+SELECT coalesce(lg.text, st.text) AS mensaje, coalesce(n, 0)::BIGINT AS log_records,
+       coalesce(m, 0)::BIGINT AS stored, (coalesce(m, 0) - coalesce(n, 0))::BIGINT AS excess
+FROM lg FULL OUTER JOIN st ON lg.text = st.text
+WHERE coalesce(n, 0) <> coalesce(m, 0)
+"""
+
+STORE_MISSING_MESSAGES_SQL = _LOG_TEXTS_SQL + """
+SELECT "partition", "offset", ts FROM texts
+WHERE NOT EXISTS (SELECT 1 FROM stored_readings s WHERE s.mensaje = texts.text)
+"""
+
+STORE_INGESTION_LATENCY_SQL = _LOG_TEXTS_SQL + """,
+lg AS (SELECT text, count(*) AS n, min("partition") AS "partition", min("offset") AS "offset", min(ts) AS ts
+       FROM texts GROUP BY text HAVING count(*) = 1),
+st AS (SELECT mensaje AS text, count(*) AS m, min(doc_id) AS doc_id, min("timestamp") AS t
+       FROM stored_readings WHERE mensaje IS NOT NULL GROUP BY mensaje HAVING count(*) = 1)
+SELECT "partition", "offset", doc_id, t - epoch_us(ts) / 1e6 AS latency_s
+FROM lg JOIN st ON lg.text = st.text
+"""
+
+STORE_HOURLY_INSERTS_SQL = """
+SELECT to_timestamp(floor("timestamp" / 3600) * 3600) AS hour, count(*)::BIGINT AS documents,
+       count(*) FILTER (WHERE mensaje = '')::BIGINT AS empty
+FROM stored_readings GROUP BY 1
+"""

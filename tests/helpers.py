@@ -17,6 +17,8 @@ def norm(v, places=6):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, list):
         return tuple(norm(x, places) for x in v)
     return v
