@@ -42,13 +42,18 @@ def parse_reading(value: Column | str = "value") -> Column:
 
 
 def with_reading(df: DataFrame, value: str = "value", name: str = "reading") -> DataFrame:
-    """Append the parsed reading as column ``name``; the parse runs once per row.
+    """Append the parsed reading as column ``name``; the payload is parsed once per row.
 
-    The parse is the input of a one-row generator, so a later filter on the
-    reading's fields cannot be pushed beneath it and evaluate it a second time.
+    The parse is its own projection (so generated code evaluates it once), the
+    completeness check the next one, and the result passes through a one-row
+    generator so that a later filter on the reading's fields cannot be pushed
+    beneath it and evaluate the parse a second time.
     """
-    one = F.array(F.struct(parse_reading(value).alias(name)))
-    return df.select("*", F.inline(one))
+    text = F.col(value).cast("string")
+    parsed = df.withColumn("__checked", F.when(F.is_valid_utf8(text), F.from_json(text, READING_CHECKED, _CORRUPT)))
+    keep = F.col("__checked")["_corrupt"].isNull() | is_json_object(text)
+    checked = parsed.withColumn("__reading", F.when(keep, F.col("__checked").dropFields("_corrupt")))
+    return checked.select(*df.columns, F.inline(F.array(F.struct(F.col("__reading").alias(name)))))
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -8,21 +8,25 @@ min-label propagation with pointer jumping: every round each location takes
 the smallest label among itself and its neighbours, then the label of its
 label.  Labels only decrease and stay inside the component, so when a round
 changes nothing every location carries its component's smallest location.
-Each round is checkpointed to the shared checkpoint folder to cut lineage.
+Each round is written to the shared checkpoint folder and read back, which
+cuts the lineage.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstream.functions.geodesic import with_geodesic_km
-from airstream.session import checkpoint_root
+from airstream.session import run_folder
 
 # Grid height in degrees of latitude: one degree is at least 110.57 km, so
 # 0.01 degrees is at least 1.1 km.
+log = logging.getLogger(__name__)
+
 CELL_LAT_DEG = 0.01
 # East-west, one kilometre is at most 0.008984 / cos(latitude) degrees
 # (parallel radius at least a * cos(latitude)); 0.0099 leaves 10% room.
@@ -58,29 +62,46 @@ def neighbour_pairs(locations: DataFrame, max_km: float = 1.0) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each (lat, lon) vertex with the smallest (lat, lon) of its component, as (lat, lon, hlat, hlon)."""
+    """Each (lat, lon) vertex with the smallest (lat, lon) of its component, as (lat, lon, hlat, hlon).
+
+    Every round's labels are written to a table under the checkpoint root
+    and read back, so each round plans and runs on plain files.
+    """
     spark = vertices.sparkSession
-    checkpoint_root(spark)
-    edges = pairs.select("lat", "lon", "lat2", "lon2").unionByName(
-        pairs.select(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"),
-                     F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))).checkpoint()
-    labels = vertices.select("lat", "lon", F.struct("lat", "lon").alias("label")).checkpoint()
+    folder = run_folder(spark, "hotspot_labels")
+    edges_path = f"{folder}/edges"
+    (pairs.select("lat", "lon", "lat2", "lon2")
+     .unionByName(pairs.select(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"),
+                               F.col("lat").alias("lat2"), F.col("lon").alias("lon2")))
+     .write.mode("overwrite").parquet(edges_path))
+    edges = spark.read.parquet(edges_path)
+    path = f"{folder}/round-0"
+    vertices.select("lat", "lon", F.col("lat").alias("hlat"), F.col("lon").alias("hlon")) \
+        .write.mode("overwrite").parquet(path)
+    labels = spark.read.parquet(path)
+    rounds = 0
     while True:
-        from_neighbours = (edges.join(labels.select(F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
-                                                    F.col("label").alias("nl")), ["lat2", "lon2"])
-                           .groupBy("lat", "lon").agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(from_neighbours, ["lat", "lon"], "left")
-                   .select("lat", "lon", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.alias("v").join(
-            stepped.select(F.col("lat").alias("jl"), F.col("lon").alias("jo"), F.col("label").alias("ll")),
-            (F.col("v.label.lat") == F.col("jl")) & (F.col("v.label.lon") == F.col("jo")), "left")
-            .select("lat", "lon", F.least("label", F.coalesce("ll", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), ["lat", "lon"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        rounds += 1
+        neighbour = (edges.join(labels.select(F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
+                                              F.struct("hlat", "hlon").alias("nl")), ["lat2", "lon2"])
+                     .groupBy("lat", "lon").agg(F.min("nl").alias("nl")))
+        own = F.struct("hlat", "hlon")
+        stepped = (labels.join(neighbour, ["lat", "lon"], "left")
+                   .select("lat", "lon", F.least(own, F.coalesce("nl", own)).alias("l")))
+        target = stepped.select(F.col("lat").alias("jl"), F.col("lon").alias("jo"), F.col("l").alias("ll"))
+        jumped = (stepped.join(target, (F.col("l.hlat") == F.col("jl")) & (F.col("l.hlon") == F.col("jo")), "left")
+                  .select("lat", "lon", F.least("l", F.coalesce("ll", "l")).alias("l"))
+                  .select("lat", "lon", F.col("l.hlat").alias("hlat"), F.col("l.hlon").alias("hlon")))
+        path = f"{folder}/round-{rounds}"
+        jumped.write.mode("overwrite").parquet(path)
+        new = spark.read.parquet(path)
+        changed = (new.join(labels.select("lat", "lon", F.col("hlat").alias("ph"), F.col("hlon").alias("po")),
+                            ["lat", "lon"])
+                   .where((F.col("hlat") != F.col("ph")) | (F.col("hlon") != F.col("po"))).limit(1).count())
+        log.info("hotspot labels: round %d, changed %s", rounds, changed)
+        labels = new
         if changed == 0:
-            break
-    return labels.select("lat", "lon", F.col("label.lat").alias("hlat"), F.col("label.lon").alias("hlon"))
+            return labels
 
 
 def hotspots(locations: DataFrame, max_km: float = 1.0) -> DataFrame:
