@@ -86,6 +86,29 @@ def malformed(value: Column | str = "value") -> Column:
         .otherwise(~is_json_object(text))
 
 
+def malformed_given_reading(value: Column | str = "value", reading: Column | str = "reading") -> Column:
+    """Like ``malformed``, reusing a reading parsed by ``with_reading``.
+
+    A non-empty, valid UTF-8 payload whose reading is null is not one complete
+    JSON object, so no second parse is needed.
+    """
+    v = _col(value)
+    return F.coalesce(v.isNull() | (F.length(v) == 0) | _col(reading).isNull(), F.lit(True))
+
+
+def reason_given_reading(value: Column | str = "value", reading: Column | str = "reading") -> Column:
+    """Like ``quarantine_reason``, reusing a reading parsed by ``with_reading``."""
+    v = _col(value)
+    f = reading_fields(reading)
+    return (F.when(v.isNull(), "null_value")
+            .when(F.length(v) == 0, "empty")
+            .when(~F.is_valid_utf8(v.cast("string")), "bad_utf8")
+            .when(_col(reading).isNull(), "not_json")
+            .when(f["lat"].isNull() | f["lon"].isNull(), "no_location")
+            .when(f["mq7"].isNull(), "bad_mq7")
+            .when(f["mq135"].isNull(), "bad_mq135"))
+
+
 # Reasons a record cannot yield a complete reading, in the order they are checked.
 QUARANTINE_REASONS = ("null_value", "empty", "bad_utf8", "not_json",
                       "no_location", "bad_mq7", "bad_mq135")

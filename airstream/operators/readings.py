@@ -44,7 +44,7 @@ def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: boo
     Columns: partition, offset, ts (envelope time), location, lat, lon, mq7,
     mq135, nearest_city, distance_km, dangerous, plus any ``extra`` columns
     computed from the envelope before de-duplication, and ``derived`` columns
-    computed from the flat fields and the raw ``value``.  With ``dedup`` there
+    computed from the parsed ``reading`` struct and the raw ``value``.  With ``dedup`` there
     is one row per (partition, offset) of the topic; otherwise every row stays.
     ``partitions`` fixes the number of partitions of the de-duplicating
     shuffle (see ``one_per_record``).
@@ -52,16 +52,15 @@ def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: boo
     extra = extra or {}
     derived = derived or {}
     rows = topic_rows(log, topic)
-    keep_value = ["value"] if derived else []
     parsed = P.with_reading(rows.select("partition", "offset", F.col("timestamp").alias("ts"), "value",
                                         *[c.alias(n) for n, c in extra.items()]))
+    if derived:
+        parsed = parsed.withColumns(derived)
     fields = P.reading_fields("reading")
-    flat = parsed.select("partition", "offset", "ts", *keep_value,
+    flat = parsed.select("partition", "offset", "ts",
                          *[fields[n].alias(n) for n in FLAT_FIELDS],
-                         *extra.keys())
+                         *extra.keys(), *derived.keys())
     flat = flat.withColumn("dangerous", dangerous("mq7", "mq135"))
-    if derived:
-        flat = flat.withColumns(derived).drop("value")
     return one_per_record(flat, partitions=partitions) if dedup else flat
 
 

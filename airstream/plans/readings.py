@@ -83,7 +83,7 @@ def level_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour: records, dangerous readings and malformed payloads."""
-    rows = _readings(spark, tables_dir, extra={"malformed": P.malformed("value")})
+    rows = _readings(spark, tables_dir, derived={"malformed": P.malformed_given_reading("value", "reading")})
     return S.hourly_counts(rows)
 
 
@@ -124,8 +124,9 @@ def typed_readings(log: DataFrame) -> DataFrame:
     The raw text is attached before the de-duplicating shuffle only for
     invalid records, so valid payloads are not shuffled.
     """
-    valid = F.col("lat").isNotNull() & F.col("lon").isNotNull() \
-        & F.col("mq7").isNotNull() & F.col("mq135").isNotNull()
+    f = P.reading_fields("reading")
+    valid = F.coalesce(f["lat"].isNotNull() & f["lon"].isNotNull()
+                       & f["mq7"].isNotNull() & f["mq135"].isNotNull(), F.lit(False))
     return R.flat_readings(log, derived={
         "valid": valid, "raw": F.when(~valid, P.payload_text("value"))})
 
@@ -160,10 +161,12 @@ def readings_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantined_payloads(log: DataFrame) -> DataFrame:
     """Records of the topic with their first failing check (null when the record passes)."""
-    rows = R.one_per_record(R.topic_rows(log).select(
-        "partition", "offset", P.quarantine_reason("value").alias("reason"),
-        P.payload_text("value").alias("raw")))
-    return rows
+    parsed = P.with_reading(R.topic_rows(log).select("partition", "offset", "value"))
+    reason = P.reason_given_reading("value", "reading")
+    # Raw text is attached before the de-duplicating shuffle only to failing records.
+    return R.one_per_record(parsed.select(
+        "partition", "offset", reason.alias("reason"),
+        F.when(reason.isNotNull(), P.payload_text("value")).alias("raw")))
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,8 +176,9 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per quarantine reason (``ok`` for passing records) and their share."""
-    rows = R.one_per_record(R.topic_rows(read_log(spark, tables_dir)).select(
-        "partition", "offset", F.coalesce(P.quarantine_reason("value"), F.lit("ok")).alias("reason")))
+    parsed = P.with_reading(R.topic_rows(read_log(spark, tables_dir)).select("partition", "offset", "value"))
+    rows = R.one_per_record(parsed.select(
+        "partition", "offset", F.coalesce(P.reason_given_reading("value", "reading"), F.lit("ok")).alias("reason")))
     counts = rows.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
     total = F.sum("records").over(Window.partitionBy())
     return counts.withColumn("share", F.col("records") / total)
