@@ -108,3 +108,10 @@ def gazetteer_problems(gazetteer: DataFrame) -> DataFrame:
 
     return nulls.unionByName(repeats(["city_lat", "city_lon"], "duplicate_coordinates")) \
         .unionByName(repeats(["name_key"], "duplicate_name"))
+
+
+def load_gazetteer(df: DataFrame, name: str = "city", lat: str = "city_lat", lon: str = "city_lon",
+                   order: str = "city_ord") -> DataFrame:
+    """A caller's table of places as the gazetteer schema, entries without both coordinates dropped."""
+    return places(df.select(F.col(order).cast("int").alias("city_ord"), F.col(name).alias("city"),
+                            F.col(lat).cast("double").alias("city_lat"), F.col(lon).cast("double").alias("city_lon")))

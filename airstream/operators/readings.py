@@ -72,3 +72,28 @@ def located(readings: DataFrame) -> DataFrame:
 def filter_dangerous(readings: DataFrame) -> DataFrame:
     """Readings where both levels are strictly above the danger threshold."""
     return readings.where(F.col("dangerous"))
+
+
+def decode_payload(envelopes: DataFrame) -> DataFrame:
+    """Keep only the payload, as text (``value string``)."""
+    return envelopes.select(P.payload_text("value").alias("value"))
+
+
+def parse_readings(df: DataFrame, value: str = "value") -> DataFrame:
+    """The parsed reading as struct column ``data``; no row is dropped."""
+    return P.with_reading(df.select(value), value, "data").select("data")
+
+
+def flatten_readings(df: DataFrame) -> DataFrame:
+    """Expand the ``data`` struct one level: location, MQ-7, MQ-135, nearest_city, distance_to_city_km."""
+    return df.select("data.*")
+
+
+def with_unit_count(df: DataFrame) -> DataFrame:
+    """Add a constant ``count = 1`` column, the input of ``message_count``."""
+    return df.withColumn("count", F.lit(1))
+
+
+def message_count(df: DataFrame) -> DataFrame:
+    """Total of all rows, malformed ones included, as ``message_count`` (one row)."""
+    return df.agg(F.count(F.lit(1)).alias("message_count"))
