@@ -48,7 +48,7 @@ def listing_vs_log_end_offsets(spark: SparkSession, tables_dir: str) -> DataFram
                             read_log(spark, tables_dir), TOPIC_READINGS)
 
 
-# Reference SQL (DuckDB) stating each report over the raw listing table.
+# The same reports stated in SQL (DuckDB dialect); the tests compare them with the Spark plans.
 
 _VALID_LINES_SQL = """
 WITH c AS (SELECT snapshot_id, line_no, listed_at,

@@ -59,7 +59,7 @@ def topic_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.topic_message_count(read_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) stating each report over the raw tables.
+# The same reports stated in SQL (DuckDB dialect); the tests compare them with the Spark plans.
 
 PARTITION_OFFSET_SUMMARY_SQL = """
 WITH rec AS (

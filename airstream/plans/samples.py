@@ -29,7 +29,7 @@ def sample_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB) stating each job's output over the raw table.
+# The same outputs stated in SQL (DuckDB dialect); the tests compare them with the Spark plans.
 
 DEDUPLICATED_SAMPLES_SQL = """
 SELECT DISTINCT sample_id, lat, lon, mq7, mq135 FROM sensor_samples

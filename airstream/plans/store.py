@@ -36,7 +36,7 @@ def stored_dangerous_readings(spark: SparkSession, tables_dir: str) -> DataFrame
     return ST.stored_dangerous(read_store(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) stating each report over the raw tables.
+# The same reports stated in SQL (DuckDB dialect); the tests compare them with the Spark plans.
 
 _LOG_TEXTS_SQL = """
 WITH rec AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts, value FROM air_quality_log

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-import reference as ref
+import bruteforce as bf
 from helpers import norm, rows_of, same
 from airstream.functions.geodesic import with_geodesic_km
 from airstream.plans import geo as GP
@@ -38,7 +38,7 @@ def test_symmetry_and_python_solver(spark):
     back = with_geodesic_km(df, "c", "d", "a", "b").collect()
     for p, f, b in zip(pts, fwd, back):
         assert abs(f["km"] - b["km"]) < 1e-9
-        assert abs(f["km"] - ref.vincenty_km(*p)) < 1e-6
+        assert abs(f["km"] - bf.vincenty_km(*p)) < 1e-6
 
 
 def test_tie_goes_to_earlier_entry(spark):
@@ -51,7 +51,7 @@ def test_tie_goes_to_earlier_entry(spark):
 
 
 def test_gazetteer_validation_and_pairs(spark, small_tables):
-    g = sorted(ref.records(small_tables, "gazetteer"), key=lambda e: e["city_ord"])
+    g = sorted(bf.records(small_tables, "gazetteer"), key=lambda e: e["city_ord"])
     exp = []
     for i, e in enumerate(g):
         if e["city_lat"] is None or e["city_lon"] is None:
@@ -64,16 +64,16 @@ def test_gazetteer_validation_and_pairs(spark, small_tables):
         if same_name:
             exp.append((e["city_ord"], "duplicate_name", e["city"], min(same_name)))
     same(rows_of(GP.gazetteer_validation(spark, small_tables)), exp)
-    cities = ref.cities(small_tables)
+    cities = bf.cities(small_tables)
     exp = [(a["city_ord"], b["city_ord"], a["city"], b["city"],
-            round(ref.vincenty_km(a["city_lat"], a["city_lon"], b["city_lat"], b["city_lon"]), 5))
+            round(bf.vincenty_km(a["city_lat"], a["city_lon"], b["city_lat"], b["city_lon"]), 5))
            for a in cities for b in cities if a["city_ord"] < b["city_ord"]]
     same(rows_of(GP.city_pair_distances(spark, small_tables), places=5), exp)
 
 
 @pytest.fixture(scope="module")
 def small_recs(small_tables):
-    return ref.readings(small_tables)
+    return bf.readings(small_tables)
 
 
 def _nearest_rows(recs, cities):
@@ -81,12 +81,12 @@ def _nearest_rows(recs, cities):
     for r in recs:
         lat, lon = r["lat"], r["lon"]
         ok = lat is not None and lon is not None and not math.isnan(lat) and not math.isnan(lon) and -90 <= lat <= 90
-        out[(r["partition"], r["offset"])] = ref.nearest(lat, lon, cities) if ok else None
+        out[(r["partition"], r["offset"])] = bf.nearest(lat, lon, cities) if ok else None
     return out
 
 
 def test_nearest_city_and_mismatches(spark, small_tables, small_recs):
-    cities = ref.cities(small_tables)
+    cities = bf.cities(small_tables)
     best = _nearest_rows(small_recs, cities)
     exp = [(k[0], k[1], b[1] if b else None, b[2] if b else None, round(b[0], 5) if b else None) for k, b in best.items()]
     same(rows_of(GP.nearest_city_recompute(spark, small_tables), places=5), exp)
@@ -113,21 +113,21 @@ def test_nearest_city_and_mismatches(spark, small_tables, small_recs):
 
 
 def test_city_distances_cover_all_pairs(spark, small_tables):
-    rows = ref.readings(small_tables, dedup=False)
+    rows = bf.readings(small_tables, dedup=False)
     locs = {(r["lat"], r["lon"]) for r in rows if r["lat"] is not None and r["lon"] is not None
             and math.isfinite(r["lat"]) and math.isfinite(r["lon"]) and -90 <= r["lat"] <= 90}
-    cities = ref.cities(small_tables)
+    cities = bf.cities(small_tables)
     got = GP.city_distances(spark, small_tables).collect()
     assert len(got) == len(locs) * len(cities)
     by = {c["city_ord"]: c for c in cities}
     for r in got[:: max(1, len(got) // 500)]:
         c = by[r["city_ord"]]
-        assert abs(r["km"] - ref.vincenty_km(r["lat"], r["lon"], c["city_lat"], c["city_lon"])) < 1e-6
+        assert abs(r["km"] - bf.vincenty_km(r["lat"], r["lon"], c["city_lat"], c["city_lon"])) < 1e-6
 
 
 def _samples(folder):
     seen = {}
-    for r in ref.records(folder, "sensor_samples"):
+    for r in bf.records(folder, "sensor_samples"):
         seen.setdefault(r["sample_id"], r)
     return seen
 
@@ -160,8 +160,8 @@ def test_samples(spark, tables):
 
 def test_sample_enrichment(spark, small_tables):
     samples = _samples(small_tables)
-    cities = ref.cities(small_tables)
-    near = {i: (ref.nearest(s["lat"], s["lon"], cities) if _usable(s) else None) for i, s in samples.items()}
+    cities = bf.cities(small_tables)
+    near = {i: (bf.nearest(s["lat"], s["lon"], cities) if _usable(s) else None) for i, s in samples.items()}
     got = {r["sample_id"]: r for r in GP.enrich_and_publish_samples(spark, small_tables).collect()}
     assert set(got) == set(samples)
     import json
@@ -180,7 +180,7 @@ def test_sample_enrichment(spark, small_tables):
             assert v["location"][0] == s["lat"] or (math.isnan(v["location"][0]) and math.isnan(s["lat"]))
     won = {b[1] for b in near.values() if b}
     exp = [(e["city_ord"], e["city"], e["city_lat"] is not None and e["city_lon"] is not None)
-           for e in ref.records(small_tables, "gazetteer") if e["city_ord"] not in won]
+           for e in bf.records(small_tables, "gazetteer") if e["city_ord"] not in won]
     same(rows_of(GP.cities_never_nearest(spark, small_tables)), exp)
     exp = []
     for i, s in samples.items():
@@ -201,7 +201,7 @@ def test_sample_enrichment(spark, small_tables):
 
 
 def test_hotspots_match_all_pairs_union_find(spark, small_tables):
-    rows = ref.readings(small_tables, dedup=False)
+    rows = bf.readings(small_tables, dedup=False)
     locs = sorted({(r["lat"], r["lon"]) for r in rows if r["dangerous"] and r["lat"] is not None and r["lon"] is not None
                    and math.isfinite(r["lat"]) and math.isfinite(r["lon"]) and -90 <= r["lat"] <= 90 and -180 <= r["lon"] <= 180})
     parent = {p: p for p in locs}
@@ -213,10 +213,10 @@ def test_hotspots_match_all_pairs_union_find(spark, small_tables):
         return p
     for i, a in enumerate(locs):
         for b in locs[i + 1:]:
-            if abs(a[0] - b[0]) < 0.02 and abs(a[1] - b[1]) < 0.05 and ref.vincenty_km(*a, *b) <= 1.0:
+            if abs(a[0] - b[0]) < 0.02 and abs(a[1] - b[1]) < 0.05 and bf.vincenty_km(*a, *b) <= 1.0:
                 ra, rb = find(a), find(b)
                 parent[max(ra, rb)] = min(ra, rb)
-    comps = ref.group(locs, find)
+    comps = bf.group(locs, find)
     exp = [(norm(p[0]), norm(p[1]), norm(min(c)[0]), norm(min(c)[1]), len(c)) for c in comps.values() for p in c]
     same(rows_of(GP.danger_hotspot_clusters(spark, small_tables)), exp)
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference as ref
+import bruteforce as bf
 from helpers import norm, rows_of, same
 from airstream.plans import listing as LP
 from airstream.plans import log_health as LH
@@ -16,7 +16,7 @@ from airstream.plans import store as SP
 
 @pytest.fixture(scope="module")
 def log(tables):
-    return ref.table(tables, "air_quality_log")
+    return bf.table(tables, "air_quality_log")
 
 
 def _records(log):
@@ -107,7 +107,7 @@ LINE = re.compile(r"([A-Za-z0-9._-]+):([0-9]+):([0-9]+)")
 
 def _parsed_listing(tables):
     out, bad = [], []
-    for r in ref.table(tables, "offset_listing").itertuples(index=False):
+    for r in bf.table(tables, "offset_listing").itertuples(index=False):
         line = r.line[:-1] if r.line.endswith("\r") else r.line
         m = LINE.fullmatch(line)
         if m:
@@ -174,7 +174,7 @@ def _log_texts(log):
 
 
 def test_store_reports(spark, tables, log):
-    store = ref.table(tables, "stored_readings")
+    store = bf.table(tables, "stored_readings")
     texts = _log_texts(log)
     lc, sc = defaultdict(int), defaultdict(int)
     for *_, t in texts:
@@ -200,8 +200,8 @@ def test_store_reports(spark, tables, log):
     same(got, [(h, v[0], v[1]) for h, v in hours.items()])
     exp = []
     for r in store.itertuples(index=False):
-        f = ref.parse(None if r.mensaje is None else r.mensaje.encode("utf-8"))
-        if ref.is_dangerous(f["mq7"], f["mq135"]):
+        f = bf.parse(None if r.mensaje is None else r.mensaje.encode("utf-8"))
+        if bf.is_dangerous(f["mq7"], f["mq135"]):
             loc = f["location"] or []
             exp.append((r.doc_id, norm(loc[0] if len(loc) > 0 else None), norm(loc[1] if len(loc) > 1 else None),
                         norm(f["mq7"]), norm(f["mq135"]), f["city"], norm(r.timestamp)))

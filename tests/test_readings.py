@@ -8,7 +8,7 @@ import statistics
 
 import pytest
 
-import reference as ref
+import bruteforce as bf
 from helpers import norm, rows_of, same
 from airstream.plans import readings as P
 
@@ -24,15 +24,15 @@ def _day(ts):
 
 @pytest.fixture(scope="module")
 def recs(tables):
-    return ref.readings(tables)
+    return bf.readings(tables)
 
 
 def test_city_level_stats(spark, tables, recs):
     exp = []
-    for city, rs in ref.group(recs, lambda r: r["city"]).items():
+    for city, rs in bf.group(recs, lambda r: r["city"]).items():
         row = [city]
         for s in ("mq7", "mq135"):
-            v = [r[s] for r in rs if ref.usable(r[s])]
+            v = [r[s] for r in rs if bf.usable(r[s])]
             row += [len(v), statistics.fmean(v) if v else None, min(v) if v else None, max(v) if v else None,
                     statistics.stdev(v) if len(v) > 1 else None]
         exp.append(tuple(norm(x, 4) for x in row))
@@ -40,10 +40,10 @@ def test_city_level_stats(spark, tables, recs):
 
 
 def test_level_quantiles_are_ranked_levels(spark, tables, recs):
-    groups = ref.group(recs, lambda r: r["city"])
+    groups = bf.group(recs, lambda r: r["city"])
     for row in P.level_quantiles_by_city(spark, tables).collect():
         for s in ("mq7", "mq135"):
-            v = sorted(r[s] for r in groups[row["nearest_city"]] if ref.usable(r[s]))
+            v = sorted(r[s] for r in groups[row["nearest_city"]] if bf.usable(r[s]))
             for q in (50, 95):
                 got = row[f"p{q}_{s}"]
                 if not v:
@@ -55,9 +55,9 @@ def test_level_quantiles_are_ranked_levels(spark, tables, recs):
 
 
 def test_distinct_locations_estimates(spark, tables):
-    rows = ref.readings(tables, dedup=False)
+    rows = bf.readings(tables, dedup=False)
     exact = {c: len({tuple(r["location"]) for r in rs if r["location"] is not None})
-             for c, rs in ref.group(rows, lambda r: r["city"]).items()}
+             for c, rs in bf.group(rows, lambda r: r["city"]).items()}
     got = {r["nearest_city"]: r["locations"] for r in P.approx_distinct_locations_per_city(spark, tables).collect()}
     assert set(got) == set(exact)
     for c, n in exact.items():
@@ -65,7 +65,7 @@ def test_distinct_locations_estimates(spark, tables):
 
 
 def test_top_locations(spark, tables, recs):
-    loc = ref.group([r for r in recs if r["lat"] is not None and r["lon"] is not None],
+    loc = bf.group([r for r in recs if r["lat"] is not None and r["lon"] is not None],
                     lambda r: (r["lat"], r["lon"]))
     order = sorted(loc.items(), key=lambda kv: (-len(kv[1]), kv[0][0], kv[0][1]))[:20]
     exp = [(i + 1, k[0], k[1], len(v)) for i, (k, v) in enumerate(order)]
@@ -79,13 +79,13 @@ def test_top_locations(spark, tables, recs):
 
 def test_heavy_hitters(spark, tables, recs):
     located = [r for r in recs if r["lat"] is not None and r["lon"] is not None]
-    loc = ref.group(located, lambda r: (r["lat"], r["lon"]))
+    loc = bf.group(located, lambda r: (r["lat"], r["lon"]))
     exp = [(k[0], k[1], len(v)) for k, v in loc.items() if len(v) >= 0.01 * len(located)]
     same(rows_of(P.approx_top_locations(spark, tables)), [tuple(norm(x) for x in e) for e in exp])
 
 
 def _mean(vals):
-    v = [x for x in vals if ref.usable(x)]
+    v = [x for x in vals if bf.usable(x)]
     return statistics.fmean(v) if v else None
 
 
@@ -95,7 +95,7 @@ def test_distance_band_summary(spark, tables, recs):
             return "unknown"
         return "far" if math.isnan(km) or km > 50.0 else "near"
     exp = [(b, len(rs), sum(r["dangerous"] for r in rs), _mean(r["mq7"] for r in rs), _mean(r["mq135"] for r in rs))
-           for b, rs in ref.group(recs, lambda r: band(r["km"])).items()]
+           for b, rs in bf.group(recs, lambda r: band(r["km"])).items()]
     same(rows_of(P.distance_band_summary(spark, tables), places=4), [tuple(norm(x, 4) for x in e) for e in exp])
 
 
@@ -127,12 +127,12 @@ def test_sensor_agreement_and_histogram(spark, tables, recs):
         if x is None:
             return "missing"
         return "above" if math.isnan(x) or x > 5.0 else "not_above"
-    exp = [(k[0], k[1], len(v)) for k, v in ref.group(recs, lambda r: (state(r["mq7"]), state(r["mq135"]))).items()]
+    exp = [(k[0], k[1], len(v)) for k, v in bf.group(recs, lambda r: (state(r["mq7"]), state(r["mq135"]))).items()]
     same(rows_of(P.sensor_agreement_matrix(spark, tables)), exp)
     hist = {}
     for r in recs:
         for s, name in (("mq7", "MQ-7"), ("mq135", "MQ-135")):
-            if ref.usable(r[s]):
+            if bf.usable(r[s]):
                 k = (name, math.floor(r[s] / 5) * 5.0)
                 hist[k] = hist.get(k, 0) + 1
     same(rows_of(P.level_histogram(spark, tables)), [(k[0], k[1], v) for k, v in hist.items()])
@@ -149,13 +149,13 @@ def _malformed(value):
 
 
 def test_hourly_message_counts(spark, tables, recs):
-    g = ref.group(recs, lambda r: _hour(r["ts"]))
+    g = bf.group(recs, lambda r: _hour(r["ts"]))
     exp = [(h, len(rs), sum(r["dangerous"] for r in rs), sum(_malformed(r["value"]) for r in rs)) for h, rs in g.items()]
     same(rows_of(P.hourly_message_counts(spark, tables)), [tuple(norm(x) for x in e) for e in exp])
 
 
 def test_city_rankings(spark, tables, recs):
-    g = ref.group([r for r in recs if r["city"] is not None], lambda r: r["city"])
+    g = bf.group([r for r in recs if r["city"] is not None], lambda r: r["city"])
     counts = {c: sum(r["dangerous"] for r in rs) for c, rs in g.items()}
     levels = sorted(set(counts.values()), reverse=True)
     exp = [(c, n, levels.index(n) + 1) for c, n in counts.items()]
@@ -170,10 +170,10 @@ def test_city_rankings(spark, tables, recs):
 
 
 def test_share_and_daily_summary(spark, tables, recs):
-    g = ref.group(recs, lambda r: r["city"])
+    g = bf.group(recs, lambda r: r["city"])
     exp = [(c, len(rs), sum(r["dangerous"] for r in rs), sum(r["dangerous"] for r in rs) / len(rs)) for c, rs in g.items()]
     same(rows_of(P.dangerous_share_by_city(spark, tables)), [tuple(norm(x) for x in e) for e in exp])
-    d = ref.group(recs, lambda r: (_day(r["ts"]), r["city"]))
+    d = bf.group(recs, lambda r: (_day(r["ts"]), r["city"]))
     share = {k: sum(r["dangerous"] for r in rs) / len(rs) for k, rs in d.items()}
     exp = [(k[0], k[1], len(rs), sum(r["dangerous"] for r in rs), share[k],
             share.get((k[0] - dt.timedelta(days=1), k[1]))) for k, rs in d.items()]
@@ -183,14 +183,14 @@ def test_share_and_daily_summary(spark, tables, recs):
 def test_grid_cells(spark, tables, recs):
     rows = [r for r in recs if r["lat"] is not None and r["lon"] is not None
             and not math.isnan(r["lat"]) and not math.isnan(r["lon"])]
-    g = ref.group(rows, lambda r: (math.floor(r["lat"] * 10), math.floor(r["lon"] * 10)))
+    g = bf.group(rows, lambda r: (math.floor(r["lat"] * 10), math.floor(r["lon"] * 10)))
     exp = [(k[0], k[1], len(rs), sum(r["dangerous"] for r in rs), _mean(r["mq7"] for r in rs),
             _mean(r["mq135"] for r in rs)) for k, rs in g.items()]
     same(rows_of(P.grid_cell_levels(spark, tables), places=4), [tuple(norm(x, 4) for x in e) for e in exp])
 
 
 def test_dangerous_locations(spark, tables, recs):
-    g = ref.group([r for r in recs if r["dangerous"]],
+    g = bf.group([r for r in recs if r["dangerous"]],
                   lambda r: None if r["location"] is None else tuple(r["location"]))
     exp = [(norm(list(k)) if k is not None else None, len(rs), norm(min(r["ts"] for r in rs)),
             norm(max(r["ts"] for r in rs))) for k, rs in g.items()]
@@ -225,13 +225,13 @@ def test_typed_table_and_quarantine(spark, tables, recs):
         return None
     exp = [(r["partition"], r["offset"], reason(r)) for r in recs if reason(r)]
     same(rows_of(P.payload_quarantine(spark, tables), ["partition", "offset", "reason"]), exp)
-    counts = ref.group(recs, lambda r: reason(r) or "ok")
+    counts = bf.group(recs, lambda r: reason(r) or "ok")
     exp = [(k, len(v), len(v) / len(recs)) for k, v in counts.items()]
     same(rows_of(P.parse_failure_summary(spark, tables)), [tuple(norm(x) for x in e) for e in exp])
 
 
 def test_batch_export_keeps_repeats(spark, tables):
-    rows = ref.readings(tables, dedup=False)
+    rows = bf.readings(tables, dedup=False)
     exp = [(_day(r["ts"]), r["partition"], r["offset"], norm(r["lat"]), norm(r["lon"]), norm(r["mq7"]),
             norm(r["mq135"]), r["city"], norm(r["km"])) for r in rows if r["dangerous"]]
     same(rows_of(P.dangerous_readings_batch_export(spark, tables)), exp)

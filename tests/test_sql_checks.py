@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with SQL statements of the same reports, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def duck(folder: str):
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_its_sql(spark, tables, name):
     fn, sql = CHECKS[name]
     df = fn(spark, tables)
     con = duck(tables)

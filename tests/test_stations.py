@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference as ref
+import bruteforce as bf
 from helpers import norm, rows_of, same
 from airstream.plans import stations as SP
 
@@ -14,7 +14,7 @@ from airstream.plans import stations as SP
 @pytest.fixture(scope="module")
 def series(tables):
     s = defaultdict(list)
-    for r in ref.readings(tables):
+    for r in bf.readings(tables):
         if r["lat"] is not None and r["lon"] is not None:
             s[(r["lat"], r["lon"])].append(r)
     for rs in s.values():

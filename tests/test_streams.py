@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-import reference as ref
+import bruteforce as bf
 from airstream.schemas import ENVELOPE
 from airstream.sources.archive import document_sink, read_csv_archive
 from airstream.sources.topic import read_topic
@@ -138,13 +138,13 @@ def test_documents_use_replay_clock(spark, folder):
 
 
 def test_registered_streams_over_the_log(spark, small_tables):
-    n = len(ref.table(small_tables, "air_quality_log"))
+    n = len(bf.table(small_tables, "air_quality_log"))
     counts = SP.micro_batch_row_counts(spark, small_tables).collect()
     assert sum(r["row_count"] for r in counts) == n
     assert SP.running_message_count(spark, small_tables).collect()[0]["message_count"] == n
     fan = {r["branch"]: r["messages_seen"] for r in SP.fan_out_streams(spark, small_tables).collect()}
     assert fan == {b: n for b in SP.FAN_OUT_BRANCHES}
-    rows = ref.readings(small_tables, dedup=False)
+    rows = bf.readings(small_tables, dedup=False)
     assert SP.dangerous_readings_stream(spark, small_tables).count() == sum(r["dangerous"] for r in rows)
     by_city = {r["nearest_city"]: r["message_count"] for r in SP.running_count_by_city_stream(spark, small_tables).collect()}
     assert sum(by_city.values()) == n
