@@ -40,20 +40,23 @@ def with_nearest_city(points: DataFrame, cities: DataFrame, key: list[str], lat:
 
     ``key`` must identify a row.  Ties in distance go to the smaller city_ord.
     Rows whose position is not ``valid`` (default: finite, latitude within
-    [-90, 90]) keep null city_ord, city and km.  Every row is paired with
-    every place of the broadcast gazetteer inside its own task and the
-    minimum is taken per key; when ``points`` is already hash-partitioned by
-    ``key`` (see ``partitioned_by``), no further shuffle happens.
+    [-90, 90]) keep null city_ord, city and km.  Only the key and the position
+    are paired with every place of the broadcast gazetteer (inside each
+    task); the best place per key is then joined back to the rows.  When
+    ``points`` is hash-partitioned by ``key`` (see ``partitioned_by``), the
+    minimum and the join reuse that partitioning: no further shuffle.
     """
     ok = valid if valid is not None else valid_position(lat, lon, check_lon=False)
-    others = [c for c in points.columns if c not in key]
-    p = points.withColumns({"__la": F.when(ok, F.col(lat)), "__lo": F.when(ok, F.col(lon))})
-    pairs = p.join(checked_broadcast(cities), F.lit(True), "left")
+    places_b = checked_broadcast(cities)
+    slim = points.select(*key, F.when(ok, F.col(lat)).alias("__la"), F.when(ok, F.col(lon)).alias("__lo"))
+    pairs = slim.join(places_b.select("city_ord", "city_lat", "city_lon"), F.lit(True), "left")
     pairs = with_geodesic_km(pairs, "__la", "__lo", "city_lat", "city_lon", "__km")
-    best = F.min(F.when(F.col("__km").isNotNull(), F.struct("__km", "city_ord", "city"))).alias("__best")
-    agg = pairs.groupBy(*key).agg(*[F.first(c).alias(c) for c in others], best)
-    return agg.select(*key, *others, F.col("__best.city_ord").alias("city_ord"),
-                      F.col("__best.city").alias("city"), F.col("__best.__km").alias("km"))
+    best = (pairs.groupBy(*key)
+            .agg(F.min(F.when(F.col("__km").isNotNull(), F.struct("__km", "city_ord"))).alias("__best"))
+            .select(*key, F.col("__best.city_ord").alias("city_ord"), F.col("__best.__km").alias("km")))
+    names = F.broadcast(cities.select(F.col("city_ord").alias("__ord"), "city"))
+    best = best.join(names, F.col("city_ord") == F.col("__ord"), "left").drop("__ord")
+    return points.join(best, key, "left").select(*points.columns, "city_ord", "city", "km")
 
 
 def partitioned_by(df: DataFrame, key: list[str]) -> DataFrame:
