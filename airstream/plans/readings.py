@@ -141,7 +141,9 @@ def write_typed_readings(log: DataFrame, out_dir: str) -> tuple[str, str]:
     Both tables are partitioned by UTC day.  The typed rows are cached for the
     two writes, so the log is parsed once.
     """
-    typed = typed_readings(log).withColumn("day", utc_day("ts")).persist()
+    # Rebalancing by day lets adaptive execution size the files of each day
+    # partition: a large day is split over several tasks, small ones merged.
+    typed = typed_readings(log).withColumn("day", utc_day("ts")).hint("rebalance", "day").persist()
     table, quarantine = f"{out_dir}/readings", f"{out_dir}/quarantine"
     try:
         typed.select(*TYPED_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(table)
@@ -195,7 +197,7 @@ def export_dangerous(log: DataFrame, out_dir: str) -> None:
     A rerun replaces the folder.
     """
     rows = R.filter_dangerous(R.flat_readings(log, topic=None, dedup=False))
-    (rows.withColumn("day", utc_day("ts")).select(*EXPORT_COLUMNS)
+    (rows.withColumn("day", utc_day("ts")).select(*EXPORT_COLUMNS).hint("rebalance", "day")
      .write.mode("overwrite").partitionBy("day").parquet(out_dir))
 
 
