@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstream.functions import levels as L
 from airstream.functions.geodesic import valid_position
 from airstream.operators import geo as G
 from airstream.operators import readings as R

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
-from airstream.schemas import ENVELOPE
 from airstream.sources.archive import document_sink, read_csv_archive
 from airstream.sources.topic import read_topic
 from airstream.streaming import jobs as J
