@@ -94,9 +94,9 @@ def csv_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw payload stored as a document with its ingestion time; returns the documents."""
     run = run_folder(spark, "documents")
-    sink = document_sink(path=f"{run}/readings")
+    sink = document_sink(path=f"{run}/air_quality/readings")
     J.await_all([J.document_store_job(_stream(spark, tables_dir), sink, f"{run}/checkpoint", trigger=CATCH_UP)])
-    return spark.read.schema("mensaje string, timestamp double").json(f"{run}/readings").select(
+    return spark.read.schema("mensaje string, timestamp double").json(f"{run}/air_quality/readings").select(
         "mensaje", "timestamp")
 
 
@@ -111,7 +111,7 @@ def fan_out_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
         J.Branch("dangerous", J.dangerous_writers({"format": "parquet", "path": f"{run}/topic"},
                                                   f"{run}/locations"), parsed=True),
         J.Branch("csv_archive", [J.csv_writer(f"{run}/archive")]),
-        J.Branch("documents", [J.documents_writer(document_sink(path=f"{run}/readings"))]),
+        J.Branch("documents", [J.documents_writer(document_sink(path=f"{run}/air_quality/readings"))]),
     ]
     queries = J.fan_out(lambda: _stream(spark, tables_dir), branches, f"{run}/checkpoints",
                         seen_path=f"{run}/seen", trigger=CATCH_UP)
