@@ -1,15 +1,29 @@
 """Hotspots: groups of locations linked by chains of neighbours.
 
-Neighbour pairs come from a grid join: every location falls into a cell at
-least one kilometre wide in both directions, so two locations within a
-kilometre lie in the same or adjacent cells; only those candidate pairs are
-measured with the geodesic.  Connected components are then found by
-min-label propagation with pointer jumping: every round each location takes
-the smallest label among itself and its neighbours, then the label of its
-label.  Labels only decrease and stay inside the component, so when a round
-changes nothing every location carries its component's smallest location.
-Each round is written to the shared checkpoint folder and read back, which
-cuts the lineage.
+Two locations are neighbours when their WGS-84 geodesic distance is at most
+one kilometre.  Dense areas are handled without forming all pairs:
+
+* Locations fall into fine cells of 0.005 x 0.005 degrees.  A cell is at most
+  0.5585 km tall and 0.557 km wide at any latitude (diagonal below 0.79 km),
+  so all locations of a cell are neighbours: a cell is one vertex, named by
+  its smallest location, and no pair inside it is formed.
+* For short distances the ellipsoidal distance lies within [0.9944, 1.0045]
+  times the great-circle distance on the mean sphere (the range of the
+  meridional and prime-vertical radii).  A spherical distance of at most
+  0.99 km therefore proves neighbours, and one above 1.01 km rules them out.
+* Each location probes the cells within reach in one half-plane of offsets
+  (a link found from either side serves both).  A left-semi join with the
+  cheap spherical test links its cell to every probed cell holding a
+  definite neighbour; the join stops at the first hit and emits no pairs.
+* Only probes toward cells not yet linked, and only pairs in the uncertain
+  0.99-1.01 km band, are formed and settled with the exact geodesic.
+
+Connected components of the cell graph are found by min-label propagation
+with pointer jumping: every round each cell takes the smallest label among
+itself and its neighbours, then the label of its label.  Labels only
+decrease and stay inside the component, so when a round changes nothing
+every cell carries its component's smallest location.  Each round is
+written to the shared checkpoint folder and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -23,42 +37,72 @@ from pyspark.sql import functions as F
 from airstream.functions.geodesic import with_geodesic_km
 from airstream.session import run_folder
 
-# Grid height in degrees of latitude: one degree is at least 110.57 km, so
-# 0.01 degrees is at least 1.1 km.
 log = logging.getLogger(__name__)
 
-CELL_LAT_DEG = 0.01
-# East-west, one kilometre is at most 0.008984 / cos(latitude) degrees
-# (parallel radius at least a * cos(latitude)); 0.0099 leaves 10% room.
-CELL_LON_DEG_AT_EQUATOR = 0.0099
+# Fine cells, in degrees; every pair of locations inside one is a neighbour pair.
+CELL_DEG = 0.005
+# Kilometres per degree: least along a meridian, greatest along the equator.
+MIN_KM_PER_DEG_LAT = 110.574
+MAX_KM_PER_DEG_LON = 111.3195
+MEAN_RADIUS_KM = 6371.0088
+# Spherical distances that settle the one-kilometre test either way.
+SURE_NEAR_KM = 0.99
+SURE_FAR_KM = 1.01
+
 
+def _haversine(lat1, lon1, lat2, lon2):
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * MEAN_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
-def neighbour_pairs(locations: DataFrame, max_km: float = 1.0) -> DataFrame:
-    """Unordered pairs of distinct locations at most ``max_km`` apart, as (lat, lon, lat2, lon2)."""
-    if max_km > 1.0:
-        raise ValueError("the grid is sized for neighbours up to one kilometre apart")
+
+def cell_links(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fine cells with their smallest location and size, and linked cell pairs.
+
+    Returns ``(cells, links)``: cells ``(ci, cj, lat, lon, n)`` where (lat, lon)
+    is the cell's smallest location, and links ``(lat, lon, lat2, lon2)``
+    between the smallest locations of linked cells.
+    """
     extreme = locations.agg(F.max(F.abs("lat")).alias("m")).collect()[0]["m"]
     if extreme is None:
-        return locations.select("lat", "lon", F.col("lat").alias("lat2"), F.col("lon").alias("lon2")).limit(0)
-    edge = min(89.9, extreme + CELL_LAT_DEG)
-    lon_step = min(360.0, CELL_LON_DEG_AT_EQUATOR / math.cos(math.radians(edge)))
-    cells = locations.select("lat", "lon",
-                             F.floor(F.col("lat") / CELL_LAT_DEG).alias("ci"),
-                             F.floor((F.col("lon") + 180.0) / lon_step).alias("cj"))
+        extreme = 0.0
+    edge = min(89.9, extreme + CELL_DEG)
+    reach_i = int(math.floor(1.0 / (CELL_DEG * MIN_KM_PER_DEG_LAT))) + 1
+    reach_j = int(math.floor(1.0 / (CELL_DEG * MAX_KM_PER_DEG_LON * math.cos(math.radians(edge))))) + 1
+    wraps = int(round(360.0 / CELL_DEG))
+    pts = locations.select("lat", "lon", F.floor(F.col("lat") / CELL_DEG).alias("ci"),
+                           F.floor((F.col("lon") + 180.0) / CELL_DEG).alias("cj"))
+    cells = pts.groupBy("ci", "cj").agg(F.min(F.struct("lat", "lon")).alias("rep"),
+                                        F.count(F.lit(1)).alias("n"))
+    cells = cells.select("ci", "cj", F.col("rep.lat").alias("lat"), F.col("rep.lon").alias("lon"), "n")
     shifts = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
-                       for di in (-1, 0, 1) for dj in (-1, 0, 1)])
-    probes = (cells.select(F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "ci", "cj",
-                           F.explode(shifts).alias("s"))
-              .select("lat2", "lon2", (F.col("ci") + F.col("s.di")).alias("ci"),
-                      (F.col("cj") + F.col("s.dj")).alias("cj")))
-    wraps = F.floor(F.lit(360.0 / lon_step))
-    # Longitude cells wrap around the antimeridian.
-    probes = probes.withColumn("cj", F.when(F.col("cj") < 0, F.col("cj") + wraps)
-                               .when(F.col("cj") > wraps, F.col("cj") - wraps).otherwise(F.col("cj")))
-    pairs = cells.join(probes, ["ci", "cj"]).where(
-        (F.col("lat") < F.col("lat2")) | ((F.col("lat") == F.col("lat2")) & (F.col("lon") < F.col("lon2"))))
-    measured = with_geodesic_km(pairs.select("lat", "lon", "lat2", "lon2"), "lat", "lon", "lat2", "lon2", "km")
-    return measured.where(F.col("km") <= F.lit(max_km)).select("lat", "lon", "lat2", "lon2").distinct()
+                       for di in range(-reach_i, reach_i + 1) for dj in range(-reach_j, reach_j + 1)
+                       if (di, dj) > (0, 0)])
+    probes = (pts.select("lat", "lon", "ci", "cj", F.explode(shifts).alias("s"))
+              .select("lat", "lon", "ci", "cj", (F.col("ci") + F.col("s.di")).alias("ti"),
+                      F.pmod(F.col("cj") + F.col("s.dj"), F.lit(wraps)).alias("tj")))
+    occupied = cells.select(F.col("ci").alias("ti"), F.col("cj").alias("tj"))
+    probes = probes.join(occupied, ["ti", "tj"], "left_semi")
+    targets = pts.select(F.col("lat").alias("blat"), F.col("lon").alias("blon"),
+                         F.col("ci").alias("ti"), F.col("cj").alias("tj"))
+    on_cell = (F.col("p.ti") == F.col("t.ti")) & (F.col("p.tj") == F.col("t.tj"))
+    near = _haversine(F.col("p.lat"), F.col("p.lon"), F.col("t.blat"), F.col("t.blon"))
+    sure = (probes.alias("p").join(targets.alias("t"), on_cell & (near <= F.lit(SURE_NEAR_KM)), "left_semi")
+            .select("ci", "cj", "ti", "tj").distinct())
+    open_probes = probes.join(sure, ["ci", "cj", "ti", "tj"], "left_anti")
+    band = (open_probes.alias("p").join(
+        targets.alias("t"), on_cell & (near > F.lit(SURE_NEAR_KM)) & (near <= F.lit(SURE_FAR_KM)))
+        .select("p.ci", "p.cj", "p.ti", "p.tj", "p.lat", "p.lon", "t.blat", "t.blon"))
+    settled = (with_geodesic_km(band, "lat", "lon", "blat", "blon", "km")
+               .where(F.col("km") <= F.lit(1.0)).select("ci", "cj", "ti", "tj").distinct())
+    linked = sure.unionByName(settled).distinct()
+    reps = cells.select("ci", "cj", "lat", "lon")
+    links = (linked.join(reps, ["ci", "cj"])
+             .join(reps.select(F.col("ci").alias("ti"), F.col("cj").alias("tj"),
+                               F.col("lat").alias("lat2"), F.col("lon").alias("lon2")), ["ti", "tj"])
+             .select("lat", "lon", "lat2", "lon2"))
+    return cells, links
 
 
 def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -105,8 +149,17 @@ def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def hotspots(locations: DataFrame, max_km: float = 1.0) -> DataFrame:
-    """Every location with its hotspot's smallest location and the hotspot's size."""
-    comp = connected_components(locations, neighbour_pairs(locations, max_km))
-    sizes = comp.groupBy("hlat", "hlon").agg(F.count(F.lit(1)).alias("hotspot_size"))
-    return comp.join(sizes, ["hlat", "hlon"]).select(
-        "lat", "lon", F.col("hlat").alias("hotspot_lat"), F.col("hlon").alias("hotspot_lon"), "hotspot_size")
+    """Every location with its hotspot's smallest location and the hotspot's size (locations in it)."""
+    if max_km != 1.0:
+        raise ValueError("the cell sizes are fixed for neighbours up to one kilometre apart")
+    cells, links = cell_links(locations)
+    comp = connected_components(cells.select("lat", "lon"), links)
+    cell_comp = (cells.join(comp, ["lat", "lon"])
+                 .select("ci", "cj", "n", "hlat", "hlon"))
+    sizes = cell_comp.groupBy("hlat", "hlon").agg(F.sum("n").alias("hotspot_size"))
+    pts = locations.select("lat", "lon", F.floor(F.col("lat") / CELL_DEG).alias("ci"),
+                           F.floor((F.col("lon") + 180.0) / CELL_DEG).alias("cj"))
+    return (pts.join(cell_comp.select("ci", "cj", "hlat", "hlon"), ["ci", "cj"])
+            .join(sizes, ["hlat", "hlon"])
+            .select("lat", "lon", F.col("hlat").alias("hotspot_lat"), F.col("hlon").alias("hotspot_lon"),
+                    F.col("hotspot_size").cast("long").alias("hotspot_size")))

@@ -230,3 +230,36 @@ def test_hotspot_chains_link_through_neighbours(spark):
            for r in hotspots(spark.createDataFrame(pts, "lat double, lon double")).collect()}
     assert all(got[p] == (10.0, 5) for p in pts[:5])
     assert got[pts[5]] == (10.5, 1)
+
+
+def test_hotspots_dense_cluster_and_boundary_band(spark):
+    import random
+    from airstream.operators.hotspots import hotspots
+    rnd = random.Random(3)
+    # Made-up points: a dense blob of 300 points within about 0.4 km, plus pairs spaced near 1 km
+    # (just inside and just outside) so that the uncertain band is exercised.
+    blob = [(10.0 + rnd.uniform(-0.0018, 0.0018), -72.0 + rnd.uniform(-0.0018, 0.0018)) for _ in range(300)]
+    step_in = 0.9995 / 110.5742      # slightly under 1 km of latitude near 10 degrees
+    step_out = 1.0005 / 110.5742     # slightly over
+    pairs = [(11.0, -73.0), (11.0 + step_in, -73.0), (12.0, -74.0), (12.0 + step_out, -74.0)]
+    pts = sorted(set(blob + pairs))
+    got = {(r["lat"], r["lon"]): (r["hotspot_lat"], r["hotspot_lon"], r["hotspot_size"])
+           for r in hotspots(spark.createDataFrame(pts, "lat double, lon double")).collect()}
+    parent = {p: p for p in pts}
+
+    def find(p):
+        while parent[p] != p:
+            parent[p] = parent[parent[p]]
+            p = parent[p]
+        return p
+    for i, a in enumerate(pts):
+        for b in pts[i + 1:]:
+            if bf.vincenty_km(*a, *b) <= 1.0:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    comps = bf.group(pts, find)
+    for c in comps.values():
+        lo = min(c)
+        for p in c:
+            assert got[p] == (lo[0], lo[1], len(c))
+    assert got[pairs[0]][2] == 2 and got[pairs[2]][2] == 1
