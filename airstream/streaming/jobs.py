@@ -143,7 +143,9 @@ def hourly_counts_job(envelopes: DataFrame, path: str, checkpoint: str, delay: s
     """Messages and dangerous readings per hour of envelope time, with a watermark.
 
     An hour is written once the watermark (latest time seen minus ``delay``)
-    passes its end; rows older than the watermark are dropped.
+    passes its end; rows older than the watermark are dropped.  As in Spark's
+    stateful operators generally, lateness is judged against the previous
+    micro-batch's watermark.
     """
     counts = (with_readings(envelopes).withWatermark("timestamp", delay)
               .groupBy(F.window("timestamp", "1 hour"))

@@ -150,3 +150,28 @@ def test_registered_streams_over_the_log(spark, small_tables):
     non_null = sum(1 for r in rows if r["value"] is not None)
     assert SP.csv_archive_stream(spark, small_tables).count() == non_null
     assert SP.document_store_stream(spark, small_tables).count() == non_null
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark, folder):
+    import datetime as dt
+    src = os.path.join(folder, "topic")
+    os.makedirs(src)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def write(name, hours, start):
+        t = _envelopes([READING] * len(hours), start)
+        t = t.set_column(5, "timestamp", pa.array([base + dt.timedelta(hours=h) for h in hours], pa.timestamp("us", tz="UTC")))
+        pq.write_table(t, os.path.join(src, name))
+    # Made-up arrivals: hours 0-5, then hour 8, then a row from hour 0.5 (far behind) and one from hour 9.
+    # Spark judges lateness by the watermark of the previous batch, so the late row comes third.
+    write("a.parquet", [0, 0, 1, 2, 3, 4, 5], 0)
+    write("b.parquet", [8], 7)
+    write("c.parquet", [0.5, 9], 8)
+    out = os.path.join(folder, "hours")
+    source = {"format": "parquet", "path": src, "maxFilesPerTrigger": 1}
+    J.await_all([J.hourly_counts_job(read_topic(spark, source, "air_quality"), out, os.path.join(folder, "ck"),
+                                     trigger="available_now")])
+    got = {r["hour"].hour: (r["messages"], r["dangerous"]) for r in spark.read.parquet(out).collect()}
+    assert got[0] == (2, 2)
+    assert all(got[h] == (1, 1) for h in range(1, 6))
+    assert 8 not in got
