@@ -45,3 +45,22 @@ def test_decode_count_and_gazetteer(spark):
     assert [(r["city_ord"], r["city"], r["city_lat"]) for r in g] == [(2, "B", 1.5)]
     parsed = json.loads('{"a": NaN}')
     assert math.isnan(parsed["a"])
+
+
+def test_standalone_and_reading_based_checks_agree(spark):
+    from airstream.functions import payload as P
+    good = b'{"location": [1.0, 2.0], "MQ-7": {"pollution_level": 7}, "MQ-135": {"pollution_level": NaN}}'
+    # Made-up payloads covering every quarantine reason.
+    cases = [(None, "null_value"), (b"", "empty"), (b'{"location": [1.0, \xff2.0]}', "bad_utf8"),
+             (b"ERR sensor timeout", "not_json"), (good[:40], "not_json"), (b'{"MQ-7": {"pollution_level": 1}}', "no_location"),
+             (good.replace(b"7}", b'"high"}'), "bad_mq7"), (good.replace(b', "MQ-135": {"pollution_level": NaN}', b""), "bad_mq135"),
+             (good, None)]
+    df = spark.createDataFrame([(v,) for v, _ in cases], "value binary")
+    out = P.with_reading(df).select(P.quarantine_reason("value").alias("a"),
+                                    P.reason_given_reading("value", "reading").alias("b"),
+                                    P.malformed("value").alias("m"),
+                                    P.malformed_given_reading("value", "reading").alias("n")).collect()
+    assert [r["a"] for r in out] == [c for _, c in cases]
+    assert [r["b"] for r in out] == [c for _, c in cases]
+    assert [r["m"] for r in out] == [r["n"] for r in out] == [c in ("null_value", "empty", "bad_utf8", "not_json")
+                                                              for _, c in cases]
