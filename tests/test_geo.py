@@ -263,3 +263,19 @@ def test_hotspots_dense_cluster_and_boundary_band(spark):
         for p in c:
             assert got[p] == (lo[0], lo[1], len(c))
     assert got[pairs[0]][2] == 2 and got[pairs[2]][2] == 1
+
+
+def test_tie_break_ignores_row_order_and_partitioning(spark):
+    from airstream.operators.geo import with_nearest_city
+    # Made-up places: two pairs at identical coordinates and a symmetric pair around the origin.
+    rows = [(5, "e2", 0.0, 1.0), (2, "e1", 0.0, 1.0), (9, "w", 0.0, -1.0), (7, "far", 3.0, 3.0)]
+    pts = spark.createDataFrame([(i, 0.0, 0.1 * (i % 3 - 1)) for i in range(30)], "id long, lat double, lon double")
+    results = []
+    for order, parts in ((rows, 1), (rows[::-1], 4), (sorted(rows, key=lambda r: r[1]), 7)):
+        cities = spark.createDataFrame(order, "city_ord int, city string, city_lat double, city_lon double").repartition(parts)
+        got = sorted((r["id"], r["city_ord"]) for r in with_nearest_city(pts.repartition(parts, "id"), cities, ["id"]).collect())
+        results.append(got)
+    assert results[0] == results[1] == results[2]
+    by_id = dict(results[0])
+    assert by_id[1] == 2  # at lon 0.0 east and west are equidistant: the smaller city_ord wins
+    assert by_id[2] == 2 and by_id[0] == 9  # east goes to the earlier of the duplicates
