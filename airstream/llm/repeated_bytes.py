@@ -59,25 +59,25 @@ def anchored_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.nda
     return first, np.diff(np.append(first, n)), anchor[first]
 
 
-def _hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _runs(length: int):
     digest = xxhash.xxh3_64_digest
-    joined = b"".join([digest(text[s:e]) for s, e in zip(starts.tolist(), ends.tolist())])
-    return pa.array(np.frombuffer(joined, ">i8").astype(np.int64))
-
+    shared = length - SPAN + 1
 
-def _runs(length: int):
     def of_batches(batches):
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py()
+            runs, cores, wholes = [], [], []
+            for text in batch.column(1).to_pylist():
                 first, starts, anchor = anchored_runs(text, length)
-                if len(first):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(doc_id, len(first)), pa.array(first), pa.array(starts.astype(np.int32)),
-                         pa.array((anchor - first).astype(np.int32)),
-                         _hashes(text, anchor, anchor + length - SPAN + 1),
-                         _hashes(text, first, first + starts + length - 1)],
-                        ["doc_id", "first", "starts", "lead", "core", "whole"])
+                runs.append((first, starts, anchor - first))
+                cores += [digest(text[a:a + shared]) for a in anchor.tolist()]
+                wholes += [digest(text[a:b]) for a, b in zip(first.tolist(), (first + starts + length - 1).tolist())]
+            if cores:
+                first, starts, lead = map(np.concatenate, zip(*runs))
+                doc_id = np.repeat(batch.column(0).to_numpy(), [len(r[0]) for r in runs])
+                hashes = [np.frombuffer(b"".join(h), np.int64) for h in (cores, wholes)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (doc_id, first, starts.astype(np.int32), lead.astype(np.int32), *hashes)],
+                    ["doc_id", "first", "starts", "lead", "core", "whole"])
     return of_batches
 
 

@@ -49,8 +49,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     digest = xxhash.xxh64_digest
     hashes = b"".join([digest(joined[s:e], SEED) for s, e in zip(starts, ends[last:])])
     bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
-    majority = 2 * np.add.reduce(bits, axis=0, dtype=np.int64) > len(bits)
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    # Eight one-byte counters to a machine word: sums of up to 255 rows cannot carry into the next counter.
+    words_of_bits = bits.view(np.uint64)
+    counts = sum(np.add.reduce(words_of_bits[i:i + 255], axis=0).view(np.uint8).astype(np.int64)
+                 for i in range(0, len(bits), 255))
+    return int.from_bytes(np.packbits(2 * counts > len(bits)).tobytes(), "big", signed=True)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
