@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -59,10 +60,16 @@ class TokenIds:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _token_ids(tokenizer_file: str) -> TokenIds:
+    """One per Python worker, so that its tasks share the remembered words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return TokenIds(tokenizer_file)
+
+
 def _windows(tokenizer_file: str, window: int):
     def of_batches(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = TokenIds(tokenizer_file)
+        ids_of = _token_ids(tokenizer_file)
         for batch in batches:
             sizes, full, rests = [], [], []
             for text in batch.column(1):
