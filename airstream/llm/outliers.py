@@ -124,7 +124,7 @@ def concentrated_estimates(vectors: DataFrame) -> DataFrame:
     estimate = written(_factored(start), "estimates")
     for _ in range(STEPS):
         far = _distances(vectors, estimate)
-        core = far.groupBy("pool").agg(F.percentile_approx("square", CORE_SHARE, 1000).alias("limit"))
+        core = written(far.groupBy("pool").agg(F.percentile_approx("square", CORE_SHARE, 1000).alias("limit")), "limits")
         nearest = far.join(core, "pool").where("square <= limit")
         moments = nearest.groupBy("pool").agg(
             *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(FEATURES)],
@@ -153,7 +153,8 @@ def judged(documents: DataFrame) -> DataFrame:
     vectors = written(_pooled(_vectors(statistics)), "vectors")
     far = _distances(vectors, concentrated_estimates(vectors))
     # The core is narrower than the whole; its scale is set so that the median distance is what it is for a normal law.
-    scale = far.groupBy("pool").agg(F.greatest(F.percentile_approx("square", 0.5, 1000) / MEDIAN_SQUARE, F.lit(1.0)).alias("scale"))
+    scale = written(far.groupBy("pool").agg(
+        F.greatest(F.percentile_approx("square", 0.5, 1000) / MEDIAN_SQUARE, F.lit(1.0)).alias("scale")), "scales")
     rejected = (far.join(scale, "pool").where(F.col("square") > LIMIT_SQUARE * F.col("scale"))
                 .select("doc_id").distinct().withColumn("outlier", F.lit(True)))
     return (statistics.join(rejected, "doc_id", "left")
