@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstream.schemas import JSON_OBJECT_CHECK, READING_CHECKED
+from airstream.schemas import JSON_OBJECT_CHECK, READING_CHECKED, READING_KINDS
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -33,16 +33,52 @@ def parse_reading(value: Column | str = "value") -> Column:
     unknown fields are ignored.
     """
     text = _col(value).cast("string")
-    checked = F.from_json(text, READING_CHECKED, _CORRUPT)
-    # A flagged text is either incomplete (all fields null) or complete with a
-    # wrongly typed field (the other fields stand); only flagged texts, which
-    # are rare, are parsed a second time to tell the two apart.
-    keep = checked["_corrupt"].isNull() | is_json_object(text)
-    return F.when(F.is_valid_utf8(text) & keep, checked.dropFields("_corrupt"))
+    checked = F.from_json(_wrapped(text), READING_CHECKED, _STRICT)
+    return F.when(F.is_valid_utf8(text) & _complete(checked, text), _typed(checked["v"], text))
+
+
+def _wrapped(text: Column) -> Column:
+    """The text as a field of an object: text after the first value then breaks the whole."""
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+
+def _complete(checked: Column, text: Column) -> Column:
+    """Whether a text parsed in its wrapping is one complete object.
+
+    A flagged text is either incomplete or has a wrongly typed field, whose
+    other fields stand.  One with two closing braces in a row might close the
+    wrapping itself.  Only these, which are rare, are parsed a second time.
+    """
+    doubtful = checked["_corrupt"].isNotNull() | text.rlike(r"\}\s*\}")
+    return (F.length(text) > 0) & (~doubtful | is_json_object(text))
+
+
+def _typed(reading: Column, text: Column) -> Column:
+    """The reading without values that the parser converted from another type.
+
+    It reads quoted NaN and infinities as numbers and any value as a text.
+    Texts that may hold such a value are parsed again for the kinds of their values.
+    """
+    kinds = F.from_json(text, READING_KINDS, _STRICT)
+
+    def quoted(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+    def number(name: str) -> Column:
+        return F.when(~quoted(kinds[name]["pollution_level"]), reading[name]["pollution_level"])
+
+    strict = F.when(reading.isNotNull(), F.struct(
+        F.when(~F.exists(kinds["location"], quoted), reading["location"]).alias("location"),
+        *[F.when(reading[name].isNotNull(), F.struct(number(name).alias("pollution_level"))).alias(name) for name in ("MQ-7", "MQ-135")],
+        F.when(quoted(kinds["nearest_city"]), reading["nearest_city"]).alias("nearest_city"),
+        F.when(~quoted(kinds["distance_to_city_km"]), reading["distance_to_city_km"]).alias("distance_to_city_km")))
+    converted = (text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+                 | text.rlike(r'"nearest_city"\s*:\s*[^"n\s]'))
+    return F.when(converted, strict).otherwise(reading)
 
 
 def with_reading(df: DataFrame, value: str = "value", name: str = "reading") -> DataFrame:
-    """Append the parsed reading as column ``name``; the payload is parsed once per row.
+    """Append the parsed reading as column ``name``; an ordinary payload is parsed once.
 
     The parse is its own projection (so generated code evaluates it once), the
     completeness check the next one, and the result passes through a one-row
@@ -50,16 +86,21 @@ def with_reading(df: DataFrame, value: str = "value", name: str = "reading") ->
     beneath it and evaluate the parse a second time.
     """
     text = F.col(value).cast("string")
-    parsed = df.withColumn("__checked", F.when(F.is_valid_utf8(text), F.from_json(text, READING_CHECKED, _CORRUPT)))
-    keep = F.col("__checked")["_corrupt"].isNull() | is_json_object(text)
-    checked = parsed.withColumn("__reading", F.when(keep, F.col("__checked").dropFields("_corrupt")))
+    parsed = df.withColumn("__checked", F.when(F.is_valid_utf8(text), F.from_json(_wrapped(text), READING_CHECKED, _STRICT)))
+    checked = parsed.withColumn("__reading", F.when(_complete(F.col("__checked"), text), _typed(F.col("__checked")["v"], text)))
     return checked.select(*df.columns, F.inline(F.array(F.struct(F.col("__reading").alias(name)))))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text holds one complete JSON object (NaN allowed)."""
+    """True when the text holds one complete JSON object and nothing else (NaN allowed).
+
+    No text can close both an object and an array around it, so being a single value in either settles it.
+    """
     text = _col(text)
-    return (F.length(text) > 0) & F.from_json(text, JSON_OBJECT_CHECK, _CORRUPT)["_corrupt"].isNull()
+    inside = F.from_json(_wrapped(text), JSON_OBJECT_CHECK, _STRICT)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<location: string>>", _STRICT)
+    return F.coalesce((F.length(text) > 0) & inside["_corrupt"].isNull() & inside["v"].isNotNull() & (F.size(listed) == 1),
+                      F.lit(False))
 
 
 def reading_fields(reading: Column | str = "reading") -> dict[str, Column]:

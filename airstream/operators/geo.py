@@ -95,8 +95,9 @@ def gazetteer_problems(gazetteer: DataFrame) -> DataFrame:
     an earlier entry's); duplicate_name (equal after trimming and case-folding).
     ``earlier_ord`` is the smallest matching earlier entry.
     """
+    # Case-folding: upper case merges letters that lower case keeps apart, such as sharp s and ss.
     trimmed = F.regexp_replace(F.col("city"), r"(?U)^\s+|\s+$", "")
-    g = gazetteer.select("city_ord", "city", "city_lat", "city_lon", F.lower(trimmed).alias("name_key"))
+    g = gazetteer.select("city_ord", "city", "city_lat", "city_lon", F.lower(F.replace(F.upper(trimmed), F.lit("\u1e9e"), F.lit("SS"))).alias("name_key"))
     nulls = g.where(F.col("city_lat").isNull() | F.col("city_lon").isNull()).select(
         "city_ord", F.lit("null_coordinate").alias("problem"), "city", F.lit(None).cast("int").alias("earlier_ord"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstream.functions import payload as P
-from airstream.functions.levels import dangerous
+from airstream.functions.levels import DANGER_MQ7, DANGER_MQ135, dangerous
 from airstream.schemas import TOPIC_READINGS
 
 RECORD_KEY = ["partition", "offset"]
@@ -38,7 +38,8 @@ def one_per_record(df: DataFrame, key: list[str] | None = None, partitions: int
 
 def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: bool = True,
                   extra: dict[str, Column] | None = None,
-                  derived: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+                  derived: dict[str, Column] | None = None, partitions: int | None = None,
+                  mq7_limit: float = DANGER_MQ7, mq135_limit: float = DANGER_MQ135) -> DataFrame:
     """Parse envelopes into flat readings.
 
     Columns: partition, offset, ts (envelope time), location, lat, lon, mq7,
@@ -47,7 +48,7 @@ def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: boo
     computed from the parsed ``reading`` struct and the raw ``value``.  With ``dedup`` there
     is one row per (partition, offset) of the topic; otherwise every row stays.
     ``partitions`` fixes the number of partitions of the de-duplicating
-    shuffle (see ``one_per_record``).
+    shuffle (see ``one_per_record``).  The limits decide which readings are ``dangerous``.
     """
     extra = extra or {}
     derived = derived or {}
@@ -60,7 +61,7 @@ def flat_readings(log: DataFrame, topic: str | None = TOPIC_READINGS, dedup: boo
     flat = parsed.select("partition", "offset", "ts",
                          *[fields[n].alias(n) for n in FLAT_FIELDS],
                          *extra.keys(), *derived.keys())
-    flat = flat.withColumn("dangerous", dangerous("mq7", "mq135"))
+    flat = flat.withColumn("dangerous", dangerous("mq7", "mq135", mq7_limit, mq135_limit))
     return one_per_record(flat, partitions=partitions) if dedup else flat
 
 

@@ -22,10 +22,6 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def _ucount(c):
-    return F.count(L.usable_level(c))
-
-
 def level_stats(readings: DataFrame, by: str = "nearest_city") -> DataFrame:
     """Count, mean, min, max and sample standard deviation of each level, NaN and null left out."""
     aggs = []
@@ -132,8 +128,9 @@ def level_histogram(readings: DataFrame, width: float = 5.0) -> DataFrame:
     w = F.lit(float(width))
     return (readings.select(F.explode(pairs).alias("p"))
             .where(lv.isNotNull() & ~F.isnan(lv))
-            # level - pmod(level, w) is floor(level / w) * w in double arithmetic
-            .select(F.col("p.sensor").alias("sensor"), (lv - F.pmod(lv, w)).alias("bucket_low"))
+            # A level beyond the range of floor's whole numbers is its own bucket, as it has no fraction.
+            .select(F.col("p.sensor").alias("sensor"),
+                    F.when(F.abs(lv / w) < F.lit(2.0 ** 62), F.floor(lv / w).cast("double") * w).otherwise(lv).alias("bucket_low"))
             .groupBy("sensor", "bucket_low").agg(F.count(F.lit(1)).alias("readings")))
 
 
@@ -177,14 +174,19 @@ def first_dangerous(readings: DataFrame) -> DataFrame:
 
 
 def grid_cells(readings: DataFrame, cells_per_degree: int = 10) -> DataFrame:
-    """Readings, dangerous readings and mean levels per grid cell of 1/cells_per_degree degrees."""
+    """Readings, dangerous readings and mean levels per grid cell of 1/cells_per_degree degrees.
+
+    NaN coordinates are left out.  Coordinates too large for a cell number,
+    infinite ones among them, fall into the outermost cell on their side.
+    """
     k = F.lit(float(cells_per_degree))
-    finite = ~F.isnan("lat") & ~F.isnan("lon") & (F.abs("lat") < F.lit(float("inf"))) \
-        & (F.abs("lon") < F.lit(float("inf")))
-    cells = readings.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & finite).withColumns({
-        "cell_lat": F.floor(F.col("lat") * k).cast("int"),
-        "cell_lon": F.floor(F.col("lon") * k).cast("int"),
-    })
+
+    def cell(degrees: str):
+        number = F.greatest(F.least(F.col(degrees) * k, F.lit(2.0 ** 31 - 1)), F.lit(-2.0 ** 31))
+        return F.floor(number).cast("int")
+
+    numbers = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
+    cells = readings.where(numbers).withColumns({"cell_lat": cell("lat"), "cell_lon": cell("lon")})
     return (cells.groupBy("cell_lat", "cell_lon")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("dangerous"), 1)).alias("dangerous"),

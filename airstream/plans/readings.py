@@ -133,32 +133,32 @@ def typed_readings(log: DataFrame) -> DataFrame:
 
 TYPED_COLUMNS = ["partition", "offset", "ts", "lat", "lon", "mq7", "mq135",
                  "nearest_city", "distance_km", "valid"]
+TYPED_SCHEMA = ("partition int, offset bigint, ts timestamp, lat double, lon double, mq7 double, mq135 double, "
+                "nearest_city string, distance_km double, valid boolean, raw string, day date")
 
 
 def write_typed_readings(log: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed table and the quarantine of invalid records (raw text kept).
 
-    Both tables are partitioned by UTC day.  The typed rows are cached for the
-    two writes, so the log is parsed once.
+    Both tables are partitioned by UTC day.  The log is parsed once: the first
+    write keeps the raw text of invalid records beside them, and the
+    quarantine is read from there.
     """
     # Rebalancing by day lets adaptive execution size the files of each day
     # partition: a large day is split over several tasks, small ones merged.
-    typed = typed_readings(log).withColumn("day", utc_day("ts")).hint("rebalance", "day").persist()
+    typed = typed_readings(log).withColumn("day", utc_day("ts")).hint("rebalance", "day")
     table, quarantine = f"{out_dir}/readings", f"{out_dir}/quarantine"
-    try:
-        typed.select(*TYPED_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(table)
-        (typed.where(~F.col("valid"))
-         .select("partition", "offset", "ts", "raw", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(quarantine))
-    finally:
-        typed.unpersist()
+    typed.select(*TYPED_COLUMNS, "raw", "day").write.mode("overwrite").partitionBy("day").parquet(table)
+    (log.sparkSession.read.schema(TYPED_SCHEMA).parquet(table).where("not valid")
+     .select("partition", "offset", "ts", "raw", "day")
+     .write.mode("overwrite").partitionBy("day").parquet(quarantine))
     return table, quarantine
 
 
 def readings_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed readings table and its quarantine; return the table as written."""
     table, _ = write_typed_readings(read_log(spark, tables_dir), run_folder(spark, "readings_typed_table"))
-    return spark.read.parquet(table).select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_SCHEMA).parquet(table).select(*TYPED_COLUMNS)
 
 
 def quarantined_payloads(log: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from airstream.sources.archive import document_sink, read_csv_archive
 from airstream.sources.tables import LOG, table_path
 from airstream.sources.topic import read_topic
 from airstream.streaming import jobs as J
+from airstream.streaming.batches import row_count_writer
 
 CATCH_UP = "available_now"
 
@@ -29,16 +30,16 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, log_source(tables_dir), TOPIC_READINGS)
 
 
-def _batch_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.withColumn("batch_id", F.col("batch_id").cast("long")).select(*columns)
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job wrote; no files are no rows."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def micro_batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per micro-batch of the topic stream, one row per batch."""
     run = run_folder(spark, "batch_counts")
     J.await_all([J.batch_counts_job(_stream(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint", CATCH_UP)])
-    return _batch_table(spark, f"{run}/counts", ["batch_id", "row_count"])
+    return _written(spark, f"{run}/counts", "batch_id long, row_count long")
 
 
 def running_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,13 +68,13 @@ def _run_dangerous(spark: SparkSession, tables_dir: str) -> str:
 def dangerous_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main job: dangerous readings published keyed by location; returns the published rows."""
     run = _run_dangerous(spark, tables_dir)
-    return spark.read.parquet(f"{run}/topic").select("key", "value")
+    return _written(spark, f"{run}/topic", "key string, value string")
 
 
 def dangerous_locations_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main job's per-batch distinct dangerous locations."""
     run = _run_dangerous(spark, tables_dir)
-    return _batch_table(spark, f"{run}/locations", ["batch_id", "location"])
+    return _written(spark, f"{run}/locations", "batch_id long, location array<double>")
 
 
 def danger_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def danger_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "alerts")
     sink = {"format": "parquet", "path": f"{run}/topic"}
     J.await_all([J.alerts_job(_stream(spark, tables_dir), sink, f"{run}/checkpoint", trigger=CATCH_UP)])
-    return spark.read.parquet(f"{run}/topic").select("value")
+    return _written(spark, f"{run}/topic", "value string")
 
 
 def csv_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def fan_out_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four branches with independent progress over one topic; messages each branch consumed."""
     run = run_folder(spark, "fan_out")
     branches = [
-        J.Branch("batch_counts", [J.row_count_writer_for(f"{run}/counts")]),
+        J.Branch("batch_counts", [row_count_writer(f"{run}/counts")]),
         J.Branch("dangerous", J.dangerous_writers({"format": "parquet", "path": f"{run}/topic"},
                                                   f"{run}/locations"), parsed=True),
         J.Branch("csv_archive", [J.csv_writer(f"{run}/archive")]),
@@ -125,4 +126,4 @@ def watermarked_hourly_counts_stream(spark: SparkSession, tables_dir: str) -> Da
     run = run_folder(spark, "hourly_counts")
     J.await_all([J.hourly_counts_job(_stream(spark, tables_dir), f"{run}/hours", f"{run}/checkpoint",
                                      trigger=CATCH_UP)])
-    return spark.read.parquet(f"{run}/hours")
+    return _written(spark, f"{run}/hours", "hour timestamp, messages long, dangerous long")

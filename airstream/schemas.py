@@ -14,13 +14,23 @@ READING = T.StructType([
     T.StructField("distance_to_city_km", T.DoubleType(), True),
 ])
 
-# The reading plus the parser's corrupt-record column, set when a text is not
-# one complete JSON object or a field has the wrong type.
-READING_CHECKED = T.StructType(READING.fields + [T.StructField("_corrupt", T.StringType(), True)])
+# A reading wrapped in an object, plus the parser's corrupt-record column, set
+# when the text is not one JSON object or a field has the wrong type.
+READING_CHECKED = T.StructType([T.StructField("v", READING, True), T.StructField("_corrupt", T.StringType(), True)])
 
-# A schema with nothing but the corrupt-record column: parsing with it tells
-# whether a text is one complete JSON object, independent of field types.
-JSON_OBJECT_CHECK = T.StructType([T.StructField("_corrupt", T.StringType(), True)])
+# The same for any object, whatever its fields hold.
+JSON_OBJECT_CHECK = T.StructType([T.StructField("v", T.StructType([T.StructField("\0", T.StringType(), True)]), True),
+                                  T.StructField("_corrupt", T.StringType(), True)])
+
+# The reading's values as they stand in the text, to tell texts from numbers.
+LEVEL_KIND = T.StructType([T.StructField("pollution_level", T.VariantType(), True)])
+READING_KINDS = T.StructType([
+    T.StructField("location", T.ArrayType(T.VariantType()), True),
+    T.StructField("MQ-7", LEVEL_KIND, True),
+    T.StructField("MQ-135", LEVEL_KIND, True),
+    T.StructField("nearest_city", T.VariantType(), True),
+    T.StructField("distance_to_city_km", T.VariantType(), True),
+])
 
 # The topic envelope, as a Kafka source delivers it.
 ENVELOPE = T.StructType([

@@ -2,7 +2,7 @@
 
 ``per_batch`` runs several batch writers on each micro-batch; the batch is
 cached when more than one writer reads it.  Writers that keep per-batch
-tables overwrite only their batch's partition, so a batch that is re-run
+tables overwrite only their query's partition of the batch, so a batch that is re-run
 after a failure replaces its rows instead of adding them.
 """
 
@@ -49,10 +49,15 @@ def per_batch(stream: DataFrame, writers: list[BatchWriter], checkpoint: str,
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                           options: dict | None = None) -> None:
-    """Write rows under ``batch_id=<id>`` of a folder, replacing only that partition."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write rows under ``query_id=<id>/batch_id=<id>`` of a folder, replacing only that partition.
+
+    The query's id lives in its checkpoint: a restarted query goes on with its
+    own partitions, and one with a new checkpoint adds to what others wrote.
+    """
+    query_id = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    (df.withColumns({"query_id": F.lit(query_id), "batch_id": F.lit(batch_id).cast("long")})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**(options or {})).partitionBy("batch_id").format(fmt).save(path))
+     .options(**(options or {})).partitionBy("query_id", "batch_id").format(fmt).save(path))
 
 
 def row_count_writer(path: str) -> BatchWriter:

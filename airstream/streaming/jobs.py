@@ -9,14 +9,14 @@ outputs exactly-once; Kafka and MongoDB outputs are at-least-once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstream.functions.levels import dangerous
-from airstream.functions.payload import parse_reading, with_reading
+from airstream.functions.levels import DANGER_MQ7, DANGER_MQ135, dangerous
+from airstream.functions.payload import with_reading
 from airstream.operators.publish import alert_json, keyed_by_location
 from airstream.schemas import TOPIC_ALERTS, TOPIC_DANGEROUS
 from airstream.sources.archive import CSV_OPTIONS, archive_rows, documents
@@ -27,13 +27,13 @@ from airstream.streaming.batches import (BatchWriter, apply_trigger, distinct_lo
 DEFAULT_ALERT = "Dangerous emissions detected"
 
 
-def with_readings(envelopes: DataFrame) -> DataFrame:
-    """Envelopes with the parsed ``reading``, its ``location`` and a ``dangerous`` flag."""
+def with_readings(envelopes: DataFrame, mq7_limit: float = DANGER_MQ7, mq135_limit: float = DANGER_MQ135) -> DataFrame:
+    """Envelopes with the parsed ``reading``, its ``location`` and a ``dangerous`` flag under the given limits."""
     r = with_reading(envelopes)
     return r.withColumns({
         "location": F.col("reading")["location"],
         "dangerous": dangerous(F.col("reading")["MQ-7"]["pollution_level"],
-                               F.col("reading")["MQ-135"]["pollution_level"]),
+                               F.col("reading")["MQ-135"]["pollution_level"], mq7_limit, mq135_limit),
     })
 
 
@@ -63,17 +63,19 @@ def dangerous_writers(topic_sink: dict, locations_path: str | None,
 
 
 def dangerous_readings_job(envelopes: DataFrame, topic_sink: dict, locations_path: str | None,
-                           checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+                           checkpoint: str, trigger: str | None = None, mq7_limit: float = DANGER_MQ7,
+                           mq135_limit: float = DANGER_MQ135) -> StreamingQuery:
     """The main job: parse readings, keep dangerous ones, publish them keyed by location
     and record the distinct dangerous locations of every micro-batch."""
-    return per_batch(with_readings(envelopes), dangerous_writers(topic_sink, locations_path),
+    return per_batch(with_readings(envelopes, mq7_limit, mq135_limit), dangerous_writers(topic_sink, locations_path),
                      checkpoint, trigger)
 
 
 def alerts_job(envelopes: DataFrame, sink: dict, checkpoint: str, message: str | Column = DEFAULT_ALERT,
-               trigger: str | None = None, topic: str = TOPIC_ALERTS) -> StreamingQuery:
+               trigger: str | None = None, topic: str = TOPIC_ALERTS, mq7_limit: float = DANGER_MQ7,
+               mq135_limit: float = DANGER_MQ135) -> StreamingQuery:
     """One unkeyed ``{"message": ...}`` per dangerous reading, published from the executors."""
-    alerts = with_readings(envelopes).where(F.col("dangerous")).select(alert_json(message).alias("value"))
+    alerts = with_readings(envelopes, mq7_limit, mq135_limit).where(F.col("dangerous")).select(alert_json(message).alias("value"))
     return per_batch(alerts, [topic_writer(topic, sink, lambda b: b)], checkpoint, trigger)
 
 
@@ -83,11 +85,6 @@ def batch_counts_job(envelopes: DataFrame, path: str, checkpoint: str,
     return per_batch(envelopes, [row_count_writer(path)], checkpoint, trigger)
 
 
-def row_count_writer_for(path: str) -> BatchWriter:
-    """Record ``batch_id, row_count`` for every batch (see ``batch_counts_job``)."""
-    return row_count_writer(path)
-
-
 def csv_writer(path: str) -> BatchWriter:
     return lambda batch, batch_id: write_batch_partition(archive_rows(batch), path, batch_id, "csv", CSV_OPTIONS)
 
@@ -131,7 +128,7 @@ def running_count_job(envelopes: DataFrame, table: str, checkpoint: str,
 def running_count_by_city_job(envelopes: DataFrame, table: str, checkpoint: str,
                               trigger: str | None = None) -> StreamingQuery:
     """A running message count per claimed city (malformed messages in the null group)."""
-    counts = (envelopes.select(parse_reading("value")["nearest_city"].alias("nearest_city"))
+    counts = (with_reading(envelopes).select(F.col("reading")["nearest_city"].alias("nearest_city"))
               .groupBy("nearest_city").agg(F.count(F.lit(1)).alias("message_count")))
     w = (counts.writeStream.outputMode("complete").foreachBatch(table_writer(table))
          .option("checkpointLocation", checkpoint))
@@ -163,7 +160,6 @@ class Branch:
     name: str
     writers: list[BatchWriter]
     parsed: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 def fan_out(envelope_stream, branches: list[Branch], checkpoint_root: str, seen_path: str | None = None,
@@ -188,10 +184,12 @@ def fan_out(envelope_stream, branches: list[Branch], checkpoint_root: str, seen_
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
+    """Wait for every query; as soon as one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
+        while running:
+            # Waiting on one query alone would miss the failure of another.
+            running = [q for q in running if not q.awaitTermination(1)]
     except Exception:
         for q in queries:
             if q.isActive:

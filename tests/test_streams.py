@@ -27,7 +27,7 @@ def _envelopes(values, start):
     return pa.table({
         "key": pa.array([None] * len(values), pa.binary()),
         "value": pa.array([None if v is None else v.encode("utf-8") if isinstance(v, str) else v for v in values], pa.binary()),
-        "topic": pa.array(["air_quality"] * len(values)),
+        "topic": pa.array(["air_quality"] * len(values), pa.string()),
         "partition": pa.array([0] * len(values), pa.int32()),
         "offset": pa.array(range(start, start + len(values)), pa.int64()),
         "timestamp": pa.array([base + dt.timedelta(minutes=start + i) for i in range(len(values))], pa.timestamp("us", tz="UTC")),
@@ -175,3 +175,40 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, folder):
     assert got[0] == (2, 2)
     assert all(got[h] == (1, 1) for h in range(1, 6))
     assert 8 not in got
+
+
+def test_jobs_with_own_checkpoints_add_to_one_folder(spark, folder):
+    src = os.path.join(folder, "topic")
+    os.makedirs(src)
+    _add_file(src, "a.parquet", ["x", "y", "z"], 0)
+    archive = os.path.join(folder, "archive")
+    for job in ("first", "second"):
+        J.await_all([J.csv_archive_job(read_topic(spark, {"format": "parquet", "path": src}, "air_quality"), archive,
+                                       os.path.join(folder, job), "available_now")])
+    assert sorted(r["Mensaje"] for r in read_csv_archive(spark, archive).collect()) == ["x", "x", "y", "y", "z", "z"]
+
+
+def test_a_failing_branch_stops_the_others(spark, folder):
+    src = os.path.join(folder, "topic")
+    os.makedirs(src)
+    _add_file(src, "a.parquet", [READING], 0)
+
+    def fail(batch, batch_id):
+        raise ValueError("made up failure of a branch")
+    branches = [J.Branch("good", [J.csv_writer(os.path.join(folder, "archive"))]), J.Branch("bad", [fail])]
+    queries = J.fan_out(lambda: read_topic(spark, {"format": "parquet", "path": src}, "air_quality"), branches,
+                        os.path.join(folder, "ck"), trigger="1 second")
+    with pytest.raises(Exception, match="made up failure"):
+        J.await_all(queries)
+    assert not any(q.isActive for q in queries)
+
+
+def test_no_dangerous_readings_give_empty_results(spark, folder):
+    from airstream.plans.readings import readings_typed_table
+    for name, payloads in (("calm", [READING.replace("101.5", "1.0"), None]), ("empty", [])):
+        tables = os.path.join(folder, name)
+        os.makedirs(tables)
+        _add_file(tables, "air_quality_log.parquet", payloads, 0)
+        for query in (SP.dangerous_readings_stream, SP.dangerous_locations_per_batch, SP.danger_alerts_stream):
+            assert query(spark, tables).collect() == [], (name, query)
+        assert readings_typed_table(spark, tables).count() == len(payloads)
