@@ -8,8 +8,8 @@ computation stays inside whole-stage generated code (no Python, no
 higher-order functions).  Repeated terms within an iteration are computed
 once by the generated code's common-subexpression elimination.
 
-Where the iteration has not settled after the last step - which happens only
-for nearly antipodal points - the distance is null.
+Nearly antipodal points that have not settled by then go on in a loop; where
+the iteration does not converge at all, the distance is null.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ WGS84_F = 1 / 298.257223563
 WGS84_B_KM = WGS84_A_KM * (1 - WGS84_F)
 
 ITERATIONS = 10
+LATE_ITERATIONS = 2000
 CONVERGED_RAD = 1e-10
 
 _P = "__geo_"
@@ -34,6 +35,24 @@ def _num(x: float) -> str:
     return f"CAST({x!r} AS DOUBLE)"
 
 
+def _late_step(su1: str, cu1: str, su2: str, cu2: str, big_l: str) -> str:
+    """One iteration over a struct ``s`` of the current values, unless it has settled; SQL text."""
+    f = WGS84_F
+    spherical = (f"NAMED_STRUCT('lam', s.lam, 'ss', SQRT(POW({cu2} * SIN(s.lam), 2) + "
+                 f"POW({cu1} * {su2} - {su1} * {cu2} * COS(s.lam), 2)), 'cs', {su1} * {su2} + {cu1} * {cu2} * COS(s.lam))")
+    azimuth = ("NAMED_STRUCT('lam', p.lam, 'ss', p.ss, 'cs', p.cs, 'sa', "
+               f"CASE WHEN p.ss = 0 THEN 0D ELSE {cu1} * {cu2} * SIN(p.lam) / p.ss END)")
+    middle = ("NAMED_STRUCT('lam', q.lam, 'ss', q.ss, 'cs', q.cs, 'sa', q.sa, 'c2a', 1D - q.sa * q.sa, 'c2sm', "
+              f"CASE WHEN q.sa * q.sa = 1 THEN 0D ELSE q.cs - 2D * {su1} * {su2} / (1D - q.sa * q.sa) END, 'c', "
+              f"{_num(f / 16)} * (1D - q.sa * q.sa) * (4D + {_num(f)} * (4D - 3D * (1D - q.sa * q.sa))))")
+    following = (f"NAMED_STRUCT('lam', {big_l} + (1D - r.c) * {_num(f)} * r.sa * (ATAN2(r.ss, r.cs) + r.c * r.ss * "
+                 "(r.c2sm + r.c * r.cs * (-1D + 2D * r.c2sm * r.c2sm))), 'prev', r.lam, 'ss', r.ss, 'cs', r.cs, "
+                 "'sigma', ATAN2(r.ss, r.cs), 'c2a', r.c2a, 'c2sm', r.c2sm)")
+    # Each one-element array binds a struct, so that no term is written out more than once.
+    return (f"CASE WHEN ABS(s.lam - s.prev) <= {_num(CONVERGED_RAD)} THEN s ELSE TRANSFORM(TRANSFORM(TRANSFORM("
+            f"ARRAY({spherical}), p -> {azimuth}), q -> {middle}), r -> {following})[0] END")
+
+
 def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                      out: str = "km", iterations: int = ITERATIONS) -> DataFrame:
     """Add column ``out``: geodesic distance in km between two points in degrees.
@@ -84,6 +103,11 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
         lam_next = (f"{big_l} + (1D - {big_c}) * {_num(f)} * {sa} * ({sigma} + {big_c} * {ss} * "
                     f"({c2sm} + {big_c} * {cs} * (-1D + 2D * POW({c2sm}, 2))))")
         d = stage(d, {"lam": lam_next, "sigma": sigma, "c2a": c2a, "c2sm": c2sm})
+    # Nearly antipodal pairs settle slowly; only they go on, in a loop.
+    start = ", ".join(f"'{k}', {v(k)}" for k in ("lam", "prev", "ss", "cs", "sigma", "c2a", "c2sm"))
+    d = stage(d, {"late": f"CASE WHEN ABS({v('lam')} - {v('prev')}) > {_num(CONVERGED_RAD)} THEN "
+                          f"AGGREGATE(SEQUENCE(1, {LATE_ITERATIONS}), NAMED_STRUCT({start}), (s, i) -> {_late_step(su1, cu1, su2, cu2, big_l)}) END"})
+    d = stage(d, {k: f"COALESCE({v('late')}.{k}, {v(k)})" for k in ("lam", "prev", "ss", "cs", "sigma", "c2a", "c2sm")})
     d = stage(d, {"usq": f"{v('c2a')} * {_num((a * a - b * b) / (b * b))}"})
     u = v("usq")
     d = stage(d, {"A": f"1D + {u} / 16384D * (4096D + {u} * (-768D + {u} * (320D - 175D * {u})))",

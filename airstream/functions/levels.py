@@ -23,12 +23,12 @@ def _col(c):
 
 
 def dangerous(mq7: Column | str = "mq7", mq135: Column | str = "mq135",
-              mq7_limit: float = DANGER_MQ7, mq135_limit: float = DANGER_MQ135) -> Column:
+              mq7_limit: float | Column = DANGER_MQ7, mq135_limit: float | Column = DANGER_MQ135) -> Column:
     """True when both levels exceed their limits, false otherwise (never null).
 
     Spark orders NaN above every number, so a NaN level counts as above.
     """
-    return F.coalesce((_col(mq7) > F.lit(mq7_limit)) & (_col(mq135) > F.lit(mq135_limit)),
+    return F.coalesce((_col(mq7) > mq7_limit) & (_col(mq135) > mq135_limit),
                       F.lit(False))
 
 

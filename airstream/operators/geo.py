@@ -1,23 +1,27 @@
 """Matching positions to the gazetteer.
 
-The gazetteer is a small dimension table.  Its size is checked before it is
-broadcast (``MAX_BROADCAST_PLACES``), so every point is paired with every
-place inside its own task: a broadcast nested-loop join, then the geodesic in
-generated code, then the minimum per point.  Points are hash-partitioned by
-their key before they are de-duplicated, so de-duplication, pairing and the
-minimum share one shuffle.
+Each position is measured only against the places that could be nearest to it.
+They are found per grid cell: a place is out of the question for a cell when
+another is nearer than it could ever be, given the cell's extent.  Coarse cells
+are narrowed first and hand their candidates to the finer cells inside them, so
+a gazetteer of any size is compared with a few hundred coarse cells only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstream.functions.geodesic import valid_position, with_geodesic_km
+from airstream.session import written
 
-# Largest gazetteer that is broadcast to every task (rows).  Each entry is a
-# few dozen bytes, so this bounds the broadcast to a few megabytes.
-MAX_BROADCAST_PLACES = 50_000
+# Cell sizes in tenths of a degree, coarse to fine.
+CELL_TENTHS = (100, 10, 1)
+# Kilometres from a one-degree cell's centre to its farthest point, at most.
+CELL_REACH_KM = 79.0
+MEAN_RADIUS_KM = 6371.0088
+# Ellipsoidal distances are 0.9944 to 1.0045 times those on the mean sphere.
+ELLIPSOID_RATIO = 1.0045 / 0.9944
 
 
 def places(gazetteer: DataFrame) -> DataFrame:
@@ -26,37 +30,64 @@ def places(gazetteer: DataFrame) -> DataFrame:
             .select("city_ord", "city", "city_lat", "city_lon"))
 
 
-def checked_broadcast(cities: DataFrame, limit: int = MAX_BROADCAST_PLACES) -> DataFrame:
-    """``F.broadcast(cities)`` after checking that the table is within the broadcast bound."""
-    n = cities.count()
-    if n > limit:
-        raise ValueError(f"gazetteer has {n} usable entries; more than {limit} cannot be broadcast")
-    return F.broadcast(cities)
-
-
-def with_nearest_city(points: DataFrame, cities: DataFrame, key: list[str], lat: str = "lat",
-                      lon: str = "lon", valid: Column | None = None) -> DataFrame:
-    """Add city_ord, city and km of the nearest place to every row of ``points``.
-
-    ``key`` must identify a row.  Ties in distance go to the smaller city_ord.
-    Rows whose position is not ``valid`` (default: finite, latitude within
-    [-90, 90]) keep null city_ord, city and km.  Only the key and the position
-    are paired with every place of the broadcast gazetteer (inside each
-    task); the best place per key is then joined back to the rows.  When
-    ``points`` is hash-partitioned by ``key`` (see ``partitioned_by``), the
-    minimum and the join reuse that partitioning: no further shuffle.
+def sphere_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance on the mean sphere."""
+    a = (F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
+         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2))
+    return F.lit(2 * MEAN_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def _cell(tenths: int) -> list[Column]:
+    """Grid cell of ``lat`` and ``lon``, in cells of so many tenths of a degree."""
+    east = F.pmod(F.col("lon") + 180, F.lit(360.0))
+    return [F.floor(F.floor(F.col("lat") * 10) / tenths).alias("row"), F.floor(F.floor(east * 10) / tenths).alias("column")]
+
+
+def candidate_places(positions: DataFrame, cities: DataFrame) -> DataFrame:
+    """For every finest cell (row, column) with positions, the places that may be nearest to some point of it."""
+    candidates = None
+    for tenths in CELL_TENTHS:
+        cells = positions.select(*_cell(tenths)).distinct()
+        if candidates is None:
+            # At most a few hundred coarse cells cover the earth.
+            pairs = cells.join(cities, F.lit(True))
+        else:
+            inner = cells.withColumns({"outer_row": F.floor(F.col("row") / 10), "outer_column": F.floor(F.col("column") / 10)})
+            outer = candidates.withColumnsRenamed({"row": "outer_row", "column": "outer_column"})
+            pairs = inner.join(outer, ["outer_row", "outer_column"]).drop("outer_row", "outer_column")
+        size, reach = tenths / 10, CELL_REACH_KM * tenths / 10
+        km = sphere_km((F.col("row") + 0.5) * size, (F.col("column") + 0.5) * size - 180, F.col("city_lat"), F.col("city_lon"))
+        measured = pairs.withColumn("km", km)
+        nearest = F.min("km").over(Window.partitionBy("row", "column"))
+        candidates = (measured.withColumn("nearest", nearest)
+                      .where(F.col("km") - reach <= (F.col("nearest") + reach) * ELLIPSOID_RATIO).drop("km", "nearest"))
+    return candidates
+
+
+def nearest_places(positions: DataFrame, cities: DataFrame) -> DataFrame:
+    """The nearest place of every distinct position (lat, lon): city_ord, city and km, ties to the smaller city_ord."""
+    finest = CELL_TENTHS[-1]
+    candidates = written(candidate_places(positions, cities), "candidate_places")
+    pairs = positions.select("lat", "lon", *_cell(finest)).join(candidates, ["row", "column"])
+    measured = with_geodesic_km(pairs, "lat", "lon", "city_lat", "city_lon", "km").where(F.col("km").isNotNull())
+    return (measured.groupBy("lat", "lon").agg(F.min(F.struct("km", "city_ord", "city")).alias("best"))
+            .select("lat", "lon", "best.city_ord", "best.city", "best.km"))
+
+
+def with_nearest_city(points: DataFrame, cities: DataFrame, valid: Column | None = None) -> DataFrame:
+    """Add city_ord, city and km of the nearest place to every row of ``points``, by its ``lat`` and ``lon``.
+
+    Ties in distance go to the smaller city_ord.  Rows whose position is not
+    ``valid`` (default: finite, latitude within [-90, 90]) keep null city_ord,
+    city and km.  ``points`` is computed once and written; each distinct
+    position is matched once, however many rows share it.
     """
-    ok = valid if valid is not None else valid_position(lat, lon, check_lon=False)
-    places_b = checked_broadcast(cities)
-    slim = points.select(*key, F.when(ok, F.col(lat)).alias("__la"), F.when(ok, F.col(lon)).alias("__lo"))
-    pairs = slim.join(places_b.select("city_ord", "city_lat", "city_lon"), F.lit(True), "left")
-    pairs = with_geodesic_km(pairs, "__la", "__lo", "city_lat", "city_lon", "__km")
-    best = (pairs.groupBy(*key)
-            .agg(F.min(F.when(F.col("__km").isNotNull(), F.struct("__km", "city_ord"))).alias("__best"))
-            .select(*key, F.col("__best.city_ord").alias("city_ord"), F.col("__best.__km").alias("km")))
-    names = F.broadcast(cities.select(F.col("city_ord").alias("__ord"), "city"))
-    best = best.join(names, F.col("city_ord") == F.col("__ord"), "left").drop("__ord")
-    return points.join(best, key, "left").select(*points.columns, "city_ord", "city", "km")
+    ok = valid if valid is not None else valid_position("lat", "lon", check_lon=False)
+    points = written(points.withColumn("__ok", ok), "points")
+    positions = written(points.where("__ok").select("lat", "lon").distinct(), "positions")
+    best = nearest_places(positions, cities).withColumn("__ok", F.lit(True))
+    return points.join(best, ["lat", "lon", "__ok"], "left").select(
+        *[c for c in points.columns if c != "__ok"], "city_ord", "city", "km")
 
 
 def partitioned_by(df: DataFrame, key: list[str]) -> DataFrame:
@@ -73,15 +104,14 @@ def partitioned_by(df: DataFrame, key: list[str]) -> DataFrame:
 
 def distances(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Every point paired with every place, with the geodesic distance in km."""
-    pairs = points.join(checked_broadcast(cities), F.lit(True), "inner")
-    return with_geodesic_km(pairs, lat, lon, "city_lat", "city_lon", "km")
+    return with_geodesic_km(points.join(cities, F.lit(True)), lat, lon, "city_lat", "city_lon", "km")
 
 
 def place_pairs(cities: DataFrame) -> DataFrame:
     """Every unordered pair of distinct places (ord_a < ord_b) with their distance."""
     a = cities.select(F.col("city_ord").alias("ord_a"), F.col("city").alias("city_a"),
                       F.col("city_lat").alias("lat_a"), F.col("city_lon").alias("lon_a"))
-    b = checked_broadcast(cities).select(F.col("city_ord").alias("ord_b"), F.col("city").alias("city_b"),
+    b = cities.select(F.col("city_ord").alias("ord_b"), F.col("city").alias("city_b"),
                                          F.col("city_lat").alias("lat_b"), F.col("city_lon").alias("lon_b"))
     pairs = a.join(b, F.col("ord_a") < F.col("ord_b"))
     return with_geodesic_km(pairs, "lat_a", "lon_a", "lat_b", "lon_b", "km").select(

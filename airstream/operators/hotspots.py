@@ -3,16 +3,17 @@
 Two locations are neighbours when their WGS-84 geodesic distance is at most
 one kilometre.  Dense areas are handled without forming all pairs:
 
-* Locations fall into fine cells of 0.005 x 0.005 degrees.  A cell is at most
-  0.5585 km tall and 0.557 km wide at any latitude (diagonal below 0.79 km),
+* Locations fall into fine cells 0.005 degrees tall, with fewer around the
+  earth toward the poles.  A cell is at most 0.5585 km tall and 0.557 km wide
+  at any latitude (diagonal below 0.79 km),
   so all locations of a cell are neighbours: a cell is one vertex, named by
   its smallest location, and no pair inside it is formed.
 * For short distances the ellipsoidal distance lies within [0.9944, 1.0045]
   times the great-circle distance on the mean sphere (the range of the
   meridional and prime-vertical radii).  A spherical distance of at most
   0.99 km therefore proves neighbours, and one above 1.01 km rules them out.
-* Each location probes the cells within reach in one half-plane of offsets
-  (a link found from either side serves both).  A left-semi join with the
+* Each location probes the cells within reach in its own row and those north
+  of it (a link found from either side serves both).  A left-semi join with the
   cheap spherical test links its cell to every probed cell holding a
   definite neighbour; the join stops at the first hit and emits no pairs.
 * Only probes toward cells not yet linked, and only pairs in the uncertain
@@ -35,26 +36,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstream.functions.geodesic import with_geodesic_km
+from airstream.operators.geo import MEAN_RADIUS_KM, sphere_km
 from airstream.session import run_folder
 
 log = logging.getLogger(__name__)
 
 # Fine cells, in degrees; every pair of locations inside one is a neighbour pair.
 CELL_DEG = 0.005
-# Kilometres per degree: least along a meridian, greatest along the equator.
+# Kilometres per degree of latitude, at least.
 MIN_KM_PER_DEG_LAT = 110.574
-MAX_KM_PER_DEG_LON = 111.3195
-MEAN_RADIUS_KM = 6371.0088
+# A little more than one kilometre as an angle at the earth's centre.
+REACH_RAD = 1.02 / MEAN_RADIUS_KM
 # Spherical distances that settle the one-kilometre test either way.
 SURE_NEAR_KM = 0.99
 SURE_FAR_KM = 1.01
 
 
-def _haversine(lat1, lon1, lat2, lon2):
-    dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * MEAN_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+def _columns(row):
+    """Cells around the earth in a row of latitude, so that none is wider than CELL_DEG at the equator."""
+    edge = F.greatest(F.least(F.abs(row), F.abs(row + 1)) * F.lit(CELL_DEG), F.lit(0.0))
+    return F.greatest(F.ceil(F.lit(360.0 / CELL_DEG) * F.cos(F.radians(F.least(edge, F.lit(90.0))))), F.lit(1))
+
+
+def _with_cells(locations: DataFrame) -> DataFrame:
+    """(lat, lon) with its cell: row ci and column cj, the last column meeting the first at longitude 180."""
+    row = F.floor(F.col("lat") / CELL_DEG)
+    rows = locations.select("lat", "lon", row.alias("ci"), _columns(row).alias("n"))
+    column = F.floor((F.col("lon") + 180.0) / 360.0 * F.col("n"))
+    return rows.select("lat", "lon", "ci", F.pmod(column, F.col("n")).alias("cj"))
 
 
 def cell_links(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,30 +73,27 @@ def cell_links(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     is the cell's smallest location, and links ``(lat, lon, lat2, lon2)``
     between the smallest locations of linked cells.
     """
-    extreme = locations.agg(F.max(F.abs("lat")).alias("m")).collect()[0]["m"]
-    if extreme is None:
-        extreme = 0.0
-    edge = min(89.9, extreme + CELL_DEG)
-    reach_i = int(math.floor(1.0 / (CELL_DEG * MIN_KM_PER_DEG_LAT))) + 1
-    reach_j = int(math.floor(1.0 / (CELL_DEG * MAX_KM_PER_DEG_LON * math.cos(math.radians(edge))))) + 1
-    wraps = int(round(360.0 / CELL_DEG))
-    pts = locations.select("lat", "lon", F.floor(F.col("lat") / CELL_DEG).alias("ci"),
-                           F.floor((F.col("lon") + 180.0) / CELL_DEG).alias("cj"))
+    reach = int(math.floor(1.0 / (CELL_DEG * MIN_KM_PER_DEG_LAT))) + 1
+    pts = _with_cells(locations)
     cells = pts.groupBy("ci", "cj").agg(F.min(F.struct("lat", "lon")).alias("rep"),
                                         F.count(F.lit(1)).alias("n"))
     cells = cells.select("ci", "cj", F.col("rep.lat").alias("lat"), F.col("rep.lon").alias("lon"), "n")
-    shifts = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
-                       for di in range(-reach_i, reach_i + 1) for dj in range(-reach_j, reach_j + 1)
-                       if (di, dj) > (0, 0)])
-    probes = (pts.select("lat", "lon", "ci", "cj", F.explode(shifts).alias("s"))
-              .select("lat", "lon", "ci", "cj", (F.col("ci") + F.col("s.di")).alias("ti"),
-                      F.pmod(F.col("cj") + F.col("s.dj"), F.lit(wraps)).alias("tj")))
+    # Everything within the reach of a location lies within this many degrees of longitude; near a pole, all around it.
+    spread = F.sin(F.lit(REACH_RAD)) / F.cos(F.radians(F.col("lat")))
+    degrees = F.when(F.abs(spread) < 1, F.degrees(F.asin(spread))).otherwise(F.lit(180.0))
+    rows = (pts.withColumns({"degrees": degrees, "ti": F.explode(F.sequence(F.col("ci"), F.col("ci") + reach))})
+            .withColumn("n", _columns(F.col("ti"))))
+    first = F.floor((F.col("lon") - F.col("degrees") + 180.0) / 360.0 * F.col("n"))
+    last = F.least(F.floor((F.col("lon") + F.col("degrees") + 180.0) / 360.0 * F.col("n")), first + F.col("n") - 1)
+    probes = (rows.select("lat", "lon", "ci", "cj", "ti", "n", F.explode(F.sequence(first, last)).alias("t"))
+              .select("lat", "lon", "ci", "cj", "ti", F.pmod("t", "n").alias("tj"))
+              .where((F.col("ti") != F.col("ci")) | (F.col("tj") != F.col("cj"))))
     occupied = cells.select(F.col("ci").alias("ti"), F.col("cj").alias("tj"))
     probes = probes.join(occupied, ["ti", "tj"], "left_semi")
     targets = pts.select(F.col("lat").alias("blat"), F.col("lon").alias("blon"),
                          F.col("ci").alias("ti"), F.col("cj").alias("tj"))
     on_cell = (F.col("p.ti") == F.col("t.ti")) & (F.col("p.tj") == F.col("t.tj"))
-    near = _haversine(F.col("p.lat"), F.col("p.lon"), F.col("t.blat"), F.col("t.blon"))
+    near = sphere_km(F.col("p.lat"), F.col("p.lon"), F.col("t.blat"), F.col("t.blon"))
     sure = (probes.alias("p").join(targets.alias("t"), on_cell & (near <= F.lit(SURE_NEAR_KM)), "left_semi")
             .select("ci", "cj", "ti", "tj").distinct())
     open_probes = probes.join(sure, ["ci", "cj", "ti", "tj"], "left_anti")
@@ -157,8 +163,7 @@ def hotspots(locations: DataFrame, max_km: float = 1.0) -> DataFrame:
     cell_comp = (cells.join(comp, ["lat", "lon"])
                  .select("ci", "cj", "n", "hlat", "hlon"))
     sizes = cell_comp.groupBy("hlat", "hlon").agg(F.sum("n").alias("hotspot_size"))
-    pts = locations.select("lat", "lon", F.floor(F.col("lat") / CELL_DEG).alias("ci"),
-                           F.floor((F.col("lon") + 180.0) / CELL_DEG).alias("cj"))
+    pts = _with_cells(locations)
     return (pts.join(cell_comp.select("ci", "cj", "hlat", "hlon"), ["ci", "cj"])
             .join(sizes, ["hlat", "hlon"])
             .select("lat", "lon", F.col("hlat").alias("hotspot_lat"), F.col("hlon").alias("hotspot_lon"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstream.functions.timecols import seconds_between, time_bucket
+from airstream.functions.timecols import seconds_between, time_bucket, utc_day
 from airstream.operators.sequences import with_previous, with_running_max
 
 LOCATION = ["lat", "lon"]
@@ -61,3 +61,16 @@ def dangerous_runs(readings: DataFrame, min_length: int = 3) -> DataFrame:
             .select("lat", "lon", F.col("__run.partition").alias("start_partition"),
                     F.col("__run.offset").alias("start_offset"), F.col("__run.ts").alias("start_ts"),
                     "end_ts", "length"))
+
+
+def activity_by_city(readings: DataFrame, hours: float = 6.0) -> DataFrame:
+    """Per UTC day and claimed city: reporting locations, and those that ended a silence of more than ``hours``."""
+    r = readings.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*LOCATION, *ORDER, "nearest_city")
+    p = with_previous(r, LOCATION, ORDER, _bucket(), ["ts"])
+    ended = F.coalesce(seconds_between("ts", "prev_ts") > F.lit(3600.0 * hours), F.lit(False))
+    # One row per location first, so that the busiest station weighs as much as any other.
+    each = (p.select(utc_day("ts").alias("day"), "nearest_city", *LOCATION, ended.alias("ended"))
+            .groupBy("day", "nearest_city", *LOCATION).agg(F.max("ended").alias("ended")))
+    return (each.groupBy("day", "nearest_city")
+            .agg(F.count(F.lit(1)).alias("locations"), F.count(F.when(F.col("ended"), 1)).alias("silent"))
+            .withColumn("silent_share", F.col("silent") / F.col("locations")))

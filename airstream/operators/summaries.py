@@ -208,3 +208,22 @@ def dangerous_locations(readings: DataFrame) -> DataFrame:
     return (readings.where(F.col("dangerous")).groupBy("location")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
+
+
+def danger_under_limits(readings: DataFrame, limits: list[tuple[float, float]]) -> DataFrame:
+    """How many readings, locations and cities would be dangerous under each pair of limits (MQ-7, MQ-135).
+
+    One row per pair; ``share`` is that of all readings, null without any.
+    """
+    pairs = readings.sparkSession.createDataFrame([(float(a), float(b)) for a, b in limits], "limit_mq7 double, limit_mq135 double")
+    under = F.explode(F.array(*[F.struct(F.lit(float(a)).alias("limit_mq7"), F.lit(float(b)).alias("limit_mq135")) for a, b in limits]))
+    judged = readings.select("location", "nearest_city", "mq7", "mq135", under.alias("l")).select(
+        "l.*", "location", "nearest_city", L.dangerous("mq7", "mq135", F.col("l.limit_mq7"), F.col("l.limit_mq135")).alias("hot"))
+    counts = judged.groupBy("limit_mq7", "limit_mq135").agg(
+        F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("hot"), 1)).alias("dangerous"),
+        F.count_distinct(F.when(F.col("hot"), F.col("location"))).alias("locations"),
+        F.count_distinct(F.when(F.col("hot"), F.col("nearest_city"))).alias("cities"))
+    zero = F.lit(0).cast("long")
+    return pairs.join(counts, ["limit_mq7", "limit_mq135"], "left").select(
+        "limit_mq7", "limit_mq135", F.coalesce("dangerous", zero).alias("dangerous"), (F.col("dangerous") / F.col("all")).alias("share"),
+        F.coalesce("locations", zero).alias("locations"), F.coalesce("cities", zero).alias("cities"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstream.functions.geodesic import valid_position
@@ -12,7 +12,7 @@ from airstream.operators import samples as SA
 from airstream.operators import summaries as S
 from airstream.operators.publish import assemble_reading, to_json_bare_non_finite, READING_NUMERIC_KEYS
 from airstream.schemas import TOPIC_READINGS
-from airstream.session import prefer_jit_sized_code, run_folder
+from airstream.session import prefer_jit_sized_code, run_folder, written
 from airstream.sources.tables import read_gazetteer, read_log, read_samples
 
 # A claimed distance may differ from the recomputed one by this share of it plus a constant.
@@ -35,6 +35,29 @@ def city_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.place_pairs(_cities(spark, tables_dir))
 
 
+def claimed_distance_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recomputed nearest city, how far claimed distances are from the true ones.
+
+    An error is the claimed minus the recomputed distance in km; the claimed
+    city plays no part.  Percentiles are exact: the smallest error that at
+    least so many percent of the city's errors do not exceed.
+    """
+    usable = F.abs(F.col("distance_km")) < F.lit(float("inf"))
+    errors = (recomputed_readings(spark, tables_dir).where(F.col("city_ord").isNotNull() & usable)
+              .withColumn("error", F.col("distance_km") - F.col("km")))
+    # Ranks come from counts of equal errors, so copies of a reading weigh little.
+    counted = errors.groupBy("city_ord", "city", "error").agg(F.count(F.lit(1)).alias("n"))
+    ordered = Window.partitionBy("city_ord").orderBy("error")
+    ranked = counted.withColumns({"up_to": F.sum("n").over(ordered), "all": F.sum("n").over(Window.partitionBy("city_ord"))})
+    at = {f"p{p:02d}_error": F.min(F.when(100 * F.col("up_to") >= p * F.col("all"), F.col("error"))) for p in (5, 50, 95)}
+    ranks = ranked.groupBy("city_ord").agg(*[c.alias(name) for name, c in at.items()])
+    moments = errors.groupBy("city_ord", "city").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("error").alias("mean_error"), F.stddev_samp("error").alias("std_error"),
+        F.min("error").alias("min_error"), F.max("error").alias("max_error"))
+    return moments.join(ranks, "city_ord").select("city_ord", "city", "readings", "mean_error", "std_error", "min_error",
+                                                  "p05_error", "p50_error", "p95_error", "max_error")
+
+
 def city_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from every distinct reading location to every gazetteer city."""
     rows = R.flat_readings(read_log(spark, tables_dir), topic=None, dedup=False)
@@ -50,7 +73,7 @@ def _partitions(spark: SparkSession) -> int:
 def recomputed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record with its recomputed nearest city_ord, city and km."""
     readings = R.flat_readings(read_log(spark, tables_dir), partitions=_partitions(spark))
-    return G.with_nearest_city(readings, _cities(spark, tables_dir), R.RECORD_KEY)
+    return G.with_nearest_city(readings, _cities(spark, tables_dir))
 
 
 def nearest_city_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +105,7 @@ def _usable_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cities_never_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gazetteer entries that are the nearest city of no usable sample."""
     g = read_gazetteer(spark, tables_dir)
-    nearest = G.with_nearest_city(_usable_samples(spark, tables_dir), G.places(g), ["sample_id"])
+    nearest = G.with_nearest_city(_usable_samples(spark, tables_dir), G.places(g))
     won = nearest.where(F.col("city_ord").isNotNull()).select("city_ord").distinct()
     return (g.join(won, "city_ord", "left_anti")
             .select("city_ord", "city", (F.col("city_lat").isNotNull() & F.col("city_lon").isNotNull()).alias("usable")))
@@ -90,7 +113,7 @@ def cities_never_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_baseline_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable samples whose level strays more than 5 from the baseline of their recomputed band."""
-    nearest = G.with_nearest_city(_usable_samples(spark, tables_dir), _cities(spark, tables_dir), ["sample_id"])
+    nearest = G.with_nearest_city(_usable_samples(spark, tables_dir), _cities(spark, tables_dir))
     return S.baseline_deviations(nearest, distance="km").select(
         "sample_id", "km", "mq7", "mq135", "dev_mq7", "dev_mq135")
 
@@ -99,7 +122,7 @@ def enriched_samples(samples: DataFrame, cities: DataFrame) -> DataFrame:
     """Samples tagged with their nearest city and distance, and the nested reading as JSON."""
     n = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one = SA.one_per_sample(samples, n)
-    tagged = G.with_nearest_city(one, cities, ["sample_id"], valid=SA.usable())
+    tagged = G.with_nearest_city(one, cities, valid=SA.usable())
     reading = assemble_reading("lat", "lon", "mq7", "mq135", "city", "km")
     return tagged.select("sample_id", F.col("city").alias("nearest_city"),
                          F.col("km").alias("distance_to_city_km"),
@@ -123,5 +146,5 @@ def danger_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airstream.operators.hotspots import hotspots
     prefer_jit_sized_code(spark)
     rows = R.filter_dangerous(R.flat_readings(read_log(spark, tables_dir), topic=None, dedup=False))
-    locs = rows.where(valid_position("lat", "lon", check_lon=True)).select("lat", "lon").distinct()
+    locs = written(rows.where(valid_position("lat", "lon", check_lon=True)).select("lat", "lon").distinct(), "dangerous_locations")
     return hotspots(locs, 1.0)

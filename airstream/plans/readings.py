@@ -221,3 +221,13 @@ def dangerous_messages(log: DataFrame) -> DataFrame:
 def dangerous_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the main job: dangerous messages keyed by location."""
     return dangerous_messages(read_log(spark, tables_dir))
+
+
+# The standing limits, and the levels expected far from and near a city.
+CANDIDATE_LIMITS = [(5.0, 5.0), (10.0, 20.0), (100.0, 200.0)]
+
+
+def danger_limit_comparison(spark: SparkSession, tables_dir: str,
+                            limits: list[tuple[float, float]] | None = None) -> DataFrame:
+    """What each candidate pair of danger limits would raise an alarm for."""
+    return S.danger_under_limits(R.flat_readings(read_log(spark, tables_dir)), limits or CANDIDATE_LIMITS)

@@ -22,6 +22,11 @@ def station_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.silences(R.flat_readings(read_log(spark, tables_dir)), SILENCE_HOURS)
 
 
+def station_activity_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and claimed city, the reporting locations and the share that had been silent for over six hours."""
+    return ST.activity_by_city(R.flat_readings(read_log(spark, tables_dir)), SILENCE_HOURS)
+
+
 def dangerous_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of at least three consecutive dangerous readings at one location."""
     return ST.dangerous_runs(R.flat_readings(read_log(spark, tables_dir)), MIN_STREAK)

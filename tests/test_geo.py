@@ -46,7 +46,7 @@ def test_tie_goes_to_earlier_entry(spark):
     cities = spark.createDataFrame([(0, "east", 0.0, 1.0), (1, "west", 0.0, -1.0)],
                                    "city_ord int, city string, city_lat double, city_lon double")
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 3.0), (3, 95.0, 1.0)], "id long, lat double, lon double")
-    got = {r["id"]: (r["city_ord"], r["city"]) for r in with_nearest_city(pts, cities, ["id"]).collect()}
+    got = {r["id"]: (r["city_ord"], r["city"]) for r in with_nearest_city(pts, cities).collect()}
     assert got == {1: (0, "east"), 2: (None, None), 3: (None, None)}
 
 
@@ -273,9 +273,57 @@ def test_tie_break_ignores_row_order_and_partitioning(spark):
     results = []
     for order, parts in ((rows, 1), (rows[::-1], 4), (sorted(rows, key=lambda r: r[1]), 7)):
         cities = spark.createDataFrame(order, "city_ord int, city string, city_lat double, city_lon double").repartition(parts)
-        got = sorted((r["id"], r["city_ord"]) for r in with_nearest_city(pts.repartition(parts, "id"), cities, ["id"]).collect())
+        got = sorted((r["id"], r["city_ord"]) for r in with_nearest_city(pts.repartition(parts, "id"), cities).collect())
         results.append(got)
     assert results[0] == results[1] == results[2]
     by_id = dict(results[0])
     assert by_id[1] == 2  # at lon 0.0 east and west are equidistant: the smaller city_ord wins
     assert by_id[2] == 2 and by_id[0] == 9  # east goes to the earlier of the duplicates
+
+
+def test_slowly_settling_pairs_have_a_distance(spark):
+    pairs = [(1.0, 0.0, 1.0, 178.0, 19705.254), (20.0, 0.0, -19.0, 179.0, 19862.774), (0.0, 0.0, 0.0, 179.9, None)]
+    table = spark.createDataFrame(pairs, "a double, b double, c double, d double, expected double")
+    for r in with_geodesic_km(table, "a", "b", "c", "d").collect():
+        assert (r["km"] is None) if r["expected"] is None else abs(r["km"] - r["expected"]) < 0.001
+
+
+def test_hotspots_at_poles_and_date_line(spark):
+    from airstream.operators.hotspots import hotspots
+    # Made-up points: pairs across longitude 180, near and across both poles, and one far from all.
+    groups = [[(0.0, 180.0), (0.0, 179.999), (0.0, -179.996)], [(89.99, 0.0), (89.99, 30.0)], [(-89.998, 10.0), (-89.998, -170.0), (-90.0, 0.0)],
+              [(60.0, 0.0)]]
+    got = {(r["lat"], r["lon"]): (r["hotspot_lat"], r["hotspot_lon"], r["hotspot_size"])
+           for r in hotspots(spark.createDataFrame([p for g in groups for p in g], "lat double, lon double")).collect()}
+    assert got == {p: (*min(g), len(g)) for g in groups for p in g}
+
+
+def test_nearest_place_equals_brute_force_anywhere(spark):
+    import random
+    from airstream.operators.geo import with_nearest_city
+    rng = random.Random(8)
+    # Made-up places and points all over the earth, some at poles, cell edges and the date line.
+    spot = lambda: (rng.choice([90.0, -90.0, 0.0, rng.uniform(-90, 90)]), rng.choice([180.0, -180.0, 10.0, rng.uniform(-180, 180)]))
+    cities = [dict(city_ord=i, city=f"c{i}", city_lat=a, city_lon=b) for i, (a, b) in enumerate([spot() for _ in range(60)])]
+    points = [(i, *spot()) for i in range(150)] + [(200, None, 1.0), (201, float("nan"), 1.0), (202, 91.0, 0.0)]
+    table = spark.createDataFrame([tuple(c.values()) for c in cities], "city_ord int, city string, city_lat double, city_lon double")
+    rows = with_nearest_city(spark.createDataFrame(points, "id int, lat double, lon double"), table).collect()
+    assert len(rows) == len(points)
+    for r in rows:
+        if r["id"] >= 200:
+            assert r["city_ord"] is None
+            continue
+        km = [bf.vincenty_km(r["lat"], r["lon"], c["city_lat"], c["city_lon"]) for c in cities]
+        assert abs(r["km"] - min(k for k in km if k is not None)) < 1e-6
+
+
+def test_claimed_distance_errors(spark, small_tables, small_recs):
+    best = _nearest_rows(small_recs, bf.cities(small_tables))
+    errors = bf.group([(best[(r["partition"], r["offset"])], r) for r in small_recs
+                       if best[(r["partition"], r["offset"])] and r["km"] is not None and math.isfinite(r["km"])], lambda x: x[0][1])
+    got = {r["city_ord"]: r for r in GP.claimed_distance_errors(spark, small_tables).collect()}
+    assert {k: v["readings"] for k, v in got.items()} == {k: len(v) for k, v in errors.items()}
+    for k, v in errors.items():
+        e = sorted(r["km"] - b[0] for b, r in v)
+        for p in (5, 50, 95):
+            assert abs(got[k][f"p{p:02d}_error"] - e[-(-len(e) * p // 100) - 1]) < 1e-6

@@ -235,3 +235,18 @@ def test_batch_export_keeps_repeats(spark, tables):
     exp = [(_day(r["ts"]), r["partition"], r["offset"], norm(r["lat"]), norm(r["lon"]), norm(r["mq7"]),
             norm(r["mq135"]), r["city"], norm(r["km"])) for r in rows if r["dangerous"]]
     same(rows_of(P.dangerous_readings_batch_export(spark, tables)), exp)
+
+
+def test_danger_limit_comparison(spark, tables):
+    from airstream.plans.readings import danger_limit_comparison
+    rows = bf.readings(tables)
+    above = lambda level, limit: level is not None and (level != level or level > limit)
+    limits = [(5.0, 5.0), (10.0, 20.0), (1e9, 1e9)]
+    for r in danger_limit_comparison(spark, tables, limits).collect():
+        hot = [x for x in rows if above(x["mq7"], r["limit_mq7"]) and above(x["mq135"], r["limit_mq135"])]
+        places = {repr(x["location"]) for x in hot if x["location"] is not None}
+        cities = {x["city"] for x in hot if x["city"] is not None}
+        assert (r["dangerous"], r["locations"], r["cities"]) == (len(hot), len(places), len(cities))
+        assert abs(r["share"] - len(hot) / len(rows)) < 1e-12
+        limits.remove((r["limit_mq7"], r["limit_mq135"]))
+    assert not limits

@@ -75,3 +75,22 @@ def test_anomaly_model_flags_held_out_outliers(spark):
     df = spark.createDataFrame(rows, "partition int, offset long, ts timestamp, lat double, lon double, mq7 double, mq135 double")
     flagged = {(r["partition"], r["offset"]) for r in anomalies(df, base + dt.timedelta(hours=150)).collect()}
     assert flagged == planted
+
+
+def test_station_activity_by_city(spark, tables):
+    """Locations per day and city, and those whose reading follows more than six hours of silence."""
+    import datetime as dt
+    from collections import defaultdict
+
+    rows = [r for r in bf.readings(tables) if r["lat"] is not None and r["lon"] is not None]
+    seen, silent, last = defaultdict(set), defaultdict(set), {}
+    for r in sorted(rows, key=lambda r: (r["ts"], r["partition"], r["offset"])):
+        place = (repr(r["lat"]), repr(r["lon"]))
+        group = (r["ts"].date(), r["city"])
+        seen[group].add(place)
+        if place in last and r["ts"] - last[place] > dt.timedelta(hours=6):
+            silent[group].add(place)
+        last[place] = r["ts"]
+    got = {(r["day"], r["nearest_city"]): (r["locations"], r["silent"], r["silent_share"])
+           for r in SP.station_activity_by_city(spark, tables).collect()}
+    assert got == {g: (len(p), len(silent[g]), len(silent[g]) / len(p)) for g, p in seen.items()}
