@@ -1,23 +1,10 @@
-"""Reading the corpus tables and writing intermediate ones to the shared folder."""
+"""Columns of the corpus tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airstream.session import run_folder
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under the shared checkpoint folder and read back.
-
-    Cuts the lineage with files that outlive any executor, lets several later
-    steps share one computation, and gives the optimizer the real size.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes, a null text as an empty one."""
