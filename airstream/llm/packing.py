@@ -40,8 +40,9 @@ K1, B = 1.2, 0.75
 class TokenIds:
     """Token ids of UTF-8 texts, remembering each word's ids.
 
-    Exact for tokenizers whose tokens never span ASCII white space, as a text
-    is then the sequence of its words.
+    Exact for tokenizers that lower-case and whose tokens span neither white
+    space nor the border between letters and punctuation: a text is then the
+    sequence of its words, and "The," is "the" and ",".
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,16 +51,32 @@ class TokenIds:
 
     def __call__(self, text: bytes) -> np.ndarray:
         words = text.split()
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                     add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, found))
+                new = set(words)
+            self.learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
+    def learn(self, words: set[bytes]) -> None:
+        known, split, whole = self.known, [], []
+        for word in words:
+            stem = word.rstrip(b".,")
+            if not stem.isalpha():  # bytes: ASCII letters only
+                whole.append(word)
+                continue
+            split.append((word, stem.lower(), word[len(stem):]))
+            if stem.lower() not in known:
+                # A run of ASCII letters is one word to the model; nothing of the text is left to normalise.
+                ids = [token.id for token in self.tokenizer.model.tokenize(stem.lower().decode())]
+                known[stem.lower()] = np.array(ids, np.uint32).tobytes()
+        whole += {end for _, _, end in split if end and end not in known}
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)
+        known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(whole, encoded))
+        known[b""] = b""
+        known.update((word, known[stem] + known[end]) for word, stem, end in split)
+
 
 @lru_cache(maxsize=1)
 def _token_ids(tokenizer_file: str) -> TokenIds:
