@@ -35,10 +35,6 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts)) / F.lit(1e6)
 
 
-def from_epoch_seconds(seconds: Column | str) -> Column:
-    """Epoch seconds (double) as a timestamp, to the microsecond."""
-    return F.timestamp_micros(F.round(_col(seconds) * F.lit(1e6)).cast("long"))
-
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two timestamps in seconds as double."""

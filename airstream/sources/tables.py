@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstream.schemas import ENVELOPE
-
 LOG = "air_quality_log"
 GAZETTEER = "gazetteer"
 SAMPLES = "sensor_samples"
@@ -44,14 +42,6 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, LOG))
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic log as a stream of envelopes from a folder (or file) of Parquet files."""
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def read_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, GAZETTEER)
 
