@@ -35,7 +35,6 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts)) / F.lit(1e6)
 
 
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two timestamps in seconds as double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1e6)
