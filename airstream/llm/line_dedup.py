@@ -26,6 +26,7 @@ from airstream.session import written
 from airstream.sources.tables import read_table
 
 RARE_CHARS = 40
+SALTS = 64
 
 
 def aligned_lines(old: list[int], new: list[int]) -> list[tuple[int, int]]:
@@ -96,11 +97,14 @@ def without_repeated_passages(documents: DataFrame, rare_chars: int = RARE_CHARS
         .select("doc_id", F.transform("line", lambda x: F.xxhash64(x)).alias("lines"),
                 F.transform("line", lambda x: F.length(x) >= rare_chars).alias("rare"))
         .dropDuplicates(["doc_id"]), "line_hashes")
-    held = hashed.select("doc_id", F.explode(F.arrays_zip("lines", "rare")).alias("l")).where("l.rare").select(
-        "doc_id", F.col("l.lines").alias("line"))
-    first = (held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # A third of all documents may hold one line: each line's documents are dealt over SALTS parts, joined part by part.
+    held = (hashed.select("doc_id", F.explode(F.arrays_zip("lines", "rare")).alias("l")).where("l.rare")
+            .select("doc_id", F.col("l.lines").alias("line"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")))
+    parts = held.groupBy("line", "salt").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    first = (parts.groupBy("line").agg(F.min("low").alias("first"), F.max("high").alias("last"))
              .where("first < last").select("line", "first"))
-    pairs = held.join(first, "line").where("first < doc_id").select("doc_id", "first").distinct()
+    nominated = parts.select("line", "salt").join(first, "line")
+    pairs = held.join(nominated, ["line", "salt"]).where("first < doc_id").select("doc_id", "first").distinct()
 
     @F.pandas_udf("array<int>")
     def repeats(old: pd.Series, new: pd.Series, rare: pd.Series) -> pd.Series:
