@@ -8,9 +8,11 @@ line is too frequent to count.
 
 Each nominated pair is aligned with a patience diff over line hashes: lines
 that occur once in both texts anchor the alignment, which then grows from the
-anchors and recurs between them.  Aligned common blocks that hold a rare line
-are deleted from the later document.  The text survives in the first
-document that holds it.
+anchors and recurs between them.  Aligned common blocks of 40 characters or
+more are deleted from the later document, and so is every other run of that
+length that the first document holds too: passages that stand twice in either
+text or in another order.  The text survives in the first document that holds
+it.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from airstream.sources.tables import read_table
 
 RARE_CHARS = 40
 SALTS = 64
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 
 
 def aligned_lines(old: list[int], new: list[int]) -> list[tuple[int, int]]:
@@ -63,17 +68,42 @@ def aligned_lines(old: list[int], new: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def repeated_lines(old: list[int], new: list[int], rare: list[bool]) -> list[int]:
-    """Indexes in ``new`` of the aligned common blocks that hold a rare line."""
-    out, block, last = [], [], None
-    for pair in [*aligned_lines(old, new), (None, None)]:
+def passages(lines: np.ndarray, chars: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs of ``least`` characters that begin or end at each line.
+
+    Line feeds within a run count.  Every line of a run of that length or more
+    is in one of these that lies within the run.
+    """
+    n = len(lines)
+    at = np.concatenate([[0], np.cumsum(chars.astype(np.int64) + 1)])
+    start = np.concatenate([np.arange(n), np.searchsorted(at, at[1:] - least - 1, "right") - 1])
+    end = np.concatenate([np.searchsorted(at, at[:-1] + least + 1), np.arange(1, n + 1)])
+    inside = (start >= 0) & (end <= n)
+    start, end = start[inside], end[inside]
+    # Prefix sums of a polynomial modulo 2^64, shifted back to the run's start; a single line keeps its hash.
+    power = np.cumprod(np.full(n, BASE, np.uint64)) * INVERSE
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * power)])
+    back = np.cumprod(np.full(n, INVERSE, np.uint64)) * BASE
+    return start, end, ((sums[end] - sums[start]) * back[start]).astype(np.int64)
+
+
+def repeated_lines(old: np.ndarray, new: np.ndarray, old_chars: np.ndarray, chars: np.ndarray, least: int) -> list[int]:
+    """Indexes in ``new`` of all lines in runs of ``least`` characters or more that ``old`` holds as well."""
+    gone, block, last = np.zeros(len(new), bool), [], None
+    for pair in [*aligned_lines(old.tolist(), new.tolist()), (None, None)]:
         if last is None or pair != (last[0] + 1, last[1] + 1):
-            if any(rare[j] for j in block):
-                out += block
+            if block and chars[block].sum() + len(block) - 1 >= least:
+                gone[block] = True
             block = []
         block.append(pair[1])
         last = pair if pair[0] is not None else None
-    return out
+    if np.isin(new[~gone], old).any():
+        # An alignment uses each old line once and in order; passages that stand twice or elsewhere are looked up.
+        start, end, run = passages(new, chars, least)
+        held = np.isin(run, passages(old, old_chars, least)[2])
+        edges = np.bincount(start[held], minlength=len(new) + 1) - np.bincount(end[held], minlength=len(new) + 1)
+        gone |= np.cumsum(edges)[:-1] > 0
+    return np.flatnonzero(gone).tolist()
 
 
 def _lines(text: str = "text") -> Column:
@@ -95,10 +125,11 @@ def without_repeated_passages(documents: DataFrame, rare_chars: int = RARE_CHARS
     hashed = written(
         documents.where(F.length("text") > 0).select("doc_id", trimmed.alias("line"))
         .select("doc_id", F.transform("line", lambda x: F.xxhash64(x)).alias("lines"),
-                F.transform("line", lambda x: F.length(x) >= rare_chars).alias("rare"))
+                F.transform("line", lambda x: F.length(x)).alias("chars"))
         .dropDuplicates(["doc_id"]), "line_hashes")
     # A third of all documents may hold one line: each line's documents are dealt over SALTS parts, joined part by part.
-    held = (hashed.select("doc_id", F.explode(F.arrays_zip("lines", "rare")).alias("l")).where("l.rare")
+    held = (hashed.select("doc_id", F.explode(F.arrays_zip("lines", "chars")).alias("l"))
+            .where(F.col("l.chars") >= rare_chars)
             .select("doc_id", F.col("l.lines").alias("line"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")))
     parts = held.groupBy("line", "salt").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     first = (parts.groupBy("line").agg(F.min("low").alias("first"), F.max("high").alias("last"))
@@ -107,12 +138,13 @@ def without_repeated_passages(documents: DataFrame, rare_chars: int = RARE_CHARS
     pairs = held.join(nominated, ["line", "salt"]).where("first < doc_id").select("doc_id", "first").distinct()
 
     @F.pandas_udf("array<int>")
-    def repeats(old: pd.Series, new: pd.Series, rare: pd.Series) -> pd.Series:
-        return pd.Series([repeated_lines(a.tolist(), b.tolist(), c.tolist()) for a, b, c in zip(old, new, rare)])
+    def repeats(old: pd.Series, new: pd.Series, old_chars: pd.Series, chars: pd.Series) -> pd.Series:
+        return pd.Series([repeated_lines(*pair, rare_chars) for pair in zip(old, new, old_chars, chars)])
 
     cut = (pairs.join(hashed, "doc_id")
-           .join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("old")), "first")
-           .select("doc_id", repeats("old", "lines", "rare").alias("cut"))
+           .join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("old"), F.col("chars").alias("old_chars")),
+                 "first")
+           .select("doc_id", repeats("old", "lines", "old_chars", "chars").alias("cut"))
            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("_cut"))
            .where(F.size("_cut") > 0))
 

@@ -121,6 +121,14 @@ def test_passages_go_from_later_documents_only(spark):
                     6: ("", 1, 0), 7: (f" {c}", 1, 0), 8: ("new", 3, 2)}
 
 
+def test_passages_go_wherever_and_however_often_they_stand(spark):
+    a, b, c = ("%s" % x * 60 for x in "abc")
+    texts = [(1, f"x\n{a}\n{b}\ny\n{a}\n{b}\nz"), (2, f"p\n{a}\n{b}\nq"), (3, f"{c}\nr"), (4, f"s\n{c}\nt\n{c}\nu"),
+             (5, f"{b}\nv\n{a}\nw\n{b}")]
+    rows = {r.doc_id: r.text for r in without_repeated_passages(spark.createDataFrame(texts, TEXTS)).collect()}
+    assert rows == {1: texts[0][1], 2: "p\nq", 3: texts[2][1], 4: "s\nt\nu", 5: "v\nw"}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, without_repeated_passages, without_repeated_bytes])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], TEXTS)).count() == 0
