@@ -1,10 +1,10 @@
 """Removing passages that later documents repeat from earlier ones, line by line.
 
-Overlapping documents are found through shared rare lines: lines long enough
-that texts hardly share one by chance.  Each such line of a document nominates
-the first document (smallest doc_id) that holds it.  So a line found in a
-million documents nominates one pair for each of them, never all pairs, and no
-line is too frequent to count.
+Overlapping documents are found through shared passages: a line, or a run of
+neighbouring short ones, long enough that texts hardly share it by chance.
+Each passage of a document nominates the first document (smallest doc_id) that
+holds it.  So a passage found in a million documents nominates one pair for
+each of them, never all pairs, and none is too frequent to count.
 
 Each nominated pair is aligned with a patience diff over line hashes: lines
 that occur once in both texts anchor the alignment, which then grows from the
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from airstream.session import written
 from airstream.sources.tables import read_table
 
-RARE_CHARS = 40
+PASSAGE_CHARS = 40
 SALTS = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
@@ -110,7 +110,7 @@ def _lines(text: str = "text") -> Column:
     return F.split(F.col(text), "\n")
 
 
-def without_repeated_passages(documents: DataFrame, rare_chars: int = RARE_CHARS) -> DataFrame:
+def without_repeated_passages(documents: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
     """All columns of ``documents``, with ``text`` shortened, plus n_lines and n_removed_lines.
 
     Lines are the text between line feeds; white space around a line does not
@@ -118,30 +118,34 @@ def without_repeated_passages(documents: DataFrame, rare_chars: int = RARE_CHARS
     and 1 lines.  A document whose every line is removed keeps an empty text.
     Of documents with equal text the one with the smallest doc_id stays whole;
     rows that repeat a doc_id count as one document and are treated alike.
-    An empty table gives no rows.  Columns of ``documents`` named n_lines or
+    A passage has at least ``passage_chars`` characters, line feeds within it
+    included.  An empty table gives no rows.  Columns of ``documents`` named n_lines or
     n_removed_lines are replaced.
     """
+    @F.pandas_udf("array<long>")
+    def hashes(lines: pd.Series, chars: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(passages(*text, passage_chars)[2]) for text in zip(lines, chars)])
+
     trimmed = F.transform(_lines(), lambda line: F.trim(line))
     hashed = written(
         documents.where(F.length("text") > 0).select("doc_id", trimmed.alias("line"))
         .select("doc_id", F.transform("line", lambda x: F.xxhash64(x)).alias("lines"),
                 F.transform("line", lambda x: F.length(x)).alias("chars"))
-        .dropDuplicates(["doc_id"]), "line_hashes")
-    # A third of all documents may hold one line: each line's documents are dealt over SALTS parts, joined part by part.
-    held = (hashed.select("doc_id", F.explode(F.arrays_zip("lines", "chars")).alias("l"))
-            .where(F.col("l.chars") >= rare_chars)
-            .select("doc_id", F.col("l.lines").alias("line"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")))
-    parts = held.groupBy("line", "salt").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    first = (parts.groupBy("line").agg(F.min("low").alias("first"), F.max("high").alias("last"))
-             .where("first < last").select("line", "first"))
-    nominated = parts.select("line", "salt").join(first, "line")
-    pairs = held.join(nominated, ["line", "salt"]).where("first < doc_id").select("doc_id", "first").distinct()
+        .dropDuplicates(["doc_id"]).withColumn("passages", hashes("lines", "chars")), "line_hashes")
+    # A third of all documents may hold one passage: its documents are dealt over SALTS parts, joined part by part.
+    held = hashed.select("doc_id", F.explode("passages").alias("passage"),
+                         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    parts = held.groupBy("passage", "salt").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    first = (parts.groupBy("passage").agg(F.min("low").alias("first"), F.max("high").alias("last"))
+             .where("first < last").select("passage", "first"))
+    nominated = parts.select("passage", "salt").join(first, "passage")
+    pairs = held.join(nominated, ["passage", "salt"]).where("first < doc_id").select("doc_id", "first").distinct()
 
     @F.pandas_udf("array<int>")
     def repeats(old: pd.Series, new: pd.Series, old_chars: pd.Series, chars: pd.Series) -> pd.Series:
-        return pd.Series([repeated_lines(*pair, rare_chars) for pair in zip(old, new, old_chars, chars)])
+        return pd.Series([repeated_lines(*pair, passage_chars) for pair in zip(old, new, old_chars, chars)])
 
-    cut = (pairs.join(hashed, "doc_id")
+    cut = (pairs.join(hashed.drop("passages"), "doc_id")
            .join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("old"), F.col("chars").alias("old_chars")),
                  "first")
            .select("doc_id", repeats("old", "lines", "old_chars", "chars").alias("cut"))

@@ -129,6 +129,23 @@ def test_passages_go_wherever_and_however_often_they_stand(spark):
     assert rows == {1: texts[0][1], 2: "p\nq", 3: texts[2][1], 4: "s\nt\nu", 5: "v\nw"}
 
 
+def test_passages_of_short_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = [words(rng, n)[:n * 4] for n in (1, 2, 3, 3, 4, 5, 20)] + [""]
+    verse = [words(rng, 3) for _ in range(8)]
+    texts = {i: rng.choices(pool, k=rng.randint(1, 12)) for i in range(30)}
+    texts |= {40: ["one", *verse, "two"], 41: ["three", *verse[:6], "four", *verse[4:]]}
+    seen, expected = set(), {}
+    for d, lines in texts.items():
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len("\n".join(lines[a:b])) >= 40]
+        gone = {i for a, b in runs if tuple(lines[a:b]) in seen for i in range(a, b)}
+        seen |= {tuple(lines[a:b]) for a, b in runs}
+        expected[d] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
+    assert expected[41] == ("three\nfour", 10)
+    table = spark.createDataFrame([(d, "\n".join(lines)) for d, lines in texts.items()], TEXTS)
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in without_repeated_passages(table).collect()} == expected
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, without_repeated_passages, without_repeated_bytes])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], TEXTS)).count() == 0
