@@ -33,7 +33,6 @@ WINDOW = 2048
 END_ID = 1
 SHARD_DOCUMENTS = 2000
 CACHED_WORDS = 1_000_000
-QUERY_TOKENS = 12
 K1, B = 1.2, 0.75
 
 
@@ -125,15 +124,14 @@ class Index:
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         self.weight = idf[token] * count * (K1 + 1) / (count + norm[self.document])
         self.start = np.searchsorted(token, np.arange(len(idf) + 1))
-        # Each rest's query: its most telling tokens.
-        order = np.lexsort((token, -self.weight, self.document))
-        first = np.searchsorted(self.document[order], np.arange(len(rests) + 1))
-        self.queries = [token[order[a:min(a + QUERY_TOKENS, b)]] for a, b in zip(first[:-1], first[1:])]
+        self.rests = rests
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 score of every rest for the seed's query."""
-        at = np.concatenate([np.arange(self.start[t], self.start[t + 1]) for t in self.queries[seed]])
-        return np.bincount(self.document[at], self.weight[at], len(self.queries))
+        """BM25 score of every rest for all distinct tokens of the seed."""
+        query = np.unique(self.rests[seed])
+        spans = [slice(a, b) for a, b in zip(self.start[query].tolist(), self.start[query + 1].tolist())]
+        return np.bincount(np.concatenate([self.document[s] for s in spans]),
+                           np.concatenate([self.weight[s] for s in spans]), len(self.rests))
 
 
 def fill_windows(rests: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:

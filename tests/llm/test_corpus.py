@@ -62,6 +62,13 @@ def test_neighbours_share_words():
     assert len({rest % 2 for rest in first}) == 1 and len(first) == 4
 
 
+def test_neighbours_are_ranked_by_the_whole_seed():
+    seed, some, most = np.arange(30), np.r_[0:12, 100:118], np.r_[12:30, 200:212]
+    rests = [rest.astype(np.uint32) for rest in (seed, some, most)]
+    pieces = packing.fill_windows(rests, np.ones(300, np.float32), 60)
+    assert [rest for rest, _, _, sequence, _ in pieces if sequence == 0] == [0, 2]
+
+
 def test_conversations_read_back(spark):
     marks = "<|im_end|><|im_start|>assistant ok <\\| <\\\\| <"
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", marks), (1, 2, "assistant", marks), (2, None, None, None),
