@@ -112,6 +112,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     no rows; other columns are ignored.
     """
     prints = written(fingerprints(documents, shingle_words), "fingerprints")
+    return (prints.join(_groups(prints, max_distance), "bits")
+            .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(bits, label, component_id) of every fingerprint; component_id is null where no member has a doc_id."""
     values = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     if max_distance:
         grouped = components(near_links(values.select("bits"), max_distance))
@@ -120,16 +126,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
         values = values.withColumn("label", F.col("bits"))
     values = values.select("bits", "first", F.coalesce("label", "bits").alias("label"))
     smallest = values.groupBy("label").agg(F.min("first").alias("component_id"))
-    component = values.join(smallest, "label").select("bits", "component_id")
-    return (prints.join(component, "bits")
-            .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
+    return values.join(smallest, "label").select("bits", "label", "component_id")
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents whose doc_id is the smallest of their near-duplicate group, columns unchanged."""
-    first = (near_duplicates(documents, shingle_words, max_distance)
-             .where("doc_id = component_id").select("doc_id").distinct())
-    return documents.join(first, "doc_id", "left_semi")
+    """The documents whose doc_id is the smallest of their near-duplicate group, columns unchanged.
+
+    Of a group in which no document has a doc_id, one document is kept.
+    """
+    prints = written(fingerprints(documents, shingle_words), "fingerprints")
+    groups = _groups(prints, max_distance)
+    first = prints.join(groups, "bits").where("doc_id = component_id").select("doc_id").distinct()
+    # Documents without an id are told apart by a row number, written so that it stays the same.
+    unnamed = written(documents.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id()), "unnamed")
+    rows = fingerprints(unnamed.select(F.col("_row").alias("doc_id"), "text"), shingle_words)
+    first_rows = (rows.join(groups.where("component_id is null"), "bits")
+                  .groupBy("label").agg(F.min("doc_id").alias("_row")))
+    return (documents.join(first, "doc_id", "left_semi").select(documents.columns)
+            .unionByName(unnamed.join(first_rows, "_row", "left_semi").select(documents.columns)))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

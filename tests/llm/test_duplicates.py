@@ -77,6 +77,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_documents_without_an_id_are_kept_once(spark):
+    rng = random.Random(4)
+    alone, twice, named = (words(rng, 50) for _ in range(3))
+    table = spark.createDataFrame([(None, alone), (None, twice), (None, f"{twice}\n"), (None, named), (7, named), (8, named)], TEXTS)
+    kept = sorted((r.text.strip(), r.doc_id) for r in keep_one_of_each_group(table).collect())
+    assert kept == sorted([(alone, None), (twice, None), (named, 7)])
+
+
 def test_masks_cover_all_pairs_within_the_distance():
     masks = [m % 2 ** 64 for m in covering_masks(2)]
     assert all(any(not m & (1 << i | 1 << j) for m in masks) for i in range(64) for j in range(64))
