@@ -2,8 +2,9 @@
 
 Every document becomes its token ids plus an end token.  Full windows of a
 long document are sequences of their own; what remains of each document (its
-rest) is indexed for retrieval.  The index is split over shards of bounded
-size by a hash of doc_id.  In a shard, a seed opens a sequence and BM25 over
+rest) is indexed for retrieval.  The index is split by content over shards of
+bounded size: rests are ordered by their most telling tokens, which brings related
+ones into one shard however large the corpus is.  In a shard, a seed opens a sequence and BM25 over
 token ids ranks the rests not yet used; the best ones fill the window, the
 last one cut to fit, and its remainder seeds the next sequence.  So only the
 last sequence of a shard can have room left.
@@ -32,6 +33,7 @@ from airstream.sources.tables import read_table
 WINDOW = 2048
 END_ID = 1
 SHARD_DOCUMENTS = 2000
+SAMPLED_PER_SHARD, MOST_SAMPLED = 100, 2_000_000
 CACHED_WORDS = 1_000_000
 K1, B = 1.2, 0.75
 
@@ -113,6 +115,45 @@ def _document_frequencies(batches):
     yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(counts[token])], ["token", "documents"])
 
 
+def content_key(rest: np.ndarray, rank: np.ndarray, tie: int) -> int:
+    """A 63-bit number that orders rests by their three tokens of lowest ``rank``, and then by ``tie``."""
+    bits, key = len(rank).bit_length(), 0
+    for place in [*np.unique(rank[rest])[:3].tolist(), *[len(rank)] * 3][:3]:
+        key = key << bits | place
+    left = 63 - 3 * bits
+    return key << left | tie % 2 ** left
+
+
+def _with_shard(rank: np.ndarray, bounds: np.ndarray | None):
+    """Adds each rest's shard, or without ``bounds`` gives the keys alone."""
+    def of_batches(batches):
+        for batch in batches:
+            rests, ties = batch.column("rest"), batch.column("tie")
+            keys = np.array([content_key(np.frombuffer(rest.as_py(), "<u4"), rank, tie.as_py())
+                             for rest, tie in zip(rests, ties)], np.int64)
+            if bounds is None:
+                yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
+            else:
+                shard = pa.array(np.searchsorted(bounds, keys, "right").astype(np.int64))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], shard], [*batch.schema.names[:-1], "shard"])
+    return of_batches
+
+
+def _sharded(tokens: DataFrame, total: int, rank: np.ndarray) -> DataFrame:
+    """``tokens`` with a shard number: ranges of the content key that hold about SHARD_DOCUMENTS rows each."""
+    shards = max(1, total // SHARD_DOCUMENTS)
+    if shards == 1:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+    # The tie spreads rows with the same tokens, such as copies, over several shards when one cannot hold them.
+    tied = tokens.withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
+    share = min(1.0, min(SAMPLED_PER_SHARD * shards, MOST_SAMPLED) / total)
+    sampled = tied if share == 1 else tied.sample(share, seed=0)
+    keys = np.sort(sampled.select("rest", "tie").mapInArrow(_with_shard(rank, None), "key long").toPandas()["key"])
+    bounds = keys[np.arange(1, shards) * len(keys) // shards]
+    return tied.mapInArrow(_with_shard(rank, bounds),
+                           "doc_id long, tokens long, full array<long>, rest binary, shard long")
+
+
 class Index:
     """Inverted BM25 index of one shard's rests."""
 
@@ -178,7 +219,10 @@ def packed(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> D
     frequency = np.zeros(int(counted["token"].max()) + 1 if len(counted) else 1)
     frequency[counted["token"].astype(int)] = counted["documents"]
     idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    shards = max(1, total // SHARD_DOCUMENTS)
+    # The rarest tokens tell most, but those of only a few rests cannot gather a shard and come last, all alike.
+    rank = np.full(len(frequency), len(frequency))
+    telling = np.flatnonzero(frequency >= SHARD_DOCUMENTS / 20)
+    rank[telling[np.argsort(frequency[telling], kind="stable")]] = np.arange(len(telling))
 
     def of_shard(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["doc_id", "tokens"], kind="stable").reset_index(drop=True)
@@ -196,10 +240,9 @@ def packed(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> D
                         sequence + number, offset))
         return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    return (tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(
-                of_shard, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                          "sequence_id long, offset long"))
+    return _sharded(tokens, total, rank).groupBy("shard").applyInPandas(
+        of_shard, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+                  "sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,19 @@ def test_neighbours_are_ranked_by_the_whole_seed():
     assert [rest for rest, _, _, sequence, _ in pieces if sequence == 0] == [0, 2]
 
 
+def test_related_documents_share_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 50)
+    rng = random.Random(9)
+    known = sorted(w for w in Tokenizer.from_file(TOKENIZER).get_vocab() if w.isascii() and w.isalpha() and len(w) > 6)
+    topics = [rng.sample(known, 12) for _ in range(80)]
+    texts = [(i, " ".join(rng.choices(topics[i % 80], k=60) + rng.choices(known[:50], k=20))) for i in range(400)]
+    sequences = defaultdict(list)
+    for r in packing.packed(spark.createDataFrame(texts, TEXTS), TOKENIZER, 400).collect():
+        sequences[r.sequence_id].append((r.offset, r.doc_id % 80))
+    pairs = [a[1] == b[1] for parts in map(sorted, sequences.values()) for a, b in zip(parts, parts[1:])]
+    assert np.mean(pairs) > 0.5
+
+
 def test_conversations_read_back(spark):
     marks = "<|im_end|><|im_start|>assistant ok <\\| <\\\\| <"
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", marks), (1, 2, "assistant", marks), (2, None, None, None),
