@@ -20,7 +20,7 @@ the right, in suffix order with the remaining parts and extensions to the left.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -142,13 +142,6 @@ def range_cuts(documents: DataFrame, partitions: int) -> list[tuple]:
     return sorted({keys[len(keys) * i // partitions] for i in range(1, partitions)}) if keys else []
 
 
-class _Run:
-    """The count so far of the phrase that a stream is at, per number of words."""
-
-    def __init__(self):
-        self.last, self.counts = None, [0] * (LONGEST + 1)
-
-
 def _phrase_ends(codes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Row k: where the first k words (after the language) of each key end, 0 where there are fewer."""
     spaces = np.flatnonzero(codes == 32) + 1
@@ -173,21 +166,33 @@ def _common_bytes(codes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.
 
 def _counted(min_count: int, cuts: list[tuple]):
     """Counts phrases in a sorted stream of windows; those that a cut runs through come in parts of any size."""
-    split = {b"".join(w + b" " for w in cut[:k]) for cut in cuts for k in range(1, len(cut) + 1)}
+    split = sorted({b"".join(w + b" " for w in cut[:k]) for cut in cuts for k in range(1, len(cut) + 1)})
+
+    def cut_runs(key, n: int) -> list[list[int]]:
+        """Per number of words, the rows of a sorted batch where a phrase begins that a cut runs through."""
+        rows = [[0] for _ in range(LONGEST + 1)]
+        for phrase in split[bisect_left(split, key(0)):bisect_right(split, key(n - 1))]:
+            at = bisect_left(range(n), phrase, key=key)
+            if at < n and key(at).startswith(phrase):
+                rows[phrase.count(b" ") - 1].append(at)
+        return rows
 
     def of_batches(batches):
-        last, carried = None, [0] * (LONGEST + 1)
+        last, carried = b"", [0] * (LONGEST + 1)
         for batch in batches:
-            keys, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-            if not keys:
+            if not batch.num_rows:
                 continue
-            if last is not None:
+            keys, n = batch.column(0), batch.column(1).to_numpy()
+            ends = np.frombuffer(keys.buffers()[1], np.int32)[keys.offset:keys.offset + len(keys) + 1].astype(np.int64)
+            text = last + keys.buffers()[2].to_pybytes()[ends[0]:ends[-1]]
+            ends += len(last) - ends[0]
+            if last:
                 # The stream goes on from its last window, whose counts are carried over.
-                keys, n = [last, *keys], np.append(0, n)
-            codes = np.frombuffer(b"".join(keys), np.uint8)
-            stop = np.cumsum([len(k) for k in keys])
-            start = stop - np.diff(stop, prepend=0)
+                ends, n = np.append(0, ends), np.append(0, n)
+            start, stop = ends[:-1], ends[1:]
+            codes = np.frombuffer(text, np.uint8)
             ends, common = _phrase_ends(codes, start, stop), _common_bytes(codes, start, stop)
+            begun = cut_runs(lambda i: text[start[i]:stop[i]], len(start))
             found, counts = [], []
             for k, end in enumerate(ends):
                 rows = np.flatnonzero(end)
@@ -201,15 +206,12 @@ def _counted(min_count: int, cuts: list[tuple]):
                 rows = rows[first]
                 if ends[k][-1]:
                     carried[k], total, rows = int(total[-1]), total[:-1], rows[:-1]
-                if split:
-                    keep = [i for i, r in enumerate(rows.tolist()) if total[i] >= min_count or keys[r][:end[r]] in split]
-                else:
-                    keep = np.flatnonzero(total >= min_count).tolist()
-                found += [keys[rows[i]][:end[rows[i]]] for i in keep]
+                keep = np.flatnonzero((total >= min_count) | np.isin(rows, begun[k]))
+                found += [text[start[r]:start[r] + end[r]] for r in rows[keep].tolist()]
                 counts += total[keep].tolist()
-            last = keys[-1]
+            last = text[start[-1]:]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(counts, pa.int64())], ["key", "n"])
-        if last is not None:
+        if last:
             parts = _parts(last)
             found = [b"".join(w + b" " for w in parts[:k + 1]) for k in range(len(parts))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(carried[:len(parts)], pa.int64())], ["key", "n"])
