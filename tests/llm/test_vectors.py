@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from airstream.llm import close_vectors as C
+from airstream.llm import whitening as W
 
 COLUMNS = "vec_id long, embedding array<float>, label int, first string, copies int"
 
@@ -64,3 +65,45 @@ def test_a_common_first_coordinate_is_spread_over_groups(spark):
 def test_no_usable_vector_links(spark):
     assert C.close_vectors(frame(spark, {1: [1.0]}).where("false")).collect() == []
     assert [tuple(r) for r in C.close_vectors(frame(spark, {1: None, })).collect()] == [(1, 0, 1, True)]
+
+
+def test_eigenpairs_match_a_dense_solution():
+    rng = np.random.default_rng(1)
+    passes = []
+    for dims, values in ((6, [5, 4, 3, 2, 1, 0]), (300, np.linspace(1, 3, 300) ** 6), (64, [1] * 64), (300, [2] * 5 + [1] * 295)):
+        axes = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
+        a = axes * np.array(values, float) @ axes.T
+        product = lambda block: passes.append(1) or a @ block
+        found, vectors = W.leading_eigenpairs(product, dims, 20)
+        best = np.sort(values)[::-1][:20]
+        assert np.allclose(found, best, rtol=0, atol=1e-13 * best[0])
+        assert np.abs(a @ vectors - vectors * found).max() < 1e-13 * best[0]
+        assert np.allclose(vectors.T @ vectors, np.eye(len(found)), atol=1e-13)
+    assert len(passes) < 400
+
+
+def test_whitened_vectors_match_numpy(spark, vectors):
+    wanted = {i: v for i, v in vectors.items() if v is not None and None not in v and len(v) == 16 and np.isfinite(v).all()}
+    x = np.floor(64 * np.array([*wanted.values()], np.float32).astype(float)).astype(np.int64) + 1_000_000
+    n, apart = len(x), x - x.mean(0)
+    values, axes = np.linalg.eigh(apart.T @ apart / n)
+    values, axes = values[::-1], axes[:, ::-1]
+    rows = {r.vec_id: r for r in W.whitened(frame(spark, vectors), 8).collect()}
+    assert sorted(rows) == sorted(wanted)
+    signs = None
+    for k, i in enumerate(wanted):
+        r = rows[i]
+        along = apart[k] @ axes[:, :8] / np.sqrt(values[:8])
+        signs = np.sign(along * r.whitened) if signs is None else signs
+        assert np.allclose(r.whitened, along * signs, atol=1e-9)
+        assert (r.n, r.deviation) == (n, sum((n * a - b) ** 2 for a, b in zip(x[k].tolist(), x.sum(0).tolist())))
+        assert np.allclose(r.explained, values[:8] / values.sum(), rtol=1e-9) and r.identity_error < 1e-10
+
+
+def test_whitening_of_few_and_of_huge_vectors(spark):
+    assert W.whitened(frame(spark, {1: None, 2: [math.nan] * 16})).collect() == []
+    same = W.whitened(frame(spark, {1: [1.0, 2.0], 2: [1.0, 2.0]})).collect()
+    assert [(r.n, r.deviation, r.whitened) for r in same] == [(2, 0, [])] * 2
+    # Components whose squares, or which themselves, do not fit a long.
+    huge = {r.vec_id: r for r in W.whitened(frame(spark, {1: [3e7, 0], 2: [0, 1e30], 3: [1, 1]})).collect()}
+    assert huge[2].deviation is None and len(huge) == 3 and all(np.isfinite(r.whitened).all() for r in huge.values())
