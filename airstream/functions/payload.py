@@ -34,23 +34,23 @@ def parse_reading(value: Column | str = "value") -> Column:
     """
     text = _col(value).cast("string")
     checked = F.from_json(_wrapped(text), READING_CHECKED, _STRICT)
-    return F.when(F.is_valid_utf8(text) & _complete(checked, text), _typed(checked["v"], text))
+    return F.when(F.is_valid_utf8(text) & _complete(checked, text), _typed(F.get(checked["v"], 0), text))
 
 
 def _wrapped(text: Column) -> Column:
-    """The text as a field of an object: text after the first value then breaks the whole."""
-    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+    """The text as the only element of a list in an object: a field after it breaks the whole, another value adds an element."""
+    return F.concat(F.lit('{"v":['), text, F.lit("]}"))
 
 
 def _complete(checked: Column, text: Column) -> Column:
     """Whether a text parsed in its wrapping is one complete object.
 
     A flagged text is either incomplete or has a wrongly typed field, whose
-    other fields stand.  One with two closing braces in a row might close the
+    other fields stand.  One in which a list ends after an object might close the
     wrapping itself.  Only these, which are rare, are parsed a second time.
     """
-    doubtful = checked["_corrupt"].isNotNull() | text.rlike(r"\}\s*\}")
-    return (F.length(text) > 0) & (~doubtful | is_json_object(text))
+    doubtful = checked["_corrupt"].isNotNull() | text.rlike(r"\}\s*\]")
+    return (F.size(checked["v"]) == 1) & (~doubtful | is_json_object(text))
 
 
 def _typed(reading: Column, text: Column) -> Column:
@@ -72,8 +72,9 @@ def _typed(reading: Column, text: Column) -> Column:
         *[F.when(reading[name].isNotNull(), F.struct(number(name).alias("pollution_level"))).alias(name) for name in ("MQ-7", "MQ-135")],
         F.when(quoted(kinds["nearest_city"]), reading["nearest_city"]).alias("nearest_city"),
         F.when(~quoted(kinds["distance_to_city_km"]), reading["distance_to_city_km"]).alias("distance_to_city_km")))
+    # A name or a value may also spell plain characters as escapes.
     converted = (text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
-                 | text.rlike(r'"nearest_city"\s*:\s*[^"n\s]'))
+                 | text.rlike(r'"nearest_city"\s*:\s*[^"n\s]|\\u00[0-7]'))
     return F.when(converted, strict).otherwise(reading)
 
 
@@ -87,7 +88,7 @@ def with_reading(df: DataFrame, value: str = "value", name: str = "reading") ->
     """
     text = F.col(value).cast("string")
     parsed = df.withColumn("__checked", F.when(F.is_valid_utf8(text), F.from_json(_wrapped(text), READING_CHECKED, _STRICT)))
-    checked = parsed.withColumn("__reading", F.when(_complete(F.col("__checked"), text), _typed(F.col("__checked")["v"], text)))
+    checked = parsed.withColumn("__reading", F.when(_complete(F.col("__checked"), text), _typed(F.get(F.col("__checked")["v"], 0), text)))
     return checked.select(*df.columns, F.inline(F.array(F.struct(F.col("__reading").alias(name)))))
 
 
@@ -97,7 +98,7 @@ def is_json_object(text: Column | str) -> Column:
     No text can close both an object and an array around it, so being a single value in either settles it.
     """
     text = _col(text)
-    inside = F.from_json(_wrapped(text), JSON_OBJECT_CHECK, _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), JSON_OBJECT_CHECK, _STRICT)
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<location: string>>", _STRICT)
     return F.coalesce((F.length(text) > 0) & inside["_corrupt"].isNull() & inside["v"].isNotNull() & (F.size(listed) == 1),
                       F.lit(False))

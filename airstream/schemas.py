@@ -14,11 +14,11 @@ READING = T.StructType([
     T.StructField("distance_to_city_km", T.DoubleType(), True),
 ])
 
-# A reading wrapped in an object, plus the parser's corrupt-record column, set
-# when the text is not one JSON object or a field has the wrong type.
-READING_CHECKED = T.StructType([T.StructField("v", READING, True), T.StructField("_corrupt", T.StringType(), True)])
+# A reading as the only element of a list in an object, plus the parser's corrupt-record
+# column, set when the text is not one JSON object or a field has the wrong type.
+READING_CHECKED = T.StructType([T.StructField("v", T.ArrayType(READING), True), T.StructField("_corrupt", T.StringType(), True)])
 
-# The same for any object, whatever its fields hold.
+# Any object as a field of another, whatever its own fields hold.
 JSON_OBJECT_CHECK = T.StructType([T.StructField("v", T.StructType([T.StructField("\0", T.StringType(), True)]), True),
                                   T.StructField("_corrupt", T.StringType(), True)])
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airstream.functions.payload import parse_reading, reading_fields, with_reading
+from airstream.functions.payload import malformed, malformed_given_reading, parse_reading, reading_fields, with_reading
 from airstream.operators.geo import gazetteer_problems
 from airstream.operators.summaries import grid_cells, level_histogram
 
@@ -22,6 +22,13 @@ CASES = [
     (GOOD.replace("8.5", '"-Infinity"'), (*FULL[:2], None, *FULL[3:])), (GOOD.replace("2]", '"NaN"]'), (None, *FULL[1:])),
     (GOOD.replace("7}", '"high"}'), (FULL[0], None, *FULL[2:])), (GOOD.replace("km\": 3", 'km": "INF"'), (*FULL[:4], None)),
     (GOOD.replace('"A"', '"NaN"'), (*FULL[:3], "NaN", 3.0)),
+    # Fields after the object, also under the names that the parser's own wrapping uses.
+    (GOOD + ',"w":1', NONE), (GOOD + ',"v":{"nearest_city":"B"}', NONE), (GOOD + '],"w":[1', NONE), (GOOD + '],"v":[{"nearest_city":"B"}', NONE),
+    (GOOD[:-1] + ', "x": [{"y": 1}]}', FULL), (GOOD[:-1] + ', "x": [{"y": 1} ]', NONE), ("", NONE), (" ", NONE),
+    # Plain characters spelled as escapes.
+    (GOOD.replace('nearest_city": "A"', 'nearest\\u005fcity": 5'), (*FULL[:3], None, 3.0)),
+    (GOOD.replace('nearest_city": "A"', 'nearest\\u005fcity": "\\u0041"'), FULL),
+    (GOOD.replace("7}", '"\\u004eaN"}'), (FULL[0], None, *FULL[2:])),
 ]
 
 
@@ -34,6 +41,12 @@ def test_strict_parsing(spark, by_row):
     assert {CASES[r.i][0]: tuple(r)[1:] for r in rows} == dict(CASES)
 
 
+def test_a_payload_without_reading_is_malformed(spark):
+    table = spark.createDataFrame([(text,) for text, _ in CASES], "value string")
+    rows = with_reading(table).select("value", malformed("value").alias("m"), malformed_given_reading("value", "reading").alias("g")).collect()
+    assert [r.value for r in rows if r.m != r.g or r.m != (dict(CASES)[r.value] == NONE)] == []
+
+
 def test_extreme_coordinates_and_levels(spark):
     rows = [(3e8, float("-inf"), 6.0, 6.0, True), (-1e-17, 0.05, -1e-17, 1e300, False), (float("nan"), 1.0, None, None, False)]
     readings = spark.createDataFrame(rows, "lat double, lon double, mq7 double, mq135 double, dangerous boolean")

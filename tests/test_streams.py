@@ -167,6 +167,9 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, folder):
     write("a.parquet", [0, 0, 1, 2, 3, 4, 5], 0)
     write("b.parquet", [8], 7)
     write("c.parquet", [0.5, 9], 8)
+    # The file source takes files by their time.
+    for minute, name in enumerate(["a", "b", "c"]):
+        os.utime(os.path.join(src, f"{name}.parquet"), (1_700_000_000 + 60 * minute,) * 2)
     out = os.path.join(folder, "hours")
     source = {"format": "parquet", "path": src, "maxFilesPerTrigger": 1}
     J.await_all([J.hourly_counts_job(read_topic(spark, source, "air_quality"), out, os.path.join(folder, "ck"),
