@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstream.functions.timecols import time_bucket
+
 _B = "__bucket"
 _RN = "__rn"
 
@@ -69,3 +71,34 @@ def with_running_max(df: DataFrame, keys: list[str], order: list[str], bucket: C
     j = d.join(prior, on=[*keys, _B], how="left")
     j = j.withColumn(out, F.greatest(F.col(out), F.col("__prior")))
     return j.drop(_B, "__prior")
+
+
+def with_rank(df: DataFrame, keys: list[str], order: list[str], bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's place (from 1) among the rows of its key, in the order of ``order``."""
+    d = df.withColumn(_B, bucket)
+    d = d.withColumn(_RN, F.row_number().over(Window.partitionBy(*keys, _B).orderBy(*order)).cast("long"))
+    sizes = d.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__size"))
+    before = sizes.select(*keys, _B, F.sum("__size").over(
+        Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
+    return (d.join(before, [*keys, _B]).withColumn(out, F.col(_RN) + F.coalesce("__before", F.lit(0)))
+            .drop(_B, _RN, "__before"))
+
+
+def first_at_or_after(df: DataFrame, keys: list[str], order: list[str], at: Column, seconds: int, out: str) -> DataFrame:
+    """For every row, ``out``: the first row of its key (a struct of ``order``) whose time is ``at`` or later.
+
+    ``order`` starts with the timestamp and makes rows unique; ``seconds`` is the
+    width of the buckets.  Returns keys, order and ``out``, null where no row follows.
+    """
+    time = F.col(order[0])
+    rows = df.select(*keys, *order, time.alias("__time"), F.struct(*order).alias("__row"))
+    asked = df.select(*keys, *order, at.alias("__time"), F.lit(None).cast(rows.schema["__row"].dataType).alias("__row"))
+    both = rows.unionByName(asked).withColumn(_B, time_bucket("__time", seconds))
+    # From the latest time backwards, rows before the questions asked at their time.
+    back = (Window.partitionBy(*keys, _B).orderBy(F.desc("__time"), F.col("__row").isNull())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    here = both.withColumn(out, F.min("__row").over(back)).where(F.col("__row").isNull())
+    later = (both.groupBy(*keys, _B).agg(F.min("__row").alias("__least"))
+             .select(*keys, _B, F.min("__least").over(Window.partitionBy(*keys).orderBy(F.desc(_B))
+                                                      .rowsBetween(Window.unboundedPreceding, -1)).alias("__later")))
+    return here.join(later, [*keys, _B]).select(*keys, *order, F.coalesce(out, "__later").alias(out))

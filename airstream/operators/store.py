@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstream.functions import payload as P
-from airstream.functions.timecols import epoch_seconds
+from airstream.functions.timecols import epoch_seconds, time_bucket
 from airstream.operators.readings import one_per_record, topic_rows
+from airstream.operators.sequences import with_rank
+from airstream.session import written
 
 
 def log_texts(log: DataFrame, topic: str) -> DataFrame:
@@ -57,6 +59,27 @@ def ingestion_latency(texts: DataFrame, store: DataFrame) -> DataFrame:
                     (F.col("d.timestamp") - epoch_seconds(F.col("r.ts"))).alias("latency_s"))
 
 
+def backfill(texts: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pair every record of ``texts`` with its own document: (the repaired store, the surplus documents).
+
+    Among equal texts the k-th record, by time, belongs to the k-th document.
+    The repaired store has a row per record, ``added`` where no document was
+    left for it; documents without a record keep all their columns.  Ranks are
+    taken per text and hour, so a very common text is spread over many tasks,
+    and travel with a digest instead of the text.
+    """
+    texts = written(texts, "log_texts")
+    ranked = with_rank(texts.select("partition", "offset", "ts", F.sha2("text", 256).alias("digest")),
+                       ["digest"], ["ts", "partition", "offset"], time_bucket("ts", 3600), "k")
+    kept = with_rank(store.where(F.col("mensaje").isNotNull()).select(F.sha2("mensaje", 256).alias("digest"), "doc_id", "timestamp"),
+                     ["digest"], ["timestamp", "doc_id"], F.floor(F.col("timestamp") / 3600), "k")
+    pairs = written(ranked.join(kept, ["digest", "k"]).select("partition", "offset", "doc_id", "timestamp"), "paired_documents")
+    repaired = texts.join(pairs, ["partition", "offset"], "left").select(
+        "partition", "offset", F.col("text").alias("mensaje"), "doc_id",
+        F.coalesce("timestamp", epoch_seconds("ts")).alias("timestamp"), F.col("doc_id").isNull().alias("added"))
+    return repaired, store.join(pairs.select("doc_id"), "doc_id", "left_anti").select(store.columns)
+
+
 def hourly_inserts(store: DataFrame) -> DataFrame:
     """Documents and empty documents per UTC hour of insert time (epoch seconds)."""
     hour = F.timestamp_seconds((F.floor(F.col("timestamp") / F.lit(3600.0)) * F.lit(3600)))

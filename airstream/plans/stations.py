@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstream.operators import readings as R
 from airstream.operators import stations as ST
+from airstream.operators.exposure import neighbour_outliers
 from airstream.sources.tables import read_log
 
 SILENCE_HOURS = 6.0
@@ -32,6 +33,11 @@ def dangerous_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.dangerous_runs(R.flat_readings(read_log(spark, tables_dir)), MIN_STREAK)
 
 
+def station_neighbour_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspect stations: locations whose daily mean level is far from that of the others around them."""
+    return neighbour_outliers(R.flat_readings(read_log(spark, tables_dir)))
+
+
 TRAINING_SHARE = 0.75
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstream.operators import store as ST
 from airstream.schemas import TOPIC_READINGS
+from airstream.session import run_folder
 from airstream.sources.tables import read_log, read_store
 
 
@@ -20,6 +21,15 @@ def store_missing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_store(spark, tables_dir))
 
 
+def store_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the store repaired to one document per record, and the surplus documents; return the repaired store."""
+    run = run_folder(spark, "store_backfill")
+    repaired, surplus = ST.backfill(ST.log_texts(read_log(spark, tables_dir), TOPIC_READINGS), read_store(spark, tables_dir))
+    surplus.write.parquet(f"{run}/surplus")
+    repaired.write.parquet(f"{run}/readings")
+    return spark.read.schema(repaired.schema).parquet(f"{run}/readings")
+
+
 def store_hourly_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored documents, and empty ones, per UTC hour of insert time."""
     return ST.hourly_inserts(read_store(spark, tables_dir))
