@@ -7,7 +7,7 @@ busiest station is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstream.functions.timecols import seconds_between, time_bucket, utc_day
@@ -42,6 +42,31 @@ def silences(readings: DataFrame, hours: float = 6.0) -> DataFrame:
                     gap.alias("gap_hours")))
 
 
+def sessions(readings: DataFrame, hours: float = 6.0) -> DataFrame:
+    """Periods of activity per location: readings no more than ``hours`` apart belong together.
+
+    Columns: lat, lon, session_start, session_end, readings, dangerous.
+    Readings of one hour are merged first, so that a busy station weighs as much as any other.
+    """
+    located = readings.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    width = min(BUCKET_SECONDS, int(hours * 3600)) or 1
+    return joined_sessions(
+        located.groupBy(*LOCATION, time_bucket("ts", width).alias("bucket"))
+        .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("readings"),
+             F.count(F.when(F.col("dangerous"), 1)).alias("dangerous")).drop("bucket"), hours)
+
+
+def joined_sessions(parts: DataFrame, hours: float = 6.0) -> DataFrame:
+    """Sessions, or parts of them, joined where no more than ``hours`` lie between them."""
+    before = Window.partitionBy(*LOCATION).orderBy("session_start", "session_end").rowsBetween(Window.unboundedPreceding, -1)
+    gap = seconds_between("session_start", F.max("session_end").over(before)) > F.lit(3600.0 * hours)
+    numbered = parts.withColumn("new", F.coalesce(gap, F.lit(False)).cast("int"))
+    so_far = Window.partitionBy(*LOCATION).orderBy("session_start", "session_end").rowsBetween(Window.unboundedPreceding, 0)
+    return (numbered.withColumn("number", F.sum("new").over(so_far)).groupBy(*LOCATION, "number")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("readings").alias("readings"), F.sum("dangerous").alias("dangerous")).drop("number"))
+
+
 def dangerous_runs(readings: DataFrame, min_length: int = 3) -> DataFrame:
     """Maximal runs of consecutive dangerous readings of a location, at least ``min_length`` long.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airstream.operators import offsets as O
+from airstream.operators.readings import flat_readings
+from airstream.operators.totals import all_versions, publish_daily_totals
 from airstream.schemas import TOPIC_READINGS
 from airstream.session import run_folder
 from airstream.sources.tables import read_log
@@ -33,6 +35,12 @@ def write_deduplicated_log(log: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+def versioned_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the daily totals as they stood after each arrival day; return all versions together."""
+    table = f"{run_folder(spark, 'daily_totals')}/totals"
+    return all_versions(spark, table, publish_daily_totals(flat_readings(read_log(spark, tables_dir)), table))
+
+
 def deduplicated_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log written with each record exactly once; returns the written table."""
     out = write_deduplicated_log(read_log(spark, tables_dir), run_folder(spark, "deduplicated_log"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstream.schemas import TOPIC_READINGS
+from airstream.operators.readings import topic_rows
+from airstream.schemas import ENVELOPE, TOPIC_READINGS
 from airstream.session import run_folder
 from airstream.sources.archive import document_sink, read_csv_archive
 from airstream.sources.tables import LOG, table_path
 from airstream.sources.topic import read_topic
+from airstream.sources.versions import read_version
 from airstream.streaming import jobs as J
 from airstream.streaming.batches import row_count_writer
 
@@ -46,7 +48,7 @@ def running_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running total of all messages after the stream has caught up."""
     run = run_folder(spark, "running_count")
     J.await_all([J.running_count_job(_stream(spark, tables_dir), f"{run}/total", f"{run}/checkpoint", CATCH_UP)])
-    return spark.read.parquet(f"{run}/total")
+    return read_version(spark, f"{run}/total")
 
 
 def running_count_by_city_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def running_count_by_city_stream(spark: SparkSession, tables_dir: str) -> DataFr
     run = run_folder(spark, "running_count_by_city")
     J.await_all([J.running_count_by_city_job(_stream(spark, tables_dir), f"{run}/counts",
                                              f"{run}/checkpoint", CATCH_UP)])
-    return spark.read.parquet(f"{run}/counts")
+    return read_version(spark, f"{run}/counts")
 
 
 def _run_dangerous(spark: SparkSession, tables_dir: str) -> str:
@@ -127,3 +129,26 @@ def watermarked_hourly_counts_stream(spark: SparkSession, tables_dir: str) -> Da
     J.await_all([J.hourly_counts_job(_stream(spark, tables_dir), f"{run}/hours", f"{run}/checkpoint",
                                      trigger=CATCH_UP)])
     return _written(spark, f"{run}/hours", "hour timestamp, messages long, dangerous long")
+
+
+def station_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest reading of every station location after the stream has caught up."""
+    run = run_folder(spark, "station_status")
+    J.await_all([J.station_status_job(_stream(spark, tables_dir), f"{run}/status", f"{run}/checkpoint", CATCH_UP)])
+    return read_version(spark, f"{run}/status")
+
+
+def unique_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic passed on with each record once; returns the records as written."""
+    run = run_folder(spark, "unique_messages")
+    J.await_all([J.unique_messages_job(_stream(spark, tables_dir), f"{run}/records", f"{run}/checkpoint", CATCH_UP)])
+    return spark.read.schema(ENVELOPE).parquet(f"{run}/records")
+
+
+def station_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's periods of activity, from the stream of distinct records."""
+    run = run_folder(spark, "station_sessions")
+    J.await_all([J.unique_messages_job(_stream(spark, tables_dir), f"{run}/records", f"{run}/unique", CATCH_UP)])
+    records = read_topic(spark, {"format": "parquet", "path": f"{run}/records"}, TOPIC_READINGS)
+    J.await_all([J.station_sessions_job(topic_rows(records), f"{run}/sessions", f"{run}/checkpoint", trigger=CATCH_UP)])
+    return read_version(spark, f"{run}/sessions")

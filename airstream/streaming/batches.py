@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airstream.sources.versions import drop_version, publish_version
+
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Readers that have just opened a version get this many batches of time to read it.
+KEPT_VERSIONS = 10
+
 
 def apply_trigger(writer, trigger: str | None):
     """``None``: as soon as possible; ``"available_now"``: catch up and stop; else a processing-time interval."""
@@ -72,6 +77,22 @@ def distinct_locations_writer(path: str) -> BatchWriter:
         batch.select("location").distinct(), path, batch_id)
 
 
-def table_writer(path: str) -> BatchWriter:
-    """Replace a table with the batch (for complete-mode results)."""
-    return lambda batch, batch_id: batch.write.mode("overwrite").parquet(path)
+def batch_label(df: DataFrame, batch_id: int) -> str:
+    """A name for the batch that stays the same when it is run again."""
+    return f"{df.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId') or 'none'}/{batch_id}"
+
+
+def table_writer(path: str, table: Callable[[DataFrame], DataFrame] | None = None, keep: int = KEPT_VERSIONS) -> BatchWriter:
+    """Publish each batch, or the ``table`` made from it, as the next whole version (see ``sources.versions``).
+
+    Of the versions that this run of the job published, the last ``keep`` stay.
+    """
+    mine = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = publish_version(table(batch) if table else batch, path, batch_label(batch, batch_id))
+        if folder:
+            mine.append(folder)
+        while len(mine) > keep:
+            drop_version(batch.sparkSession, path, mine.pop(0))
+    return write

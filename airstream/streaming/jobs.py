@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstream.functions.levels import DANGER_MQ7, DANGER_MQ135, dangerous
-from airstream.functions.payload import with_reading
+from airstream.functions.payload import reading_fields, with_reading
 from airstream.operators.publish import alert_json, keyed_by_location
+from airstream.operators.readings import flat_readings
+from airstream.operators.stations import joined_sessions, sessions
 from airstream.schemas import TOPIC_ALERTS, TOPIC_DANGEROUS
 from airstream.sources.archive import CSV_OPTIONS, archive_rows, documents
 from airstream.sources.topic import publish
+from airstream.sources.versions import read_version, versions
 from airstream.streaming.batches import (BatchWriter, apply_trigger, distinct_locations_writer, per_batch,
                                          row_count_writer, table_writer, write_batch_partition)
+from airstream.streaming.unique import unique_records
 
 DEFAULT_ALERT = "Dangerous emissions detected"
 
@@ -118,7 +122,7 @@ def document_store_job(envelopes: DataFrame, sink: dict, checkpoint: str, clock:
 
 def running_count_job(envelopes: DataFrame, table: str, checkpoint: str,
                       trigger: str | None = None) -> StreamingQuery:
-    """A running total of all messages; the one-row table is replaced after every batch."""
+    """A running total of all messages; every batch publishes the one-row table anew."""
     total = envelopes.groupBy().agg(F.count(F.lit(1)).alias("message_count"))
     w = (total.writeStream.outputMode("complete").foreachBatch(table_writer(table))
          .option("checkpointLocation", checkpoint))
@@ -135,6 +139,48 @@ def running_count_by_city_job(envelopes: DataFrame, table: str, checkpoint: str,
     return apply_trigger(w, trigger).start()
 
 
+def station_status_job(envelopes: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """The latest reading of every location, published anew after every batch.
+
+    The latest has the greatest envelope time, then partition, then offset,
+    however late others arrive.  The state holds one reading per location.
+    """
+    order = ["ts", "partition", "offset"]
+    fields = reading_fields("reading")
+    flat = with_readings(envelopes.withColumnRenamed("timestamp", "ts")).select(
+        *[fields[n].alias(n) for n in ("lat", "lon", "mq7", "mq135", "nearest_city")], *order, "dangerous")
+    latest = F.max_by(F.struct(*order, "mq7", "mq135", "nearest_city", "dangerous"), F.struct(*order))
+    status = (flat.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).groupBy("lat", "lon")
+              .agg(latest.alias("latest")).select("lat", "lon", "latest.*"))
+    w = (status.writeStream.outputMode("complete").foreachBatch(table_writer(table))
+         .option("checkpointLocation", checkpoint))
+    return apply_trigger(w, trigger).start()
+
+
+def unique_messages_job(envelopes: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append every record of the topic to a folder once, whenever its copies arrive (see ``unique``)."""
+    w = (unique_records(envelopes).writeStream.outputMode("append").format("parquet").option("path", path)
+         .option("checkpointLocation", checkpoint))
+    return apply_trigger(w, trigger).start()
+
+
+def station_sessions_job(unique_envelopes: DataFrame, table: str, checkpoint: str, hours: float = 6.0,
+                         trigger: str | None = None) -> StreamingQuery:
+    """Each location's periods of activity, published anew after every batch of distinct records.
+
+    A batch is first reduced to its own sessions.  These are joined with the
+    ones published last, so a late message may extend, join or add sessions.
+    """
+    def updated(batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        found = sessions(flat_readings(batch, topic=None, dedup=False), hours)
+        if versions(spark, table):
+            found = found.unionByName(read_version(spark, table))
+        return joined_sessions(found, hours)
+
+    return per_batch(unique_envelopes, [table_writer(table, updated)], checkpoint, trigger)
+
+
 def hourly_counts_job(envelopes: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
                       trigger: str | None = None) -> StreamingQuery:
     """Messages and dangerous readings per hour of envelope time, with a watermark.

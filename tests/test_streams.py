@@ -13,6 +13,7 @@ import pytest
 import bruteforce as bf
 from airstream.sources.archive import document_sink, read_csv_archive
 from airstream.sources.topic import read_topic
+from airstream.sources.versions import read_version
 from airstream.streaming import jobs as J
 from airstream.plans import streams as SP
 
@@ -60,7 +61,7 @@ def test_batch_counts_restart_and_running_total(spark, folder):
     assert got == [(0, 5), (1, 7), (2, 1)]
     total = os.path.join(folder, "total")
     J.await_all([J.running_count_job(read_topic(spark, source, "air_quality"), total, os.path.join(folder, "ck2"), "available_now")])
-    assert spark.read.parquet(total).collect()[0]["message_count"] == 13
+    assert read_version(spark, total).collect()[0]["message_count"] == 13
 
 
 EDGE = [
