@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstream.functions.geodesic import valid_position
 from airstream.functions.levels import usable_level
 from airstream.functions.timecols import time_bucket, utc_day
+from airstream.operators.geo import places_within
+from airstream.operators.sequences import with_previous
+from airstream.session import written
 
 SENSORS = {"mq7": "MQ-7", "mq135": "MQ-135"}
 EIGHT_HOURS = 8
@@ -93,3 +97,44 @@ def daily_forecasts(readings: DataFrame, first_day: str) -> DataFrame:
     start = F.lit(first_day).cast("date")
     return (made.where((F.col("day") >= start) & (F.col("since") < start)).join(chosen, ["sensor", "day"])
             .select("nearest_city", "sensor", "day", "actual", F.get("means", F.col("memory")).alias("forecast")))
+
+
+def hourly_levels(readings: DataFrame, hours: int = 6) -> DataFrame:
+    """A regular hourly series per location: the level at each full hour, on the line between its neighbours in time.
+
+    Gaps of more than ``hours`` stay open, and nothing is carried beyond the
+    first and last level.  Levels at one time are averaged first.
+    """
+    sensor = F.explode(F.array(*[F.struct(F.lit(s).alias("sensor"), finite(s).alias("level")) for s in SENSORS])).alias("of")
+    levels = (readings.where(finite("lat").isNotNull() & finite("lon").isNotNull()).select("lat", "lon", "ts", sensor)
+              .where(F.col("of.level").isNotNull()).groupBy("lat", "lon", "of.sensor", "ts").agg(F.avg("of.level").alias("level")))
+    steps = with_previous(levels, ["lat", "lon", "sensor"], ["ts"], time_bucket("ts", 3600), ["ts", "level"])
+    micros = 3_600_000_000
+    now, before = F.unix_micros("ts"), F.unix_micros("prev_ts")
+    last = F.floor(now / micros)
+    # Full hours after the last level up to this one; after a long gap only this one's own time can be one.
+    near = F.coalesce(now - before <= hours * micros, F.lit(False))
+    first = F.when(near, F.floor(before / micros) + 1).otherwise(F.when(now % micros == 0, last))
+    at = F.col("number") * micros
+    value = (F.when(at == now, F.col("level"))
+             .otherwise(F.col("prev_level") + (F.col("level") - F.col("prev_level")) * ((at - before) / (now - before))))
+    return (steps.where(first <= last).withColumn("number", F.explode(F.sequence(first, last)))
+            .groupBy("lat", "lon", F.timestamp_micros(at).alias("hour"))
+            .agg(*[F.max(F.when(F.col("sensor") == s, value)).alias(s) for s in SENSORS]))
+
+
+def city_levels(readings: DataFrame, cities: DataFrame, reach_km: float = 50.0) -> DataFrame:
+    """Per day and place, the mean of the daily levels of all locations within reach, each weighing 1 / max(km, 1)^2.
+
+    Columns: day, city_ord, city, locations, mq7, mq135.
+    """
+    placed = readings.where(valid_position("lat", "lon") & (F.abs("lon") <= 180))
+    daily = written(placed.groupBy(utc_day("ts").alias("day"), "lat", "lon").agg(*[F.avg(finite(s)).alias(s) for s in SENSORS])
+                    .where(F.coalesce(*SENSORS).isNotNull()), "daily_levels")
+    near = places_within(daily.select("lat", "lon").distinct(), cities, reach_km)
+    weighed = daily.join(near, ["lat", "lon"]).withColumn("weight", 1 / F.pow(F.greatest("km", F.lit(1.0)), 2))
+
+    def mean(s: str) -> Column:
+        return F.sum(F.col(s) * F.col("weight")) / F.sum(F.when(F.col(s).isNotNull(), F.col("weight")))
+
+    return weighed.groupBy("day", "city_ord", "city").agg(F.count(F.lit(1)).alias("locations"), *[mean(s).alias(s) for s in SENSORS])

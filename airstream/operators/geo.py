@@ -9,6 +9,8 @@ a gazetteer of any size is compared with a few hundred coarse cells only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +92,29 @@ def with_nearest_city(points: DataFrame, cities: DataFrame, valid: Column | None
         *[c for c in points.columns if c != "__ok"], "city_ord", "city", "km")
 
 
+def places_within(positions: DataFrame, cities: DataFrame, reach_km: float) -> DataFrame:
+    """Every pair of a distinct position (lat, lon) and a place at most ``reach_km`` apart: city_ord, city, km.
+
+    Each place is filed under the one-degree cells that its reach can touch, and
+    meets only the positions in them.
+    """
+    reach = reach_km * ELLIPSOID_RATIO / MEAN_RADIUS_KM
+    rows = F.sequence(F.floor(F.col("city_lat") - F.lit(math.degrees(reach))), F.floor(F.col("city_lat") + F.lit(math.degrees(reach))))
+    # Towards the poles the reach covers more degrees of longitude, and in the end all of them.
+    highest = F.least(F.abs("city_lat") + F.lit(math.degrees(reach)), F.lit(90.0))
+    wide = F.lit(math.sin(reach)) / F.cos(F.radians(highest))
+    degrees = F.when(wide < 1, F.degrees(F.asin(F.least(wide, F.lit(1.0))))).otherwise(F.lit(180.0))
+    east = F.col("city_lon") + 180
+    columns = F.sequence(F.floor(east - F.least(degrees, F.lit(179.5))), F.floor(east + F.least(degrees, F.lit(179.5))))
+    filed = cities.withColumn("row", F.explode(rows)).withColumn("column", F.explode(F.array_distinct(F.transform(
+        columns, lambda c: F.pmod(c, F.lit(360).cast("long"))))))
+    at = positions.select("lat", "lon", F.floor("lat").alias("row"), F.pmod(F.floor(F.col("lon") + 180), F.lit(360).cast("long")).alias("column"))
+    near = at.join(filed, ["row", "column"]).where(sphere_km(F.col("lat"), F.col("lon"), F.col("city_lat"), F.col("city_lon"))
+                                                   <= reach_km * ELLIPSOID_RATIO)
+    return (with_geodesic_km(near, "lat", "lon", "city_lat", "city_lon", "km").where(F.col("km") <= reach_km)
+            .select("lat", "lon", "city_ord", "city", "km"))
+
+
 def partitioned_by(df: DataFrame, key: list[str]) -> DataFrame:
     """Hash-partition rows by ``key`` into ``spark.sql.shuffle.partitions`` partitions.
 

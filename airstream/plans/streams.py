@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstream.operators.readings import topic_rows
-from airstream.schemas import ENVELOPE, TOPIC_READINGS
+from airstream.schemas import ENVELOPE, STORED_DOCUMENT, TOPIC_READINGS
 from airstream.session import run_folder
 from airstream.sources.archive import document_sink, read_csv_archive
-from airstream.sources.tables import LOG, table_path
-from airstream.sources.topic import read_topic
+from airstream.sources.tables import LOG, STORE, table_path
+from airstream.sources.topic import file_stream_path, read_topic
 from airstream.sources.versions import read_version
 from airstream.streaming import jobs as J
 from airstream.streaming.batches import row_count_writer
+from airstream.streaming.lag import message_status
 
 CATCH_UP = "available_now"
 
@@ -152,3 +153,11 @@ def station_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_topic(spark, {"format": "parquet", "path": f"{run}/records"}, TOPIC_READINGS)
     J.await_all([J.station_sessions_job(topic_rows(records), f"{run}/sessions", f"{run}/checkpoint", trigger=CATCH_UP)])
     return read_version(spark, f"{run}/sessions")
+
+
+def store_lag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message as stored, with its delay, or as overdue after an hour."""
+    run = run_folder(spark, "store_lag")
+    documents = spark.readStream.schema(STORED_DOCUMENT).parquet(file_stream_path(table_path(tables_dir, STORE)))
+    J.await_all([J.store_lag_job(topic_rows(_stream(spark, tables_dir)), documents, f"{run}/status", f"{run}/checkpoint", trigger=CATCH_UP)])
+    return message_status(spark, f"{run}/status")

@@ -26,6 +26,7 @@ from airstream.sources.topic import publish
 from airstream.sources.versions import read_version, versions
 from airstream.streaming.batches import (BatchWriter, apply_trigger, distinct_locations_writer, per_batch,
                                          row_count_writer, table_writer, write_batch_partition)
+from airstream.streaming.lag import confirmations
 from airstream.streaming.unique import unique_records
 
 DEFAULT_ALERT = "Dangerous emissions detected"
@@ -181,6 +182,17 @@ def station_sessions_job(unique_envelopes: DataFrame, table: str, checkpoint: st
     return per_batch(unique_envelopes, [table_writer(table, updated)], checkpoint, trigger)
 
 
+def store_lag_job(envelopes: DataFrame, documents: DataFrame, path: str, checkpoint: str, minutes: int = 60,
+                  trigger: str | None = None) -> StreamingQuery:
+    """Match messages with the documents that confirm them, whichever arrives first.
+
+    Every batch of either stream adds what it changed; ``lag.message_status``
+    reads the table of all messages from it.
+    """
+    return per_batch(confirmations(envelopes, documents, minutes), [lambda batch, i: write_batch_partition(batch, path, i)],
+                     checkpoint, trigger)
+
+
 def hourly_counts_job(envelopes: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
                       trigger: str | None = None) -> StreamingQuery:
     """Messages and dangerous readings per hour of envelope time, with a watermark.

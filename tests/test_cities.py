@@ -12,7 +12,7 @@ import pytest
 import bruteforce as bf
 from helpers import norm, rows_of, same
 from airstream.operators.alerts import alert_messages, throttled_alerts
-from airstream.operators.exposure import daily_forecasts, neighbour_outliers, peak_running_means
+from airstream.operators.exposure import city_levels, daily_forecasts, hourly_levels, neighbour_outliers, peak_running_means
 from airstream.operators.store import backfill
 from airstream.plans import cities as CP
 from airstream.plans import stations as SP
@@ -187,3 +187,60 @@ def test_backfill_ranks_a_common_text_over_many_hours(spark):
     rows, over = paired(records, documents)
     same(rows_of(repaired), rows)
     assert sorted(r.doc_id for r in surplus.collect()) == over and Counter(surplus.columns) == Counter(["doc_id", "mensaje", "timestamp"])
+
+
+def series_of(readings):
+    levels, out = defaultdict(lambda: defaultdict(list)), defaultdict(dict)
+    for r in readings:
+        for s in ("mq7", "mq135"):
+            if finite(r["lat"]) and finite(r["lon"]) and finite(r[s]):
+                levels[r["lat"], r["lon"], s][r["ts"].replace(tzinfo=None)].append(r[s])
+    for (lat, lon, s), of in levels.items():
+        last = None
+        for ts in sorted(of):
+            v, hour = mean(of[ts]), ts.replace(minute=0, second=0, microsecond=0)
+            while last and ts - last[0] <= dt.timedelta(hours=6) and hour > last[0]:
+                out[lat, lon, hour][s] = last[1] + (v - last[1]) * ((hour - last[0]) / (ts - last[0]))
+                hour -= dt.timedelta(hours=1)
+            if ts.minute == ts.second == ts.microsecond == 0:
+                out[lat, lon, ts][s] = v
+            last = (ts, v)
+    return [tuple(norm(x) for x in (*k, v.get("mq7"), v.get("mq135"))) for k, v in out.items()]
+
+
+def test_hourly_series(spark, tables, readings):
+    same(rows_of(CP.hourly_station_levels(spark, tables)), series_of(readings))
+    rows = [{**r, "ts": r["ts"] + dt.timedelta(seconds=r["offset"] % 2)} for r in made_up(9, 600, ["A"], 90 * 3600)]
+    same(rows_of(hourly_levels(frame(spark, rows))), series_of(rows))
+
+
+def levels_at(readings, cities):
+    levels = defaultdict(lambda: {"mq7": [], "mq135": []})
+    for r in readings:
+        if finite(r["lat"]) and finite(r["lon"]) and abs(r["lat"]) <= 90 and abs(r["lon"]) <= 180:
+            for s in ("mq7", "mq135"):
+                levels[r["ts"].date(), r["lat"], r["lon"]][s] += [r[s]] if finite(r[s]) else []
+    near = {p: [(c, km) for c in cities if (km := bf.vincenty_km(*p, c["city_lat"], c["city_lon"])) is not None and km <= 50]
+            for p in {k[1:] for k in levels}}
+    found = defaultdict(list)
+    for (day, *p), of in levels.items():
+        if of["mq7"] or of["mq135"]:
+            for c, km in near[tuple(p)]:
+                found[day, c["city_ord"], c["city"]].append((1 / max(km, 1) ** 2, mean(of["mq7"]), mean(of["mq135"])))
+
+    def weighed(rows, i):
+        rows = [r for r in rows if r[i] is not None]
+        return sum(r[0] * r[i] for r in rows) / sum(r[0] for r in rows) if rows else None
+    return [tuple(norm(x) for x in (*k, len(v), weighed(v, 1), weighed(v, 2))) for k, v in found.items()]
+
+
+def test_levels_at_places(spark, tables, readings):
+    cities = [c for c in bf.records(tables, "gazetteer") if c["city_lat"] is not None and c["city_lon"] is not None]
+    same(rows_of(CP.interpolated_city_levels(spark, tables)), levels_at(readings, cities))
+    # Made up: positions and places around a pole and the date line.
+    rng = random.Random(8)
+    spots = [(rng.choice([89.8, -89.9, 0.2, 60.0]) + rng.uniform(-0.1, 0.1), rng.choice([-180.0, 180.0, 179.9, -179.8, 0.0, 90.0])) for _ in range(40)]
+    cities = [{"city_ord": i, "city": "x", "city_lat": lat, "city_lon": lon} for i, (lat, lon) in enumerate(spots[:15])]
+    rows = [{**r, "lat": lat, "lon": lon} for r, (lat, lon) in zip(made_up(1, 40, ["A"], 7200), spots)]
+    places = spark.createDataFrame([tuple(c.values()) for c in cities], "city_ord int, city string, city_lat double, city_lon double")
+    same(rows_of(city_levels(frame(spark, rows), places)), levels_at(rows, cities))

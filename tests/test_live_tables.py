@@ -146,3 +146,33 @@ def test_daily_totals_by_version(spark, tables):
             of = [(arrival, hot) for arrival, d, hot in rows if d == day and arrival <= version]
             expected.append((version, day, len(of), sum(hot for _, hot in of), sum(arrival > day for arrival, _ in of)))
     same(rows_of(LP.versioned_daily_totals(spark, tables), ["version", "day", "messages", "dangerous", "late"]), expected)
+
+
+def lags_of(tables):
+    stored = bf.group([d for d in bf.records(tables, "stored_readings") if d["mensaje"] is not None], lambda d: d["mensaje"])
+    out = {}
+    for r in bf.records(tables, "air_quality_log"):
+        try:
+            text = None if r["value"] is None or r["topic"] != "air_quality" else r["value"].decode()
+        except UnicodeDecodeError:
+            text = None
+        if text is not None:
+            at = round(r["timestamp"].timestamp() * 1e6)
+            times = [(round(d["timestamp"] * 1e6), d["doc_id"]) for d in stored.get(text, [])]
+            best = min((t for t in times if 0 <= t[0] - at <= 3_600_000_000), default=None)
+            out[r["partition"], r["offset"]] = (norm(r["timestamp"]), best is not None, best and best[1], best and norm((best[0] - at) / 1e6))
+    return [(*k, *v) for k, v in out.items()]
+
+
+def test_store_lag_is_corrected_by_late_documents(spark, tables, folder):
+    from airstream.schemas import STORED_DOCUMENT
+    from airstream.streaming.lag import message_status
+    same(rows_of(SP.store_lag_stream(spark, tables)), lags_of(tables))
+    arrivals, store = Arrivals(tables, folder, 2), pq.read_table(os.path.join(tables, "stored_readings.parquet"))
+    os.makedirs(f"{folder}/store")
+    for i in range(2):
+        pq.write_table(store.take(pa.array(range(i, len(store), 2))), f"{folder}/store/{i}.parquet")
+        J.await_all([J.store_lag_job(topic_rows(read_topic(spark, arrivals.arrive(1), "air_quality")),
+                                     spark.readStream.schema(STORED_DOCUMENT).parquet(f"{folder}/store"),
+                                     f"{folder}/status", f"{folder}/checkpoint", trigger="available_now")])
+    same(rows_of(message_status(spark, f"{folder}/status")), lags_of(tables))
