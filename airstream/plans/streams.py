@@ -158,6 +158,6 @@ def station_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_lag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic message as stored, with its delay, or as overdue after an hour."""
     run = run_folder(spark, "store_lag")
-    documents = spark.readStream.schema(STORED_DOCUMENT).parquet(file_stream_path(table_path(tables_dir, STORE)))
+    documents = spark.readStream.schema(STORED_DOCUMENT).parquet(file_stream_path(spark, table_path(tables_dir, STORE)))
     J.await_all([J.store_lag_job(topic_rows(_stream(spark, tables_dir)), documents, f"{run}/status", f"{run}/checkpoint", trigger=CATCH_UP)])
     return message_status(spark, f"{run}/status")

@@ -10,8 +10,6 @@ jobs are tested without a broker.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from airstream.schemas import ENVELOPE
 
 
-def file_stream_path(path: str) -> str:
-    """A path the streaming file source accepts: a folder as is, a single file as a glob."""
-    if os.path.isfile(path):
-        head, tail = os.path.split(path)
-        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
+def file_stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts: a folder as is, a single file, in any store, as a pattern."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
@@ -40,7 +39,7 @@ def read_topic(spark: SparkSession, source: dict, topic: str, starting: str = "e
     reader = spark.readStream.schema(ENVELOPE).format(source["format"]).options(**opts)
     if "maxFilesPerTrigger" in source:
         reader = reader.option("maxFilesPerTrigger", str(source["maxFilesPerTrigger"]))
-    return reader.load(file_stream_path(source["path"]))
+    return reader.load(file_stream_path(spark, source["path"]))
 
 
 def _sink_options(sink: dict) -> dict:
