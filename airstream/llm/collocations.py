@@ -35,7 +35,7 @@ from airstream.sources.tables import read_table
 LONGEST = 4
 BLOCK_WORDS = 2 ** 20
 SLICE_BYTES = 2 ** 20
-SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 2000, 20000
+SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 2000, 10000
 
 # ASCII capitals become small letters, all marks that end a piece a full stop, tabs spaces.
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
@@ -137,8 +137,9 @@ def range_cuts(documents: DataFrame, partitions: int) -> list[tuple]:
     """Windows that cut the prefix order into about equal ranges, from a sample of bounded size."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
     sample = windows(documents.sample(share, 1) if share < 1 else documents, [])
-    keys = sorted(_parts(bytes(r.key)) for r in
-                  sample.select("key").orderBy(F.xxhash64("key"), "key").limit(SAMPLE_WINDOWS).collect())
+    # Brought together in a few partitions first: each sends the driver its own first windows.
+    few = sample.select("key").repartition(4, "key").orderBy(F.xxhash64("key"), "key").limit(SAMPLE_WINDOWS)
+    keys = sorted(_parts(bytes(r.key)) for r in few.collect())
     return sorted({keys[len(keys) * i // partitions] for i in range(1, partitions)}) if keys else []
 
 
