@@ -1,15 +1,15 @@
 """Which messages the document store holds, and how long they took, while both are still arriving.
 
-Messages and documents of equal text meet in groups per text and hour, so a
-very common text is spread over time.  A group keeps the times of its messages
+Messages and documents meet in groups per hour and part of the texts, so a very
+common text is spread over time.  A group keeps the times of its messages
 and documents; when either kind arrives late, it reports the messages whose
 earliest confirming document changed.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -20,53 +20,63 @@ _HOUR = 3_600_000_000
 _CHANGE = "partition int, offset long, micros long, doc_id string, stored long"
 
 
-def _earliest(messages: np.ndarray, times: np.ndarray, limit: int) -> np.ndarray:
-    """Per message (rows with the time last), the first document at or after it within the limit, else -1."""
-    at = np.searchsorted(times, messages[:, 2], "left")
-    found = at < len(times)
-    found[found] = times[at[found]] - messages[found, 2] <= limit
-    return np.where(found, at, -1)
+def _packed(frame: pd.DataFrame) -> bytes:
+    """The frame as bytes for a group's state."""
+    table = pa.Table.from_pandas(frame, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas()
 
 
 def _matcher(limit: int):
     def match(key, frames, state):
-        known, times, ids = state.get if state.exists else (b"", b"", [])
-        known, times = np.frombuffer(known, np.int64).reshape(-1, 3), np.frombuffer(times, np.int64)
-        frame = pd.concat(list(frames))
-        is_document = frame["doc_id"].notna().to_numpy()
-        new = np.unique(frame.loc[~is_document, ["partition", "offset", "micros"]].to_numpy(np.int64), axis=0)
-        documents = sorted({*zip(times.tolist(), ids), *zip(frame["micros"][is_document].tolist(), frame["doc_id"][is_document])})
-        all_times = np.array([t for t, _ in documents], np.int64)
-        all_ids = np.array([i for _, i in documents] + [None], object)
-        before = np.append(np.array(ids, object), None)[_earliest(known, times, limit)]
-        now = all_ids[_earliest(known, all_times, limit)]
-        messages = np.concatenate([known[before != now], new])
-        at = _earliest(messages, all_times, limit)
-        yield pd.DataFrame({"partition": messages[:, 0].astype(np.int32), "offset": messages[:, 1], "micros": messages[:, 2],
-                            "doc_id": all_ids[at], "stored": pd.Series(np.append(all_times, 0)[at], dtype="Int64").where(at >= 0)})
-        known = np.unique(np.concatenate([known, new]), axis=0)
-        state.update((known.tobytes(), all_times.tobytes(), all_ids[:-1].tolist()))
+        """Reports new messages, and known ones whose earliest document within the limit is another now."""
+        arrived = pd.concat(list(frames))
+        is_document = arrived["doc_id"].notna()
+        documents = arrived.loc[is_document, ["text", "micros", "doc_id"]].set_axis(["text", "stored", "found"], axis=1)
+        messages = arrived.loc[~is_document, ["text", "partition", "offset", "micros"]].assign(doc_id=None, reported=False)
+        if state.exists:
+            known, stored = map(_unpacked, state.get)
+            # An empty frame has no types to keep.
+            messages = pd.concat([f for f in (known, messages) if len(f)]) if len(known) else messages
+            documents = pd.concat([f for f in (stored, documents) if len(f)]) if len(stored) else documents
+        messages = messages.drop_duplicates(["partition", "offset"]).sort_values("micros")
+        documents = documents.sort_values(["stored", "found"]).drop_duplicates(["text", "stored"])
+        matched = pd.merge_asof(messages, documents, left_on="micros", right_on="stored", by="text", direction="forward", tolerance=limit)
+        found = matched["found"].astype(object).where(matched["found"].notna(), None)
+        changed = ~matched["reported"].astype(bool) | (found.fillna("") != matched["doc_id"].fillna(""))
+        matched = matched.assign(doc_id=found, reported=True)
+        yield matched.loc[changed, ["partition", "offset", "micros", "doc_id", "stored"]].astype({"stored": "Int64"})
+        state.update((_packed(matched[["text", "partition", "offset", "micros", "doc_id", "reported"]]), _packed(documents)))
     return match
 
 
-def confirmations(envelopes: DataFrame, documents: DataFrame, minutes: int = 60) -> DataFrame:
+def confirmations(envelopes: DataFrame, documents: DataFrame, minutes: int = 60, parts: int = 4) -> DataFrame:
     """New messages, and earlier ones whose confirming document changed: partition, offset, micros, doc_id, stored.
 
     A document of equal text confirms a message when it was stored 0 to
-    ``minutes`` (at most an hour) after it.  Messages that are null or no UTF-8 are left out.
+    ``minutes`` (at most an hour) after it.  Messages that are null or no UTF-8
+    are left out.  ``parts`` sets into how many groups an hour's texts are dealt:
+    a group's messages and documents must fit in a task's memory.
     """
     text = F.col("value").cast("string")
     hour = F.floor(F.col("micros") / _HOUR)
     messages = (envelopes.where(F.col("value").isNotNull() & is_valid_text("value"))
-                .select(F.sha2(text, 256).alias("digest"), "partition", "offset", F.unix_micros("timestamp").alias("micros"),
+                .select(F.md5(text.cast("binary")).alias("text"), "partition", "offset", F.unix_micros("timestamp").alias("micros"),
                         F.lit(None).cast("string").alias("doc_id")).withColumn("hour", hour))
     # A document may confirm messages of its own hour and of the one before.
     stored = (documents.where(F.col("mensaje").isNotNull())
-              .select(F.sha2("mensaje", 256).alias("digest"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+              .select(F.md5(F.col("mensaje").cast("binary")).alias("text"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
                       F.round(F.col("timestamp") * 1e6).cast("long").alias("micros"), "doc_id")
               .withColumn("hour", F.explode(F.array(hour, hour - 1))))
-    return messages.unionByName(stored).groupBy("digest", "hour").applyInPandasWithState(
-        _matcher(minutes * 60_000_000), _CHANGE, "messages binary, times binary, ids array<string>", "append", GroupStateTimeout.NoTimeout)
+    both = messages.unionByName(stored).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    return both.groupBy("hour", "part").applyInPandasWithState(
+        _matcher(minutes * 60_000_000), _CHANGE, "messages binary, documents binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def message_status(spark: SparkSession, path: str) -> DataFrame:
