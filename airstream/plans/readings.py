@@ -9,6 +9,7 @@ from airstream.functions import payload as P
 from airstream.functions.timecols import utc_day, utc_hour
 from airstream.operators import readings as R
 from airstream.operators import summaries as S
+from airstream.operators.fields import field_profile
 from airstream.session import run_folder
 from airstream.sources.tables import read_log
 
@@ -186,6 +187,11 @@ def parse_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("records") / total)
 
 
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that payloads really carry, by path and type, so that changes in what producers send are noticed."""
+    return field_profile(read_log(spark, tables_dir))
+
+
 EXPORT_COLUMNS = ["day", "partition", "offset", "lat", "lon", "mq7", "mq135", "nearest_city", "distance_km"]
 EXPORT_SCHEMA = ("partition int, offset bigint, lat double, lon double, mq7 double, mq135 double, "
                  "nearest_city string, distance_km double, day date")
