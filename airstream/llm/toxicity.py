@@ -7,6 +7,11 @@ compares only the documents' probabilities with their labels, yet the gradient
 falls on the sentences that explain them, so the model also tells which
 sentences offend.
 
+Long texts offer many words that stand in one toxic document by chance and
+explain its label as well as an insult does.  So a word counts in proportion to
+its evidence: how far the number of toxic documents that hold it exceeds what
+its frequency lets expect.
+
 The model is fitted on a bounded sample (``SAMPLE`` documents of each label,
 weighted to the true shares) in one task; every document is scored.
 """
@@ -32,7 +37,7 @@ EPOCHS = 120
 RATE = 1.0
 DECAY = 0.3
 START = -8.0
-LEAST_HOLDERS = 3
+LEAST_EVIDENCE = 2.0  # standard deviations beyond chance
 
 ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -66,21 +71,33 @@ def fitted_weights(texts: list[bytes], toxic: np.ndarray, importance: np.ndarray
         return weights.astype(np.float32)
     flat, document = np.concatenate(features).ravel(), np.array(document)
     sentence = np.repeat(np.concatenate(sentence), features[0].shape[1])
-    # A feature that hardly any document holds cannot be told from chance.
-    holders = np.bincount(np.unique(flat.astype(np.int64) * len(texts) + document[sentence]) // len(texts), minlength=size)
-    known = holders[flat] >= LEAST_HOLDERS
+    evidence = _evidence(np.unique(flat.astype(np.int64) * len(texts) + document[sentence]), toxic, size)
+    known = evidence[flat] > 0
     flat, sentence = flat[known], sentence[known]
     squares = np.zeros(size)
     for _ in range(EPOCHS):
-        chance = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[flat], len(document)) + weights[-1], -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, (weights * evidence)[flat], len(document)) + weights[-1], -30, 30)))
         clean = np.bincount(document, -np.log1p(-chance), len(texts))  # minus the log-chance that no sentence is toxic
         pull = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0) * importance
         slope = pull[document] * chance
-        gradient = np.bincount(flat, slope[sentence], size) + DECAY * weights
+        gradient = np.bincount(flat, slope[sentence], size) * evidence + DECAY * weights
         gradient[-1] = slope.sum()
         squares += gradient ** 2
         weights -= RATE * gradient / (np.sqrt(squares) + 1)
-    return weights.astype(np.float32)
+    return (weights * evidence).astype(np.float32)
+
+
+def _evidence(held: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """How much each feature counts: 0 where toxic documents do not hold it more often than chance explains; 1 for the bias.
+
+    ``held`` has feature * documents + document for every feature that a document holds.
+    """
+    feature, document = np.divmod(held, len(toxic))
+    expected = np.bincount(feature, minlength=size) * toxic.mean()
+    beyond = (np.bincount(feature, toxic[document], size) - expected) / np.sqrt(expected + 1)
+    evidence = np.where(beyond >= LEAST_EVIDENCE, beyond / LEAST_EVIDENCE, 0.0)
+    evidence[-1] = 1.0
+    return evidence
 
 
 def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
