@@ -20,6 +20,8 @@ SENSORS = {"mq7": "MQ-7", "mq135": "MQ-135"}
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10000
+# Ten times the sketch's error on both sides surely holds the exact percentile.
+BRACKET_SHARE = 10 / QUANTILE_ACCURACY
 
 
 def level_stats(readings: DataFrame, by: str = "nearest_city") -> DataFrame:
@@ -41,6 +43,27 @@ def level_quantiles(readings: DataFrame, by: str = "nearest_city") -> DataFrame:
                           for s in SENSORS for i, p in ((0, 50), (1, 95))])
 
 
+def exact_percentiles(values: DataFrame, by: str, value: str, percents: tuple[int, ...]) -> DataFrame:
+    """Per group: ``percentiles``, the smallest values that at least so many percent of its values do not exceed.
+
+    A quantile sketch brackets each percentile first.  Values below a bracket
+    are only counted, and those above it left out, so that of a group of any
+    size about a fifth of a percent is ranked together.  Values must not be
+    null or NaN.  ``values`` is read twice.
+    """
+    around = [min(max(p / 100 + side * BRACKET_SHARE, 0.0), 1.0) for p in percents for side in (-1, 1)]
+    brackets = values.groupBy(by).agg(F.count(F.lit(1)).alias("size"), F.percentile_approx(value, around, QUANTILE_ACCURACY).alias("around"))
+    each = F.array(*[F.struct(F.lit(p).alias("percent"), F.get("around", 2 * i).alias("low"), F.get("around", 2 * i + 1).alias("high"))
+                     for i, p in enumerate(percents)])
+    near = (values.select(by, F.col(value).alias("value")).join(brackets, by).select(by, "size", "value", F.inline(each))
+            .where("value <= high").withColumn("value", F.when(F.col("value") >= F.col("low"), F.col("value"))))
+    # The null that stands for all values below the bracket comes first.
+    counted = near.groupBy(by, "size", "percent", "value").agg(F.count(F.lit(1)).alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy(by, "percent").orderBy("value"))
+    reached = counted.withColumn("up_to", up_to).where(100 * F.col("up_to") >= F.col("percent") * F.col("size"))
+    return reached.groupBy(by).agg(F.array(*[F.min(F.when(F.col("percent") == p, F.col("value"))) for p in percents]).alias("percentiles"))
+
+
 def approx_distinct_locations(rows: DataFrame, by: str | object) -> DataFrame:
     """Estimated number of distinct non-null location arrays per group."""
     return rows.groupBy(by).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstream.functions.geodesic import valid_position
@@ -43,19 +43,16 @@ def claimed_distance_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     least so many percent of the city's errors do not exceed.
     """
     usable = F.abs(F.col("distance_km")) < F.lit(float("inf"))
-    errors = (recomputed_readings(spark, tables_dir).where(F.col("city_ord").isNotNull() & usable)
-              .withColumn("error", F.col("distance_km") - F.col("km")))
-    # Ranks come from counts of equal errors, so copies of a reading weigh little.
-    counted = errors.groupBy("city_ord", "city", "error").agg(F.count(F.lit(1)).alias("n"))
-    ordered = Window.partitionBy("city_ord").orderBy("error")
-    ranked = counted.withColumns({"up_to": F.sum("n").over(ordered), "all": F.sum("n").over(Window.partitionBy("city_ord"))})
-    at = {f"p{p:02d}_error": F.min(F.when(100 * F.col("up_to") >= p * F.col("all"), F.col("error"))) for p in (5, 50, 95)}
-    ranks = ranked.groupBy("city_ord").agg(*[c.alias(name) for name, c in at.items()])
+    # Written once, as the search for the nearest city costs far more than reading its result again.
+    errors = written(recomputed_readings(spark, tables_dir).where(F.col("city_ord").isNotNull() & usable)
+                     .select("city_ord", "city", (F.col("distance_km") - F.col("km")).alias("error")), "claimed_distance_errors")
+    ranks = S.exact_percentiles(errors, "city_ord", "error", (5, 50, 95))
     moments = errors.groupBy("city_ord", "city").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("error").alias("mean_error"), F.stddev_samp("error").alias("std_error"),
         F.min("error").alias("min_error"), F.max("error").alias("max_error"))
-    return moments.join(ranks, "city_ord").select("city_ord", "city", "readings", "mean_error", "std_error", "min_error",
-                                                  "p05_error", "p50_error", "p95_error", "max_error")
+    return moments.join(ranks, "city_ord").select(
+        "city_ord", "city", "readings", "mean_error", "std_error", "min_error",
+        *[F.get("percentiles", i).alias(f"{name}_error") for i, name in enumerate(("p05", "p50", "p95"))], "max_error")
 
 
 def city_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
