@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airstream.functions import levels as L
 from airstream.functions.timecols import utc_day, utc_hour
+from airstream.session import written
 
 SENSORS = {"mq7": "MQ-7", "mq135": "MQ-135"}
 
@@ -52,7 +53,9 @@ def exact_percentiles(values: DataFrame, by: str, value: str, percents: tuple[in
     null or NaN.  ``values`` is read twice.
     """
     around = [min(max(p / 100 + side * BRACKET_SHARE, 0.0), 1.0) for p in percents for side in (-1, 1)]
-    brackets = values.groupBy(by).agg(F.count(F.lit(1)).alias("size"), F.percentile_approx(value, around, QUANTILE_ACCURACY).alias("around"))
+    # Written, so that the optimizer knows whether it is small enough to be broadcast: then no group is sent to one task.
+    brackets = written(values.groupBy(by).agg(
+        F.count(F.lit(1)).alias("size"), F.percentile_approx(value, around, QUANTILE_ACCURACY).alias("around")), "brackets")
     each = F.array(*[F.struct(F.lit(p).alias("percent"), F.get("around", 2 * i).alias("low"), F.get("around", 2 * i + 1).alias("high"))
                      for i, p in enumerate(percents)])
     near = (values.select(by, F.col(value).alias("value")).join(brackets, by).select(by, "size", "value", F.inline(each))
