@@ -135,7 +135,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, columns unchanged."""
+    """The documents that contain no benchmark item, columns unchanged; those without a doc_id all stay."""
     return documents.join(leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
 
 

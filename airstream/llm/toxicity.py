@@ -154,7 +154,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below TOXIC_SCORE, columns unchanged."""
+    """The documents that score below TOXIC_SCORE, columns unchanged; those without a doc_id all stay."""
     toxic = scored(documents, fit(documents, labels.where(~held_out()))).where(F.col("score") >= TOXIC_SCORE)
     return documents.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti")
 
