@@ -265,6 +265,24 @@ def test_hotspots_dense_cluster_and_boundary_band(spark):
     assert got[pairs[0]][2] == 2 and got[pairs[2]][2] == 1
 
 
+def test_hotspots_follow_long_winding_chains_in_few_steps(spark):
+    from airstream.operators.hotspots import hotspots
+    # Made-up points: one chain of 0.8 km steps that winds up and down through 60 columns, near a tile's corner.
+    step, pts = 0.8 / 110.574, []
+    for column in range(60):
+        up = [(9.97 + i * step, -72.1 + 3 * column * step) for i in range(8)]
+        pts += up if column % 2 == 0 else up[::-1]
+        pts += [(pts[-1][0], pts[-1][1] + i * step) for i in (1, 2)]
+    spark.sparkContext.setJobGroup("winding chain", "hotspots of a winding chain")
+    try:
+        got = hotspots(spark.createDataFrame(pts, "lat double, lon double")).collect()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("winding chain"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(got) == len(pts) and {(r["hotspot_lat"], r["hotspot_lon"], r["hotspot_size"]) for r in got} == {(*min(pts), len(pts))}
+    assert jobs < 150
+
+
 def test_tie_break_ignores_row_order_and_partitioning(spark):
     from airstream.operators.geo import with_nearest_city
     # Made-up places: two pairs at identical coordinates and a symmetric pair around the origin.
