@@ -1,7 +1,8 @@
 """Per-micro-batch outputs.
 
 ``per_batch`` runs several batch writers on each micro-batch; the batch is
-cached when more than one writer reads it.  Writers that keep per-batch
+written once when more than one writer reads it, so that each reads only the
+columns it needs, in splits of bounded size.  Writers that keep per-batch
 tables overwrite only their query's partition of the batch, so a batch that is re-run
 after a failure replaces its rows instead of adding them.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airstream.session import kept
 from airstream.sources.versions import drop_version, publish_version
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -31,22 +33,22 @@ def apply_trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def together(writers: list[BatchWriter]) -> BatchWriter:
+    """One writer that computes a batch once and hands it to every one of ``writers``."""
+    if len(writers) == 1:
+        return writers[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch, "batch") as shared:
+            for writer in writers:
+                writer(shared, batch_id)
+    return write
+
+
 def per_batch(stream: DataFrame, writers: list[BatchWriter], checkpoint: str,
               trigger: str | None = None, name: str | None = None) -> StreamingQuery:
     """Apply every writer to each micro-batch, in append mode with a checkpoint."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        shared = len(writers) > 1
-        if shared:
-            batch = batch.persist()
-        try:
-            for write in writers:
-                write(batch, batch_id)
-        finally:
-            if shared:
-                batch.unpersist()
-
-    w = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.foreachBatch(together(writers)).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     return apply_trigger(w, trigger).start()

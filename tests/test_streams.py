@@ -15,6 +15,7 @@ from airstream.sources.archive import document_sink, read_csv_archive
 from airstream.sources.topic import read_topic
 from airstream.sources.versions import read_version
 from airstream.streaming import jobs as J
+from airstream.streaming.batches import per_batch
 from airstream.plans import streams as SP
 
 READING = ('{"location": [-1.5, -79.0], "MQ-7": {"pollution_level": 101.5}, '
@@ -216,3 +217,33 @@ def test_no_dangerous_readings_give_empty_results(spark, folder):
         for query in (SP.dangerous_readings_stream, SP.dangerous_locations_per_batch, SP.danger_alerts_stream):
             assert query(spark, tables).collect() == [], (name, query)
         assert readings_typed_table(spark, tables).count() == len(payloads)
+
+
+def test_a_batch_for_several_writers_is_not_held_in_memory(spark, folder):
+    src = os.path.join(folder, "topic")
+    os.makedirs(src)
+    _add_file(src, "a.parquet", EDGE, 0)
+    held, files = [], []
+
+    def note(batch, batch_id):
+        held.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        files.extend(batch.inputFiles())
+
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    J.await_all([per_batch(read_topic(spark, {"format": "parquet", "path": src}, "air_quality"), [note, note],
+                           os.path.join(folder, "ck"), "available_now")])
+    assert held == [before, before]
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
+
+
+def test_branches_are_not_held_in_memory_for_their_count(spark, folder):
+    src = os.path.join(folder, "topic")
+    os.makedirs(src)
+    _add_file(src, "a.parquet", EDGE, 0)
+    levels = []
+    branches = [J.Branch("plain", [lambda batch, i: levels.append(batch.storageLevel.useMemory)]),
+                J.Branch("parsed", [lambda batch, i: levels.append(batch.select("reading").storageLevel.useMemory or batch.storageLevel.useMemory)], parsed=True)]
+    J.await_all(J.fan_out(lambda: read_topic(spark, {"format": "parquet", "path": src}, "air_quality"), branches,
+                          os.path.join(folder, "checkpoints"), os.path.join(folder, "seen"), "available_now"))
+    assert levels == [False, False]
+    assert {r["branch"]: r["row_count"] for r in spark.read.parquet(os.path.join(folder, "seen")).collect()} == {"plain": len(EDGE), "parsed": len(EDGE)}
