@@ -25,7 +25,7 @@ from airstream.sources.archive import CSV_OPTIONS, archive_rows, documents
 from airstream.sources.topic import publish
 from airstream.sources.versions import read_version, versions
 from airstream.streaming.batches import (BatchWriter, apply_trigger, distinct_locations_writer, per_batch,
-                                         row_count_writer, table_writer, write_batch_partition)
+                                         row_count_writer, table_writer, together, write_batch_partition)
 from airstream.streaming.lag import confirmations
 from airstream.streaming.unique import unique_records
 
@@ -57,14 +57,11 @@ def topic_writer(topic: str, sink: dict, rows) -> BatchWriter:
 def dangerous_writers(topic_sink: dict, locations_path: str | None,
                       topic: str = TOPIC_DANGEROUS) -> list[BatchWriter]:
     """Publish dangerous readings keyed by location, and record each batch's distinct locations."""
-    def hot(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("dangerous"))
-
-    writers = [topic_writer(topic, topic_sink, lambda b: keyed_by_location(hot(b)))]
+    writers = [topic_writer(topic, topic_sink, keyed_by_location)]
     if locations_path:
-        loc = distinct_locations_writer(locations_path)
-        writers.append(lambda b, i: loc(hot(b), i))
-    return writers
+        writers.append(distinct_locations_writer(locations_path))
+    write = together(writers)
+    return [lambda batch, i: write(batch.where(F.col("dangerous")).select("reading", "location"), i)]
 
 
 def dangerous_readings_job(envelopes: DataFrame, topic_sink: dict, locations_path: str | None,
