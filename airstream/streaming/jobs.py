@@ -226,16 +226,18 @@ def fan_out(envelope_stream, branches: list[Branch], checkpoint_root: str, seen_
     ``seen_path`` every branch also records the messages it consumed per
     batch, under ``branch=<name>``.
     """
-    queries = []
-    for b in branches:
-        stream = envelope_stream()
-        if b.parsed:
-            stream = with_readings(stream)
-        writers = list(b.writers)
-        if seen_path:
-            writers.append(row_count_writer(f"{seen_path}/branch={b.name}"))
-        queries.append(per_batch(stream, writers, f"{checkpoint_root}/{b.name}", trigger, name=None))
-    return queries
+    def consumer(branch: Branch) -> BatchWriter:
+        write = together(branch.writers)
+        count = row_count_writer(f"{seen_path}/branch={branch.name}") if seen_path else None
+
+        def consume(batch: DataFrame, batch_id: int) -> None:
+            write(with_readings(batch) if branch.parsed else batch, batch_id)
+            if count:
+                # Reading the messages again costs less than keeping them all for a count.
+                count(batch, batch_id)
+        return consume
+
+    return [per_batch(envelope_stream(), [consumer(b)], f"{checkpoint_root}/{b.name}", trigger) for b in branches]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
