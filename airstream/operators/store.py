@@ -8,7 +8,7 @@ the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstream.functions import payload as P
@@ -18,11 +18,15 @@ from airstream.operators.sequences import with_rank
 from airstream.session import written
 
 
+def message_texts(log: DataFrame, topic: str) -> DataFrame:
+    """Every row of the topic with a non-null, valid UTF-8 payload, copies included: partition, offset, ts, text."""
+    rows = topic_rows(log, topic).where(F.col("value").isNotNull() & P.is_valid_text("value"))
+    return rows.select("partition", "offset", F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("text"))
+
+
 def log_texts(log: DataFrame, topic: str) -> DataFrame:
     """One row per record of the topic with a non-null, valid UTF-8 payload: partition, offset, ts, text."""
-    rows = topic_rows(log, topic).where(F.col("value").isNotNull() & P.is_valid_text("value"))
-    return one_per_record(rows.select("partition", "offset", F.col("timestamp").alias("ts"),
-                                      F.col("value").cast("string").alias("text")))
+    return one_per_record(message_texts(log, topic))
 
 
 def reconcile(texts: DataFrame, store: DataFrame) -> DataFrame:
@@ -64,17 +68,20 @@ def backfill(texts: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Among equal texts the k-th record, by time, belongs to the k-th document.
     The repaired store has a row per record, ``added`` where no document was
-    left for it; documents without a record keep all their columns.  Ranks are
-    taken per text and hour, so a very common text is spread over many tasks,
-    and travel with a digest instead of the text.
+    left for it; documents without a record keep all their columns.  ``texts``
+    may hold copies of a record.  Ranks are taken per text and hour, so a very
+    common text is spread over many tasks.  They travel with a short digest, and
+    each text itself only once, to its record's pair.
     """
-    texts = written(texts, "log_texts")
-    ranked = with_rank(texts.select("partition", "offset", "ts", F.sha2("text", 256).alias("digest")),
-                       ["digest"], ["ts", "partition", "offset"], time_bucket("ts", 3600), "k")
-    kept = with_rank(store.where(F.col("mensaje").isNotNull()).select(F.sha2("mensaje", 256).alias("digest"), "doc_id", "timestamp"),
+    def digest(text: str) -> Column:
+        return F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("digest")
+
+    records = one_per_record(texts.select("partition", "offset", "ts", digest("text")))
+    ranked = with_rank(written(records, "log_digests"), ["digest"], ["ts", "partition", "offset"], time_bucket("ts", 3600), "k")
+    kept = with_rank(written(store.where(F.col("mensaje").isNotNull()).select(digest("mensaje"), "doc_id", "timestamp"), "store_digests"),
                      ["digest"], ["timestamp", "doc_id"], F.floor(F.col("timestamp") / 3600), "k")
     pairs = written(ranked.join(kept, ["digest", "k"]).select("partition", "offset", "doc_id", "timestamp"), "paired_documents")
-    repaired = texts.join(pairs, ["partition", "offset"], "left").select(
+    repaired = one_per_record(texts).join(pairs, ["partition", "offset"], "left").select(
         "partition", "offset", F.col("text").alias("mensaje"), "doc_id",
         F.coalesce("timestamp", epoch_seconds("ts")).alias("timestamp"), F.col("doc_id").isNull().alias("added"))
     return repaired, store.join(pairs.select("doc_id"), "doc_id", "left_anti").select(store.columns)

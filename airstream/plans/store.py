@@ -24,7 +24,7 @@ def store_missing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the store repaired to one document per record, and the surplus documents; return the repaired store."""
     run = run_folder(spark, "store_backfill")
-    repaired, surplus = ST.backfill(ST.log_texts(read_log(spark, tables_dir), TOPIC_READINGS), read_store(spark, tables_dir))
+    repaired, surplus = ST.backfill(ST.message_texts(read_log(spark, tables_dir), TOPIC_READINGS), read_store(spark, tables_dir))
     surplus.write.parquet(f"{run}/surplus")
     repaired.write.parquet(f"{run}/readings")
     return spark.read.schema(repaired.schema).parquet(f"{run}/readings")

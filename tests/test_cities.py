@@ -189,6 +189,17 @@ def test_backfill_ranks_a_common_text_over_many_hours(spark):
     assert sorted(r.doc_id for r in surplus.collect()) == over and Counter(surplus.columns) == Counter(["doc_id", "mensaje", "timestamp"])
 
 
+def test_backfill_takes_copies_of_a_record_once(spark):
+    at = START.replace(tzinfo=dt.timezone.utc)
+    # Made-up messages: the first record was written three times, the store holds two documents of its text.
+    records = [(0, 1, at, "a")] * 3 + [(0, 2, at, "b")]
+    documents = [("d1", "a", at.timestamp()), ("d2", "a", at.timestamp() + 1)]
+    repaired, surplus = backfill(spark.createDataFrame(records, "partition int, offset long, ts timestamp, text string"),
+                                 spark.createDataFrame(documents, "doc_id string, mensaje string, timestamp double"))
+    assert sorted((r.offset, r.mensaje, r.doc_id, r.added) for r in repaired.collect()) == [(1, "a", "d1", False), (2, "b", None, True)]
+    assert [r.doc_id for r in surplus.collect()] == ["d2"]
+
+
 def series_of(readings):
     levels, out = defaultdict(lambda: defaultdict(list)), defaultdict(dict)
     for r in readings:
