@@ -16,15 +16,18 @@ table no larger than the tokenizer's vocabulary.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from airstream.llm.tables import text_bytes
 from airstream.session import written
@@ -34,54 +37,91 @@ WINDOW = 2048
 END_ID = 1
 SHARD_DOCUMENTS = 2000
 SAMPLED_PER_SHARD, MOST_SAMPLED = 100, 2_000_000
-CACHED_WORDS = 1_000_000
+CACHED_PIECES = 1_000_000
+PART_BYTES = 8_000_000  # of texts whose words are looked up together
 K1, B = 1.2, 0.75
+FREQUENT = 10  # one rest in so many
+BORDER = np.uint32(0xFFFFFFFF)
+
+LETTERS, SIGNS, SPACE = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{}~", r" \t-\r"
+COMMON = f"{LETTERS}{SIGNS}0-9"  # without "|", which special tokens hold
+# Words with any other character, whose ids only the tokenizer's own normalizing and splitting give.
+OTHER_WORDS = re.compile(f"(?<![^{SPACE}])([{COMMON}]*+[^{COMMON}{SPACE}][^{SPACE}]*+)")
+PIECES = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[0-9]|[{SIGNS}]+|\n")  # a line feed ends a word
 
 
 class TokenIds:
-    """Token ids of UTF-8 texts, remembering each word's ids.
+    """Token ids of UTF-8 texts, remembering those of each piece of a word.
 
-    Exact for tokenizers that lower-case and whose tokens span neither white
-    space nor the border between letters and punctuation: a text is then the
-    sequence of its words, and "The," is "the" and ",".
+    Exact for byte-level BPE tokenizers that lower-case, put every run of letters, digit,
+    run of signs and English contraction on its own, and mark the ends of these pieces in
+    their tokens.  Words with characters outside COMMON go to the tokenizer whole.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = set(words).difference(self.known)
+        model = self.tokenizer.model
+        self.of_pieces = Tokenizer(model)
+        self.of_pieces.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(model.end_of_word_suffix)]] = True
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.accented = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, an end token after each, and where each text's ids stop."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        words = split.flatten().dictionary_encode()
+        ids, start, length = self.of_words(words.dictionary)
+        ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+        word = np.insert(words.indices.to_numpy(), ends, len(start) - 1)
+        lengths = length[word]
+        stop = np.cumsum(lengths)
+        at = np.repeat(start[word] - stop + lengths, lengths)
+        at += np.arange(len(at))
+        return ids[at], stop[ends + np.arange(len(ends))]
+
+    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and the start and length of each word's part of them; the end token follows as a last word."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_buffer().to_pybytes()
+        parts = OTHER_WORDS.split(lines.decode("utf-8", "replace") + "\n" * (len(words) > 0))
+        pieces = PIECES.findall(parts[0].lower())
+        for other, part in zip(parts[1::2], parts[2::2]):
+            pieces.append(other)
+            pieces += PIECES.findall(part.lower())
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        self.known["\n"] = BORDER.tobytes()
+        found = list(map(self.known.get, pieces))
+        new = {piece for piece, ids in zip(pieces, found) if ids is None}
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = set(words)
-            self.learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
-
-    def learn(self, words: set[bytes]) -> None:
-        known, split, whole = self.known, [], []
-        for word in words:
-            stem = word.rstrip(b".,")
-            if not stem.isalpha():  # bytes: ASCII letters only
-                whole.append(word)
-                continue
-            split.append((word, stem.lower(), word[len(stem):]))
-            if stem.lower() not in known:
-                # A run of ASCII letters is one word to the model; nothing of the text is left to normalise.
-                ids = [token.id for token in self.tokenizer.model.tokenize(stem.lower().decode())]
-                known[stem.lower()] = np.array(ids, np.uint32).tobytes()
-        whole += {end for _, _, end in split if end and end not in known}
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)
-        known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(whole, encoded))
-        known[b""] = b""
-        known.update((word, known[stem] + known[end]) for word, stem, end in split)
+            self.learn(new, new.intersection(parts[1::2]))
+            found = [self.known[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+        ids = np.frombuffer(b"".join(found) + np.uint32(END_ID).tobytes(), np.uint32)
+        border = np.flatnonzero(ids == BORDER)
+        start = np.append(0, border + 1)
+        return ids, start, np.append(border, len(ids)) - start
+
+    def learn(self, new: set[str], others: set[str]) -> None:
+        # The model knows bytes by characters of its own, which are the same for ASCII; other pieces are put first.
+        pieces = sorted(new - others, key=str.isascii)
+        lines = [" ".join(pieces[i:i + 50]) for i in range(0, len(pieces), 50)]
+        encoded = self.of_pieces.encode_batch_fast(
+            [line if line.isascii() else line.translate(self.accented) for line in lines], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+        stops = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
+        joined = ids.tobytes()
+        self.known.update(zip(pieces, (joined[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        others = list(others)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(others, encoded))
 
 
 @lru_cache(maxsize=1)
 def _token_ids(tokenizer_file: str) -> TokenIds:
-    """One per Python worker, so that its tasks share the remembered words."""
+    """One per Python worker, so that its tasks share the remembered pieces."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenIds(tokenizer_file)
 
@@ -89,25 +129,36 @@ def _token_ids(tokenizer_file: str) -> TokenIds:
 def _windows(tokenizer_file: str, window: int):
     def of_batches(batches):
         ids_of = _token_ids(tokenizer_file)
-        for batch in batches:
-            sizes, full, rests = [], [], []
-            for text in batch.column(1):
-                ids = np.append(ids_of(text.as_py()), np.uint32(END_ID)).astype("<u4")
-                cut = len(ids) - len(ids) % window
-                sizes.append(len(ids))
-                full.append([zlib.crc32(ids[i:i + window].tobytes()) for i in range(0, cut, window)])
-                rests.append(ids[cut:].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(full, pa.list_(pa.int64())),
-                 pa.array(rests, pa.binary())], ["doc_id", "tokens", "full", "rest"])
+        for whole in batches:
+            part = np.cumsum(pc.binary_length(whole.column(1)).to_numpy(), dtype=np.int64) // PART_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for batch in (whole.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+                ids, stops = ids_of(batch.column(1))
+                ids, sizes = ids.astype("<u4", copy=False), np.diff(stops, prepend=0)
+                full, rests = [], []
+                for stop, size in zip(stops.tolist(), sizes.tolist()):
+                    cut = stop - size % window
+                    full.append([zlib.crc32(ids[i:i + window]) for i in range(stop - size, cut, window)])
+                    rests.append(ids[cut:stop].tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(full, pa.list_(pa.int64())),
+                     pa.array(rests, pa.binary())], ["doc_id", "tokens", "full", "rest"])
     return of_batches
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order, by a sort: for a few hundred numbers several times faster than ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def _document_frequencies(batches):
     counts = np.zeros(0, np.int64)
     for batch in batches:
         for rest in batch.column(0):
-            present = np.unique(np.frombuffer(rest.as_py(), np.uint32))
+            present = distinct(np.frombuffer(rest.as_py(), np.uint32))
             if len(present) and present[-1] >= len(counts):
                 counts = np.pad(counts, (0, int(present[-1]) + 1 - len(counts)))
             counts[present] += 1
@@ -118,7 +169,7 @@ def _document_frequencies(batches):
 def content_key(rest: np.ndarray, rank: np.ndarray, tie: int) -> int:
     """A 63-bit number that orders rests by their three tokens of lowest ``rank``, and then by ``tie``."""
     bits, key = len(rank).bit_length(), 0
-    for place in [*np.unique(rank[rest])[:3].tolist(), *[len(rank)] * 3][:3]:
+    for place in [*distinct(rank[rest])[:3].tolist(), *[len(rank)] * 3][:3]:
         key = key << bits | place
     left = 63 - 3 * bits
     return key << left | tie % 2 ** left
@@ -166,13 +217,23 @@ class Index:
         self.weight = idf[token] * count * (K1 + 1) / (count + norm[self.document])
         self.start = np.searchsorted(token, np.arange(len(idf) + 1))
         self.rests = rests
+        # Tokens that many rests hold have a row with a weight for every rest, which adds up faster than a list.
+        holders = np.diff(self.start)
+        self.row = np.where(holders * FREQUENT > len(rests), np.cumsum(holders * FREQUENT > len(rests)) - 1, -1)
+        row = self.row[token]
+        self.rows = np.zeros((self.row.max() + 1, len(rests)))
+        self.rows[row[row >= 0], self.document[row >= 0]] = self.weight[row >= 0]
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 score of every rest for all distinct tokens of the seed."""
-        query = np.unique(self.rests[seed])
+        query = distinct(self.rests[seed])
+        row = self.row[query]
+        total, query = self.rows[row[row >= 0]].sum(axis=0), query[row < 0]
+        if not len(query):
+            return total
         spans = [slice(a, b) for a, b in zip(self.start[query].tolist(), self.start[query + 1].tolist())]
-        return np.bincount(np.concatenate([self.document[s] for s in spans]),
-                           np.concatenate([self.weight[s] for s in spans]), len(self.rests))
+        return total + np.bincount(np.concatenate([self.document[s] for s in spans]),
+                                   np.concatenate([self.weight[s] for s in spans]), len(self.rests))
 
 
 def fill_windows(rests: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
@@ -227,17 +288,17 @@ def packed(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> D
     def of_shard(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["doc_id", "tokens"], kind="stable").reset_index(drop=True)
         out, sequence = [], int(shard["shard"][0]) << 32
-        for doc_id, size, full in zip(shard["doc_id"], shard["tokens"], shard["full"]):
+        doc_ids, sizes = shard["doc_id"].tolist(), shard["tokens"].tolist()
+        for doc_id, size, full in zip(doc_ids, sizes, shard["full"]):
             for i, crc in enumerate(full):
                 out.append((doc_id, i * window, window, crc, size, sequence, 0))
                 sequence += 1
-        with_rest = np.flatnonzero(shard["rest"].map(len) > 0)
-        rests = [np.frombuffer(shard["rest"][i], "<u4") for i in with_rest]
+        with_rest = np.flatnonzero(shard["rest"].map(len) > 0).tolist()
+        rests = [np.frombuffer(rest, "<u4") for rest in shard["rest"] if len(rest)]
         for rest, start, length, number, offset in fill_windows(rests, idf, window) if rests else ():
-            row = with_rest[rest]
-            out.append((shard["doc_id"][row], shard["tokens"][row] - len(rests[rest]) + start, length,
-                        zlib.crc32(rests[rest][start:start + length].tobytes()), shard["tokens"][row],
-                        sequence + number, offset))
+            doc_id, size = doc_ids[with_rest[rest]], sizes[with_rest[rest]]
+            out.append((doc_id, size - len(rests[rest]) + start, length, zlib.crc32(rests[rest][start:start + length]),
+                        size, sequence + number, offset))
         return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     return _sharded(tokens, total, rank).groupBy("shard").applyInPandas(

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,34 @@ def test_packing_uses_every_id_once(spark):
     assert sum(sum(n for _, n in p) < 512 for p in sequences.values()) <= 1
 
 
+def test_ids_equal_those_of_whole_texts():
+    rng = random.Random(5)
+    bits = [*" \n\t\x0b\x1c\x85\xa0\u2028.,*_'’|-<12²٣aBéÉßÿŸµ×÷ªİΣςſ中文😀\x00\u0301\u0331", "'s", "'S", "'LL", "'re", "the", " ", " ", " ",
+            "<|endoftext|>", "<|ENDOFTEXT|>", "\u212a"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(5000)]
+    ids, stops = packing.TokenIds(TOKENIZER)(pa.array([text.encode() for text in texts], pa.binary()))
+    encoded = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, stops)[:-1]] == [[*e.ids, 1] for e in encoded]
+
+
+def test_common_words_are_tokenized_once_by_their_pieces():
+    ids_of, seen = packing.TokenIds(TOKENIZER), defaultdict(list)
+
+    class Recorded:
+        def __init__(self, name):
+            self.name, self.tokenizer = name, getattr(ids_of, name)
+
+        def encode_batch_fast(self, texts, **options):
+            seen[self.name] += [word for text in texts for word in text.split()]
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    ids_of.tokenizer, ids_of.of_pieces = Recorded("tokenizer"), Recorded("of_pieces")
+    for text in ("Straße, straße. STRAßE*** “quoted” élan", "Élan! straße? “quoted” élan***"):
+        ids_of(pa.array([text.encode()], pa.binary()))
+    assert seen["tokenizer"] == ["“quoted”"]
+    assert len(seen["of_pieces"]) == len(set(seen["of_pieces"])) == 7  # two words and , . *** ! ?
+
+
 def test_neighbours_share_words():
     rng = np.random.default_rng(0)
     rests = [rng.integers(100 * (i % 2), 100 * (i % 2) + 60, 50).astype(np.uint32) for i in range(20)]
