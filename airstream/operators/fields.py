payload_field_profile: list fields once per payload outline, not per record

Symptom: payload_field_profile spent 372 Python and 980 JVM CPU seconds per GB of log to report a handful of fields.
Evidence: every payload was sent to Python, decoded there and came back as a nested list of fields, although payloads mostly differ in their values only.
Fix: a single regular expression in Spark blanks the values of each payload, records are counted per blanked text, and Python takes apart only the distinct ones.
Effect: at 1 GB of input CPU 1425 -> 706 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 123 -> 101 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 6703 -> 3150 s, shuffle 1.60 -> 1.09 GB, spill 2.07 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 185 -> 102 s, peak JVM execution memory of a task 1242 -> 839 MB; with hot keys, at 1 GB of input CPU 1315 -> 702 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 151 -> 62 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -1,8 +1,8 @@
 """Which fields payloads carry, whatever their names and depth.
 
-A payload's fields are listed in its own task.  Payloads of one producer mostly
-carry the same fields, so records are counted per list of fields first, and
-only the distinct lists are taken apart.
+Payloads of one producer mostly differ in their values only.  Records are counted
+per outline, the payload without its values, and only the distinct outlines are
+taken apart.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstream.functions import payload as P
@@ -20,6 +20,10 @@ from airstream.operators import readings as R
 
 FIELDS = "array<struct<path: array<string>, type: string>>"
 _ARROW_FIELDS = pa.list_(pa.struct([("path", pa.list_(pa.string())), ("type", pa.string())]))
+# The rest of a JSON string after its first quote.
+_TO_QUOTE = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# All up to the next text or number that is a value, names with the digits in them included, and this value.
+_NEXT_VALUE = rf'\G((?:[^"0-9-]++|"{_TO_QUOTE}\s*+:|-[^0-9])*+)(?:("){_TO_QUOTE}|-?[0-9][0-9.eE+-]*+)'
 _STRING_OR_INFINITE = re.compile(r'("(?:[^"\\]|\\.)*")|[+-](?:INF|Infinity)')
 
 
@@ -61,6 +65,12 @@ def field_kinds(text: str) -> list[tuple[tuple[str, ...], str]]:
     return sorted(found)
 
 
+def outline(payload: Column | str) -> Column:
+    """A JSON object's text with its text values emptied and its numbers set to 0; names and kinds stay."""
+    # One pass puts a 0 in place of every value, after two quotes for a text, which nothing else in JSON looks like.
+    return F.replace(F.regexp_replace(payload, _NEXT_VALUE, r"$1$2$2\0"), F.lit('""0'), F.lit('""'))
+
+
 def field_profile(log: DataFrame) -> DataFrame:
     """Per path and type of a payload field: records that carry it, and the first and last time of these.
 
@@ -69,13 +79,13 @@ def field_profile(log: DataFrame) -> DataFrame:
     """
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fields = [[{"path": path, "type": kind} for path, kind in field_kinds(text)] for text in batch.column("value").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(fields, _ARROW_FIELDS)], ["partition", "offset", "ts", "fields"])
+            fields = [[{"path": path, "type": kind} for path, kind in field_kinds(text)] for text in batch.column("outline").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(fields, _ARROW_FIELDS), *batch.columns[1:]], ["fields", "n", "first", "last"])
 
     parsed = P.with_reading(R.topic_rows(log).select("partition", "offset", F.col("timestamp").alias("ts"), "value"))
-    texts = (parsed.where(~P.malformed_given_reading("value", "reading"))
-             .select("partition", "offset", "ts", F.col("value").cast("string").alias("value")))
-    listed = R.one_per_record(texts.mapInArrow(of_batches, f"partition int, offset long, ts timestamp, fields {FIELDS}"))
-    kinds = listed.groupBy("fields").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
-    return (kinds.select(F.inline("fields"), "n", "first", "last").groupBy("path", "type")
+    outlines = R.one_per_record(parsed.where(~P.malformed_given_reading("value", "reading"))
+                                .select("partition", "offset", "ts", outline(F.col("value").cast("string")).alias("outline")))
+    alike = outlines.groupBy("outline").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    listed = alike.mapInArrow(of_batches, f"fields {FIELDS}, n long, first timestamp, last timestamp")
+    return (listed.select(F.inline("fields"), "n", "first", "last").groupBy("path", "type")
             .agg(F.sum("n").alias("records"), F.min("first").alias("first_ts"), F.max("last").alias("last_ts")))

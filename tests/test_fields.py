@@ -7,7 +7,7 @@ import json
 
 import bruteforce as bf
 from helpers import rows_of, same
-from airstream.operators.fields import field_kinds, field_profile
+from airstream.operators.fields import field_kinds, field_profile, outline
 from airstream.plans.readings import payload_field_profile
 
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "number", float: "number"}
@@ -55,3 +55,13 @@ def test_unusual_payloads(spark):
 
 def test_fields_are_listed_once_in_order():
     assert field_kinds('{"b": {"c": 1, "c": 2}, "a": []}') == [(("a",), "array"), (("b",), "object"), (("b", "c"), "number")]
+
+
+def test_payloads_that_differ_in_values_have_one_outline(spark):
+    # Made-up payloads: digits, quotes and colons in names and texts, signed infinities, and a very long text.
+    texts = ['{"MQ-7": {"level": -1.5e-3}, "a\\"1:2": ["x\\"0", 12, -0], "": "", "n": -INF, "t": true, "\\\\": null}',
+             '{"MQ-7": {"level": 88}, "a\\"1:2": ["", 3E+5, 0.25], "": "7:\\\\", "n": -INF, "t": true, "\\\\": null}',
+             '{"MQ-7": {"level": 0}, "a\\"1:2": ["' + "\\n1é" * 100000 + '", 1, 1], "": "\\"\\"0", "n": -INF, "t": true, "\\\\": null}']
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select(outline("value").alias("o")).distinct().collect()
+    assert [r.o for r in rows] == ['{"MQ-7": {"level": 0}, "a\\"1:2": ["", 0, 0], "": "", "n": -INF, "t": true, "\\\\": null}']
+    assert all(field_kinds(t) == field_kinds(rows[0].o) for t in texts)
