hourly_station_levels: send on only the first and last level of each hour

Symptom: hourly_station_levels wrote 471 MB and read 523 MB of shuffle data for a log of 60 MB.
Evidence: all levels were shuffled to average those of one time, again to find the level before, and, as stations report about once an hour, nearly as many hourly summaries three more times.
Fix: one shuffle and one sort average the levels of one time and keep an hour's first and last, the only ones next to a full hour. These are written once, and since they are few per station, the search for the level before works on years instead of hours.
Effect: at 1 GB of input CPU 1266 -> 1063 s, shuffle 5.25 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.52 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 436 -> 453 MB; at 6 GB of input CPU 5394 -> 4228 s, shuffle 32.34 -> 17.69 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 9.67 GB, longest task 70 -> 68 s, peak JVM execution memory of a task 403 -> 453 MB; with hot keys, at 1 GB of input CPU 1324 -> 1015 s, shuffle 5.25 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.52 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 436 -> 453 MB.

@@ -19,6 +19,8 @@ from airstream.session import written
 
 SENSORS = {"mq7": "MQ-7", "mq135": "MQ-135"}
 EIGHT_HOURS = 8
+# Slices for the levels at the edges of hours, at most two an hour.
+YEAR_SECONDS = 366 * 86400
 NEIGHBOUR_LIMIT = 10.0
 # Days that a forecast may look back, besides all of them.
 MEMORY_DAYS = (28, 14, 7, 3)
@@ -106,9 +108,18 @@ def hourly_levels(readings: DataFrame, hours: int = 6) -> DataFrame:
     first and last level.  Levels at one time are averaged first.
     """
     sensor = F.explode(F.array(*[F.struct(F.lit(s).alias("sensor"), finite(s).alias("level")) for s in SENSORS])).alias("of")
-    levels = (readings.where(finite("lat").isNotNull() & finite("lon").isNotNull()).select("lat", "lon", "ts", sensor)
-              .where(F.col("of.level").isNotNull()).groupBy("lat", "lon", "of.sensor", "ts").agg(F.avg("of.level").alias("level")))
-    steps = with_previous(levels, ["lat", "lon", "sensor"], ["ts"], time_bucket("ts", 3600), ["ts", "level"])
+    levels = (readings.where(finite("lat").isNotNull() & finite("lon").isNotNull())
+              .select("lat", "lon", time_bucket("ts", 3600).alias("hour_number"), "ts", sensor)
+              .where(F.col("of.level").isNotNull()).select("lat", "lon", "hour_number", "of.sensor", "ts", "of.level"))
+    # Only an hour's first and last level are next to a full hour.  One shuffle and one sort serve both windows.
+    hour = ["lat", "lon", "hour_number", "sensor"]
+    in_order = Window.partitionBy(*hour).orderBy("ts")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = (levels.withColumns({"first": F.min("ts").over(whole), "last": F.max("ts").over(whole), "before": F.lag("ts").over(in_order)})
+            .where("ts = first or ts = last").withColumn("level", F.avg("level").over(Window.partitionBy(*hour, "ts")))
+            .where("before is null or before < ts"))
+    edges = written(ends.select("lat", "lon", "sensor", "ts", "level"), "hour_edges")
+    steps = with_previous(edges, ["lat", "lon", "sensor"], ["ts"], time_bucket("ts", YEAR_SECONDS), ["ts", "level"])
     micros = 3_600_000_000
     now, before = F.unix_micros("ts"), F.unix_micros("prev_ts")
     last = F.floor(now / micros)

@@ -11,12 +11,16 @@ import pytest
 
 import bruteforce as bf
 from helpers import norm, rows_of, same
+from airstream.operators import alerts as alert_operators
+from airstream.operators import exposure
 from airstream.operators.alerts import alert_messages, throttled_alerts
 from airstream.operators.exposure import city_levels, daily_forecasts, hourly_levels, neighbour_outliers, peak_running_means
+from airstream.operators.sequences import with_previous
 from airstream.operators.store import backfill
 from airstream.plans import cities as CP
 from airstream.plans import stations as SP
 from airstream.plans import store as DP
+from airstream.session import written
 
 START = dt.datetime(2026, 3, 2)
 READING = "nearest_city string, ts timestamp, partition int, offset long, lat double, lon double, mq7 double, mq135 double, dangerous boolean"
@@ -225,6 +229,22 @@ def test_hourly_series(spark, tables, readings):
     same(rows_of(hourly_levels(frame(spark, rows))), series_of(rows))
 
 
+def test_hourly_series_moves_only_the_levels_next_to_full_hours(spark, monkeypatch):
+    steps = []
+
+    def counted(df, *args):
+        steps.append(df.count())
+        return with_previous(df, *args)
+
+    monkeypatch.setattr(exposure, "with_previous", counted)
+    # Made up: one busy location, written with either zero, and missing positions; levels at the same time and on full hours.
+    rows = [{**r, "lat": (0.0, -0.0, None)[i % 3], "lon": (-0.0, 0.0)[i % 2], "mq135": r["mq135"] if i % 5 else None}
+            for i, r in enumerate(made_up(4, 6000, ["A"], 40 * 3600))]
+    same(rows_of(hourly_levels(frame(spark, rows))), series_of(rows))
+    assert steps[0] <= 2 * 2 * 40
+    assert hourly_levels(frame(spark, rows[2:3])).count() == 0
+
+
 def levels_at(readings, cities):
     levels = defaultdict(lambda: {"mq7": [], "mq135": []})
     for r in readings:
